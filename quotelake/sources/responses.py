@@ -77,7 +77,7 @@ def response_elements(classified: DataFrame) -> DataFrame:
 
 
 def _field(elem: Column, name: str) -> Column:
-    return F.variant_get(elem, f"$.{name}")
+    return F.variant_get(elem, f"$.{name}", "variant")
 
 
 def quote_fields(elements: DataFrame) -> DataFrame:
@@ -159,3 +159,71 @@ def time_parts(responses: DataFrame) -> DataFrame:
     """Instant, written date and written hour of every object element with a valid time."""
     parsed = parse_quotes(responses).where((F.col("elem_kind") == "OBJECT") & F.col("ts").isNotNull())
     return parsed.select("response_id", F.col("pos").cast("int").alias("pos"), "ts", "fecha", "hora")
+
+
+def _json_type(kind: Column) -> Column:
+    return (F.when(kind == "STRING", F.lit("string"))
+            .when(is_number_kind(kind), F.lit("number"))
+            .when(kind == "BOOLEAN", F.lit("boolean"))
+            .when(kind == "VOID", F.lit("null"))
+            .when(kind == "OBJECT", F.lit("object"))
+            .when(kind == "ARRAY", F.lit("array"))
+            .otherwise(F.lower(kind)))
+
+
+def field_inventory(responses: DataFrame, max_depth: int = 32) -> DataFrame:
+    """Count, per dotted field path and JSON type, the quote objects holding it.
+
+    Nested objects are walked level by level (their fields get dotted
+    paths); array contents are not walked.  Walking stops when a level has
+    no nested object left.
+    """
+    elements = response_elements(classify_responses(responses))
+    frontier = (elements.where(json_kind(F.col("elem")) == "OBJECT")
+                .select(F.lit("").alias("_prefix"), F.col("elem").alias("_obj")))
+    levels = []
+    for _ in range(max_depth):
+        fields = frontier.select(
+            "_prefix", F.explode(F.try_variant_get(F.col("_obj"), "$", "map<string,variant>")).alias("_name", "_value"))
+        fields = fields.select(F.concat("_prefix", "_name").alias("path"), json_kind(F.col("_value")).alias("_kind"),
+                               "_value")
+        levels.append(fields.select("path", _json_type(F.col("_kind")).alias("json_type")))
+        frontier = fields.where(F.col("_kind") == "OBJECT").select(
+            F.concat("path", F.lit(".")).alias("_prefix"), F.col("_value").alias("_obj"))
+        if frontier.isEmpty():
+            break
+    found = levels[0]
+    for level in levels[1:]:
+        found = found.unionByName(level)
+    return found.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("quotes"))
+
+
+def duplicate_bodies(responses: DataFrame) -> DataFrame:
+    """Bodies of successful responses fetched two or more times for the same feed."""
+    ok = responses.where(is_2xx(F.col("status")) & F.col("body").isNotNull())
+    return (ok.groupBy("feed", "body")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("response_id").alias("first_response_id"),
+                 F.max("response_id").alias("last_response_id"), F.min("fetched_at").alias("first_fetched_at"),
+                 F.max("fetched_at").alias("last_fetched_at"))
+            .where(F.col("copies") >= 2))
+
+
+def health_counts(responses: DataFrame, period: Column) -> DataFrame:
+    """Fetches, failures, valid and bad quotes per feed and ``period`` of ``fetched_at``.
+
+    One pass: each response contributes one row for itself (its first
+    element, or a single row when it has none) and one per element.
+    """
+    classified = classify_responses(responses).withColumn("_period", period)
+    elements = (F.when(F.col("doc_kind") == "ARRAY", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
+                .when(F.col("good"), F.array(F.col("doc"))))
+    exploded = classified.select("feed", "_period", "good", "status",
+                                 F.posexplode_outer(elements).alias("pos", "elem"))
+    with_reason = quote_fields(exploded.withColumn("_has_elem", F.col("elem").isNotNull()))
+    head = F.col("pos").isNull() | (F.col("pos") == 0)
+    has_elem = F.col("_has_elem")
+    return (with_reason.groupBy("feed", "_period").agg(
+        F.count(F.when(head, 1)).alias("responses"),
+        F.count(F.when(head & ~F.col("good"), 1)).alias("failed"),
+        F.count(F.when(has_elem & F.col("reason").isNull(), 1)).alias("quotes_valid"),
+        F.count(F.when(has_elem & F.col("reason").isNotNull(), 1)).alias("quotes_bad")))

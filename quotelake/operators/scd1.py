@@ -23,7 +23,7 @@ def upsert(current: DataFrame, run_rows: DataFrame, keys: list[str] | None = Non
     it small.
     """
     keys = keys or ["id"]
-    stamped = run_rows.select(*keys, *ATTRIBUTES, F.col("run_ts").alias("fecha_actualizacion_dwh"))
+    stamped = run_rows.select("id", *ATTRIBUTES, F.col("run_ts").alias("fecha_actualizacion_dwh"))
     kept = current.join(stamped.select(*keys), keys, "left_anti")
     return kept.select(*SCD1_COLUMNS).unionByName(stamped.select(*SCD1_COLUMNS))
 

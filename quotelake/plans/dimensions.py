@@ -370,3 +370,23 @@ def scd2_literal_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The literal two-step load applied run after run, as repeated scheduled runs would."""
     from quotelake.plans.loads import literal_replay
     return literal_replay(spark, _staged(spark, folder), _history(spark, folder), workspace(spark, "scd2-replay"))
+
+
+def rejected_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load log of the staged runs that validation refuses, with their violations."""
+    return staging.rejected_runs(_staged(spark, folder))
+
+
+REJECTED_RUNS_SQL = """
+WITH k AS (SELECT run_id, id, count(*) AS n, max(length(casa)) AS cl, max(length(moneda)) AS ml
+           FROM staged_quotes GROUP BY run_id, id),
+c AS (SELECT run_id, coalesce(sum(n) FILTER (WHERE id IS NULL), 0) AS null_keys,
+             count(*) FILTER (WHERE id IS NOT NULL AND n > 1) AS repeated_keys,
+             coalesce(max(cl), 0) AS max_casa_length, coalesce(max(ml), 0) AS max_moneda_length
+      FROM k GROUP BY run_id)
+SELECT run_id, null_keys, repeated_keys, max_casa_length, max_moneda_length,
+       concat_ws(',', CASE WHEN null_keys > 0 THEN 'null_key' END, CASE WHEN repeated_keys > 0 THEN 'repeated_key' END,
+                 CASE WHEN max_casa_length > 50 THEN 'casa_too_long' END,
+                 CASE WHEN max_moneda_length > 50 THEN 'moneda_too_long' END) AS violations
+FROM c WHERE null_keys > 0 OR repeated_keys > 0 OR max_casa_length > 50 OR max_moneda_length > 50
+"""

@@ -18,6 +18,7 @@ CASES = [
     (jobs.conform_staging, jobs.CONFORM_STAGING_SQL),
     (jobs.key_violations, jobs.KEY_VIOLATIONS_SQL),
     (jobs.missing_price_report, jobs.MISSING_PRICE_REPORT_SQL),
+    (jobs.rejected_runs, jobs.REJECTED_RUNS_SQL),
     (jobs.staging_reload, jobs.STAGING_RELOAD_SQL),
     (jobs.scd1_upsert, jobs.SCD1_UPSERT_SQL),
     (jobs.scd1_change_summary, jobs.SCD1_CHANGE_SUMMARY_SQL),

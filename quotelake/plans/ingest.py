@@ -67,10 +67,12 @@ def land_bronze(spark: SparkSession, folder: str) -> DataFrame:
     The batch replaces only the (feed, date) partitions it carries.  Returns
     the landed rows as read back from the lake.
     """
-    raw = _responses(spark, folder)
     out = workspace(spark, "land")
-    lake.write_quarantine(responses.quarantine(raw), f"{out}/quarantine")
-    lake.write_bronze(responses.valid_quotes(raw), f"{out}/bronze")
+    valid, rejected, persisted = responses.split_batch(_responses(spark, folder))
+    lake.write_quarantine(rejected, f"{out}/quarantine")
+    lake.write_bronze(valid, f"{out}/bronze")
+    for frame in persisted:
+        frame.unpersist()
     return lake.read_landed(spark, f"{out}/bronze").select(*LANDED)
 
 

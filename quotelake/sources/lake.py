@@ -51,8 +51,13 @@ def read_bronze(spark: SparkSession, path: str, merge_schema: bool = False) -> D
 
 
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``partitions``; ``overwrite`` replaces only the partitions present."""
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``partitions``; ``overwrite`` replaces only the partitions present.
+
+    Rows are first rebalanced on the partition columns: each output
+    partition is written by few tasks (few files), while adaptive execution
+    splits a hot partition over several tasks and merges tiny ones.
+    """
+    (df.hint("rebalance", *partitions).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
 
@@ -70,7 +75,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Append rejected responses and elements, partitioned by feed."""
     cols = [f.name for f in QUARANTINE_SCHEMA.fields]
-    rejected.select(*cols).write.mode("append").partitionBy("feed").parquet(path)
+    rejected.select(*cols).hint("rebalance", "feed").write.mode("append").partitionBy("feed").parquet(path)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -132,6 +132,26 @@ def valid_quotes(responses: DataFrame) -> DataFrame:
         "fetched_at", "meta_src", "meta_rev")
 
 
+def split_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """(valid quotes, quarantine rows, persisted frames) from one parse of a batch.
+
+    The parse is deterministic, so the persisted intermediate can be
+    recomputed safely after a lost executor; callers unpersist the frames
+    in the returned list once both outputs are written.
+    """
+    classified = classify_responses(responses).persist()
+    parsed = quote_fields(response_elements(classified)).persist()
+    valid = parsed.where(F.col("reason").isNull()).select(
+        "response_id", F.col("pos").cast("int").alias("pos"), "feed", "casa", "moneda", "nombre",
+        "compra", "venta", F.col("ts").alias("fechaActualizacion"), "fecha", "hora",
+        "fetched_at", "meta_src", "meta_rev")
+    failed = (classified.where(~F.col("good"))
+              .select("response_id", F.lit(None).cast("int").alias("pos"), "feed", "reason"))
+    bad = (parsed.where(F.col("reason").isNotNull())
+           .select("response_id", F.col("pos").cast("int").alias("pos"), "feed", "reason"))
+    return valid, failed.unionByName(bad), [parsed, classified]
+
+
 def land_rows(responses: DataFrame) -> DataFrame:
     """Valid quotes with exactly the landed bronze columns."""
     return valid_quotes(responses).select(*LANDED_COLUMNS)

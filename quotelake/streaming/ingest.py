@@ -25,10 +25,11 @@ def ingest_bronze(spark: SparkSession, source: str, out: str, max_files_per_trig
 
     def land(batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        lake.write_partitioned(responses.valid_quotes(batch).select("*", tag),
-                               os.path.join(out, "bronze"), ["feed", "fecha", "batch_id"])
-        lake.write_partitioned(responses.quarantine(batch).select("*", tag),
-                               os.path.join(out, "quarantine"), ["feed", "batch_id"])
+        valid, rejected, persisted = responses.split_batch(batch)
+        lake.write_partitioned(valid.select("*", tag), os.path.join(out, "bronze"), ["feed", "fecha", "batch_id"])
+        lake.write_partitioned(rejected.select("*", tag), os.path.join(out, "quarantine"), ["feed", "batch_id"])
+        for frame in persisted:
+            frame.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(land)
                         .option("checkpointLocation", os.path.join(out, "_checkpoint")))

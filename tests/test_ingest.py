@@ -134,3 +134,93 @@ def test_landing_modes(spark, sf001):
     assert_same_rows(rows_of_spark(ingest.bronze_overwrite_by_date(spark, sf001)), kept, "overwrite_by_date")
     snap = ingest.extract_snapshot(spark, sf001)
     assert snap.count() == sum(1 for r in landed if mode.get(r[2]) == "snapshot")
+
+
+def _good_docs(folder):
+    raw = pd.read_parquet(os.path.join(folder, "api_responses.parquet"))
+    for r in raw.itertuples(index=False):
+        if pd.isna(r.status) or not 200 <= int(r.status) <= 299 or not isinstance(r.body, str):
+            yield r, None
+            continue
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            doc = None
+        yield r, doc if isinstance(doc, (dict, list)) else None
+
+
+def test_flatten_fields_match_plain_python(spark, odd):
+    expected = []
+    for r, doc in _good_docs(odd):
+        if doc is None:
+            continue
+        for pos, e in enumerate(doc if isinstance(doc, list) else [doc]):
+            if not isinstance(e, dict):
+                continue
+            text = [e.get(k) if isinstance(e.get(k), str) else None for k in ("casa", "moneda", "nombre")]
+            nums = [float(e[k]) if _is_number(e.get(k)) else None for k in ("compra", "venta")]
+            ts = e.get("fechaActualizacion") if isinstance(e.get("fechaActualizacion"), str) else None
+            meta = e.get("meta") if isinstance(e.get("meta"), dict) else {}
+            src = meta.get("src") if isinstance(meta.get("src"), str) else None
+            rev = meta.get("rev") if isinstance(meta.get("rev"), int) and not isinstance(meta.get("rev"), bool) else None
+            expected.append((r.response_id, pos, r.feed, *text, *nums, ts, src, rev))
+    assert_same_rows(rows_of_spark(ingest.json_flatten(spark, odd)), expected, "json_flatten")
+
+
+def _walk(obj, prefix, out):
+    for k, v in obj.items():
+        path = prefix + k
+        kind = ("null" if v is None else "boolean" if isinstance(v, bool) else "number" if _is_number(v)
+                else "string" if isinstance(v, str) else "array" if isinstance(v, list) else "object")
+        out[(path, kind)] = out.get((path, kind), 0) + 1
+        if isinstance(v, dict):
+            _walk(v, path + ".", out)
+
+
+def test_payload_inventory_matches_plain_python(spark, odd):
+    counts = {}
+    for _, doc in _good_docs(odd):
+        if doc is None:
+            continue
+        for e in (doc if isinstance(doc, list) else [doc]):
+            if isinstance(e, dict):
+                _walk(e, "", counts)
+    expected = [(p, t, n) for (p, t), n in counts.items()]
+    assert_same_rows(rows_of_spark(ingest.payload_schema_inference(spark, odd)), expected, "inventory")
+
+
+def test_feed_health_matches_plain_python(spark, odd):
+    landed, bad = expected_parse(odd)
+    raw = pd.read_parquet(os.path.join(odd, "api_responses.parquet"))
+    day = {r.response_id: r.fetched_at.tz_convert("UTC").date() for r in raw.itertuples(index=False)}
+    stats = {}
+    for r in raw.itertuples(index=False):
+        key = (r.feed, day[r.response_id])
+        s = stats.setdefault(key, [0, 0, 0, 0])
+        s[0] += 1
+    for b in bad:
+        if b[1] is None:
+            stats[(b[2], day[b[0]])][1] += 1
+        else:
+            stats[(b[2], day[b[0]])][3] += 1
+    for row in landed:
+        stats[(row[2], day[row[0]])][2] += 1
+    expected = [(f, dt.datetime(d.year, d.month, d.day), *v) for (f, d), v in stats.items()]
+    assert_same_rows(rows_of_spark(ingest.feed_health(spark, odd)), expected, "feed_health")
+
+
+def test_request_url_form_encoding(spark):
+    from urllib.parse import quote_plus
+    from quotelake.functions.urls import request_url
+    # made-up feeds exercising slashes, blanks and reserved characters
+    rows = [("a", "https://h.test/", " //v1/x ", [("q", "a&b c"), ("star", "*~é"), ("n", None)]),
+            ("b", "https://h.test", "v1", None), ("c", "https://h.test//", "/v1", [])]
+    df = spark.createDataFrame(rows, "feed string, base_url string, endpoint string, "
+                                     "params array<struct<name:string,value:string>>")
+    got = dict((r.feed, r.url) for r in df.select("feed", request_url().alias("url")).collect())
+
+    def enc(v):
+        return quote_plus(v or "", safe="-._~")
+    assert got["a"] == "https://h.test/v1/x?" + "&".join(f"{enc(k)}={enc(v)}" for k, v in rows[0][3])
+    assert got["b"] == "https://h.test/v1"
+    assert got["c"] == "https://h.test/v1"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, add_splits, with_neighbours
+from quotelake.session import materialize
 
 VERSION_ORDER = ["fecha_inicio", "id_scd2"]
 
@@ -92,8 +93,8 @@ def repair(history: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFr
     split = add_splits(history, ["id"], "fecha_inicio", target_rows)
     scanned = with_neighbours(split, VERSION_ORDER, ["venta"])
     prev = F.col("_prev")
-    kept = scanned.where(prev.isNull() | ~prev["venta"].eqNullSafe(F.col("venta"))).select(
-        "id_scd2", "id", "casa", "moneda", "compra", "venta", "fecha_inicio")
+    kept = materialize(scanned.where(prev.isNull() | ~prev["venta"].eqNullSafe(F.col("venta"))).select(
+        "id_scd2", "id", "casa", "moneda", "compra", "venta", "fecha_inicio"))
     resplit = add_splits(kept, ["id"], "fecha_inicio", target_rows)
     linked = with_neighbours(resplit, VERSION_ORDER, [], prev=False, nxt=True)
     nxt = F.col("_next")

@@ -16,6 +16,7 @@ from quotelake.operators.numbering import dense_number
 from quotelake.operators.ordered import (
     DEFAULT_TARGET_ROWS, KEY, add_splits, with_neighbours, with_running_max,
 )
+from quotelake.session import materialize
 
 QUOTE_KEY = ["casa", "moneda"]
 QUOTE_ORDER = ["fechaActualizacion", "seq"]
@@ -108,8 +109,9 @@ def price_history(bronze: DataFrame, keys: list[str] | None = None, tracked: str
     starts = scanned.where((prev.isNull() | (prev["_tracked"] != F.col("_tracked"))) & ~copy)
     if tracked == "venta":
         starts = starts.withColumn("venta", F.col("_tracked"))
-    starts = starts.select(*keys, "fechaActualizacion", "seq", "compra", "venta", F.col("fecha").alias("fecha_inicio"))
-    versions = dense_number(starts, keys, QUOTE_ORDER, out="version")
+    starts = materialize(starts.select(*keys, "fechaActualizacion", "seq", "compra", "venta",
+                                       F.col("fecha").alias("fecha_inicio")))
+    versions = materialize(dense_number(starts, keys, QUOTE_ORDER, out="version"))
     versions = versions.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
     following = versions.select(KEY, (F.col("version") - 1).alias("version"), F.col("fecha_inicio").alias("fecha_fin"))
     joined = versions.join(following, [KEY, "version"], "left")

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from quotelake.operators.numbering import dense_number
 from quotelake.operators.ordered import key_struct
+from quotelake.session import materialize
 from quotelake.tables import SCD2_COLUMNS, SCD2_SCHEMA
 
 NEW_VALUES = ["id", "casa", "moneda", "compra", "venta"]
@@ -195,7 +196,7 @@ def apply_runs(history: DataFrame, valid_rows: DataFrame, run_order: DataFrame)
     folded = affected.unionByName(staged).groupBy("id").applyInPandas(_fold_key, _FOLD_OUTPUT)
     # Materialise once in the shared checkpoint folder: the fold feeds two
     # branches, and a lost executor must not rerun it for only one of them.
-    folded = folded.checkpoint(eager=True)
+    folded = materialize(folded)
     untouched = history.join(touched, "id", "left_anti").select(*SCD2_COLUMNS)
     kept = folded.where(F.col("id_scd2").isNotNull()).select(*SCD2_COLUMNS)
     fresh = with_surrogate_keys(history, folded.where(F.col("id_scd2").isNull()).drop("id_scd2"),

@@ -2,28 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
-from quotelake.session import checkpoint_root, fresh_path
+from quotelake.session import fresh_path, shared_root
 
 
 def workspace(spark: SparkSession, name: str) -> str:
-    """A new folder for one job run under ``spark.checkpoint.dir``.
-
-    When the setting is missing and Spark runs in local mode (where the
-    local disk is the only storage every executor shares), a new temporary
-    folder is taken and recorded as the checkpoint folder.  On a cluster a
-    missing setting is an error.
-    """
-    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not conf:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name shared storage")
-        root = tempfile.mkdtemp(prefix="quotelake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(conf)
-    return fresh_path(checkpoint_root(spark), name)
+    """A new folder for one job run under the session's shared checkpoint folder."""
+    return fresh_path(shared_root(spark), name)

@@ -8,9 +8,10 @@ arithmetic.  The settings below are what the jobs are tuned for.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library is written against.
 DEFAULT_CONF = {
@@ -45,6 +46,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set up for this session.
+
+    The cluster names it in ``spark.checkpoint.dir``.  When the setting is
+    missing and Spark runs in local mode (where the local disk is the only
+    storage every executor shares), a new temporary folder is taken and
+    recorded as the checkpoint folder.  On a cluster a missing setting is an
+    error.
+    """
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name shared storage")
+        conf = tempfile.mkdtemp(prefix="quotelake-")
+        spark.conf.set("spark.checkpoint.dir", conf)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(conf)
+    return checkpoint_root(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a derived frame feeds several branches of a plan: the
+    branches then read the written rows instead of recomputing the lineage,
+    and a lost executor does not rerun it.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
@@ -60,18 +92,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, setting ``default`` only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", default)
-        spark.sparkContext.setCheckpointDir(default)
-        root = default
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return checkpoint_root(spark)
-
-
 def fresh_path(root: str, name: str) -> str:
     """A new, unused folder name under ``root`` for one run's output."""
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")

@@ -390,3 +390,55 @@ SELECT run_id, null_keys, repeated_keys, max_casa_length, max_moneda_length,
                  CASE WHEN max_moneda_length > 50 THEN 'moneda_too_long' END) AS violations
 FROM c WHERE null_keys > 0 OR repeated_keys > 0 OR max_casa_length > 50 OR max_moneda_length > 50
 """
+
+
+# Reference SQL for the single-run history loads.  New surrogate keys are
+# numbered above the largest existing key in id order (then by the closed
+# version they reopen), one valid choice of the order the loads leave open.
+_NEXT_KEY_SQL = "(SELECT coalesce(max(id_scd2), 0) FROM dim_rates_history)"
+
+SCD2_CLOSE_AND_SEED_SQL = _LAST_RUN_SQL + f"""
+, closed AS (
+  SELECT h.id_scd2, h.id, h.casa, h.moneda, h.compra, h.venta, h.fecha_inicio,
+         CASE WHEN h.es_actual AND r.venta <> h.venta THEN CAST(r.run_ts AS DATE) ELSE h.fecha_fin END AS fecha_fin,
+         CASE WHEN h.es_actual AND r.venta <> h.venta THEN false ELSE h.es_actual END AS es_actual
+  FROM dim_rates_history h LEFT JOIN good_run r ON h.id = r.id),
+seeded AS (
+  SELECT {_NEXT_KEY_SQL} + row_number() OVER (ORDER BY r.id) AS id_scd2, r.id, r.casa, r.moneda, r.compra, r.venta,
+         r.fecha AS fecha_inicio, CAST(NULL AS DATE) AS fecha_fin, true AS es_actual
+  FROM good_run r WHERE r.id NOT IN (SELECT id FROM dim_rates_history))
+SELECT * FROM closed UNION ALL SELECT * FROM seeded
+"""
+
+SCD2_LITERAL_LOAD_SQL = SCD2_CLOSE_AND_SEED_SQL.replace(
+    "SELECT * FROM closed UNION ALL SELECT * FROM seeded",
+    """, step_one AS (SELECT * FROM closed UNION ALL SELECT * FROM seeded),
+reopened AS (
+  SELECT (SELECT max(id_scd2) FROM step_one) + row_number() OVER (ORDER BY r.id, c.id_scd2) AS id_scd2,
+         r.id, r.casa, r.moneda, r.compra, r.venta, CAST(r.run_ts AS DATE) AS fecha_inicio,
+         CAST(NULL AS DATE) AS fecha_fin, true AS es_actual
+  FROM good_run r JOIN step_one c ON r.id = c.id
+  WHERE NOT c.es_actual AND r.venta <> c.venta)
+SELECT * FROM step_one UNION ALL SELECT * FROM reopened""")
+
+SCD2_MERGE_SQL = _LAST_RUN_SQL + f"""
+, newest AS (
+  SELECT id, fecha_inicio AS v_start, venta AS v_venta FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fecha_inicio DESC, id_scd2 DESC) AS rn
+    FROM dim_rates_history WHERE es_actual) WHERE rn = 1),
+decided AS (
+  SELECT r.*, CASE WHEN n.id IS NULL THEN 'open'
+                   WHEN r.fecha < n.v_start THEN 'ignore'
+                   WHEN r.venta IS DISTINCT FROM n.v_venta THEN 'change' ELSE 'same' END AS action
+  FROM good_run r LEFT JOIN newest n ON r.id = n.id),
+updated AS (
+  SELECT h.id_scd2, h.id, h.casa, h.moneda, h.compra, h.venta, h.fecha_inicio,
+         CASE WHEN h.es_actual AND d.id IS NOT NULL THEN d.fecha ELSE h.fecha_fin END AS fecha_fin,
+         CASE WHEN d.id IS NOT NULL THEN false ELSE h.es_actual END AS es_actual
+  FROM dim_rates_history h LEFT JOIN (SELECT * FROM decided WHERE action = 'change') d ON h.id = d.id),
+opened AS (
+  SELECT {_NEXT_KEY_SQL} + row_number() OVER (ORDER BY id) AS id_scd2, id, casa, moneda, compra, venta,
+         fecha AS fecha_inicio, CAST(NULL AS DATE) AS fecha_fin, true AS es_actual
+  FROM decided WHERE action IN ('open', 'change'))
+SELECT * FROM updated UNION ALL SELECT * FROM opened
+"""

@@ -35,6 +35,9 @@ CASES = [
     (jobs.changed_rows, jobs.CHANGED_ROWS_SQL),
     (jobs.history_join, jobs.HISTORY_JOIN_SQL),
     (jobs.surrogate_keys, jobs.SURROGATE_KEYS_SQL),
+    (jobs.scd2_close_and_seed, jobs.SCD2_CLOSE_AND_SEED_SQL),
+    (jobs.scd2_literal_load, jobs.SCD2_LITERAL_LOAD_SQL),
+    (jobs.scd2_merge, jobs.SCD2_MERGE_SQL),
 ]
 
 

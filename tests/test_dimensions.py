@@ -133,3 +133,13 @@ def test_restart_continues_after_last_published_run(spark, sf001, scratch):
     a = load_scd1_runs(spark, staged, current, scratch + "-s1", runs_per_publish=50)
     b = load_scd1_runs(spark, staged, current, scratch + "-s1b")
     assert_same_rows(rows_of_spark(a), rows_of_spark(b), "scd1 chunked vs one pass")
+
+
+def test_business_key_merge_is_idempotent(spark, odd):
+    staged = spark.read.parquet(f"{odd}/staged_quotes.parquet")
+    history = spark.read.parquet(f"{odd}/dim_rates_history.parquet")
+    keys = ["casa", "moneda"]
+    run = staging.valid_rows(staging.select_run(staged), keys=keys)
+    once = spark.createDataFrame(scd2.merge(history, run, keys=keys).collect(), SCD2_SCHEMA)
+    twice = scd2.merge(once, run, keys=keys)
+    assert_same_rows(rows_of_spark(twice), rows_of_spark(once), "idempotent")

@@ -224,3 +224,15 @@ def test_request_url_form_encoding(spark):
     assert got["a"] == "https://h.test/v1/x?" + "&".join(f"{enc(k)}={enc(v)}" for k, v in rows[0][3])
     assert got["b"] == "https://h.test/v1"
     assert got["c"] == "https://h.test/v1"
+
+
+def test_incremental_restart_from_landed_equals_one_pass(spark, odd):
+    from pyspark.sql import functions as F
+    from quotelake.operators.extract import incremental_append
+    from quotelake.sources import responses
+    quotes = responses.valid_quotes(spark.read.parquet(os.path.join(odd, "api_responses.parquet")))
+    cut = quotes.approxQuantile("response_id", [0.5], 0.0)[0]
+    first = incremental_append(quotes.where(F.col("response_id") <= cut))
+    rest = incremental_append(quotes.where(F.col("response_id") > cut), landed=first)
+    once = incremental_append(quotes)
+    assert_same_rows(rows_of_spark(first.unionByName(rest)), rows_of_spark(once), "restart")

@@ -10,3 +10,12 @@ DataFrame; paths, keys, tracked columns and clocks are parameters.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions run by Python workers (the fetch, the history fold, the
+# incremental state) are shipped by value, so executors need no installed
+# copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -61,3 +61,13 @@ def stream_scd2_load(spark: SparkSession, folder: str) -> DataFrame:
     out = workspace(spark, "stream-scd2")
     dimensions.scd2_load(spark, stream_path(folder, STAGED_QUOTES), read_table(spark, folder, DIM_RATES_HISTORY), out)
     return dimensions.read_published(spark, out, "dimension", SCD2_SCHEMA, SCD2_COLUMNS)
+
+
+def stream_quotes_to_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Both dimensions maintained from the bronze stream; returns the history as published."""
+    out = workspace(spark, "stream-quotes-dims")
+    schema = read_table(spark, folder, BRONZE_QUOTES).schema
+    dimensions.quotes_to_dimensions(spark, stream_path(folder, BRONZE_QUOTES), schema,
+                                    read_table(spark, folder, RATE_FEEDS), read_table(spark, folder, DIM_RATES_CURRENT),
+                                    read_table(spark, folder, DIM_RATES_HISTORY), out)
+    return dimensions.read_published(spark, out, "dim_rates_history", SCD2_SCHEMA, SCD2_COLUMNS)

@@ -99,3 +99,22 @@ def test_stream_dimension_loads_equal_batch(spark, sf001, scratch, kind):
         expected = scd2.apply_runs(start, staging.valid_rows(staged), runs)
         cols = [c for c in SCD2_COLUMNS if c != "id_scd2"]
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expected, cols), kind)
+
+
+def test_quotes_to_dimensions_replay_changes_nothing(spark, sf001, scratch):
+    quotes = spark.read.parquet(f"{sf001}/bronze_quotes.parquet")
+    feeds = spark.read.parquet(f"{sf001}/rate_feeds.parquet")
+    current = spark.read.parquet(f"{sf001}/dim_rates_current.parquet")
+    history = spark.read.parquet(f"{sf001}/dim_rates_history.parquet")
+    source = _split_files(quotes, os.path.join(scratch, "src"), 3, ["seq"])
+    out = os.path.join(scratch, "out")
+    dimensions.quotes_to_dimensions(spark, source, quotes.schema, feeds, current, history, out, max_files_per_trigger=1)
+    first = dimensions.read_published(spark, out, "dim_rates_history", SCD2_SCHEMA, SCD2_COLUMNS)
+    rows = rows_of_spark(first)
+    dimensions.quotes_to_dimensions(spark, source, quotes.schema, feeds, current, history, out, max_files_per_trigger=1)
+    again = dimensions.read_published(spark, out, "dim_rates_history", SCD2_SCHEMA, SCD2_COLUMNS)
+    assert_same_rows(rows_of_spark(again), rows)
+    keys = [r.id_scd2 for r in first.collect()]
+    assert len(keys) == len(set(keys))
+    latest = dimensions.read_published(spark, out, "dim_rates_current", SCD1_SCHEMA, SCD1_COLUMNS)
+    assert latest.count() >= current.count()

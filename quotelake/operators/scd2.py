@@ -15,8 +15,6 @@ New versions get surrogate keys above every existing one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

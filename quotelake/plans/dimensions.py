@@ -9,10 +9,10 @@ snapshot (see :mod:`quotelake.sources.warehouse`) and return it as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators import history as hist
 from quotelake.operators import scd1, scd2, staging
+from quotelake.plans import loads
 from quotelake.plans.workspace import workspace
 from quotelake.sources import warehouse
 from quotelake.tables import (
@@ -145,8 +145,7 @@ WHERE r.id IS NOT NULL
 
 def load_scd1_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged run applied in run order to the latest-value dimension."""
-    from quotelake.plans.loads import load_scd1_runs as load
-    return load(spark, _staged(spark, folder), _current(spark, folder), workspace(spark, "scd1-runs"))
+    return loads.load_scd1_runs(spark, _staged(spark, folder), _current(spark, folder), workspace(spark, "scd1-runs"))
 
 
 LOAD_SCD1_RUNS_SQL = """
@@ -362,14 +361,12 @@ def scd2_merge_by_business_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_scd2_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged run applied in run order to the history with the correct merge."""
-    from quotelake.plans.loads import load_scd2_runs as load
-    return load(spark, _staged(spark, folder), _history(spark, folder), workspace(spark, "scd2-runs"))
+    return loads.load_scd2_runs(spark, _staged(spark, folder), _history(spark, folder), workspace(spark, "scd2-runs"))
 
 
 def scd2_literal_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The literal two-step load applied run after run, as repeated scheduled runs would."""
-    from quotelake.plans.loads import literal_replay
-    return literal_replay(spark, _staged(spark, folder), _history(spark, folder), workspace(spark, "scd2-replay"))
+    return loads.literal_replay(spark, _staged(spark, folder), _history(spark, folder), workspace(spark, "scd2-replay"))
 
 
 def rejected_runs(spark: SparkSession, folder: str) -> DataFrame:

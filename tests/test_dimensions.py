@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators import scd1, scd2, staging
-from quotelake.operators import history as hist
 from quotelake.plans import dimensions as jobs
 from quotelake.plans.loads import literal_replay, load_scd1_runs, load_scd2_runs
 from quotelake.tables import SCD2_SCHEMA, STAGED_SCHEMA, SCD1_SCHEMA

@@ -106,19 +106,21 @@ def rate_as_of_date(staged: DataFrame, history: DataFrame) -> DataFrame:
     """For every staged row, the version of its id valid on the row's ``fecha``.
 
     A range lookup without pairing each row with every version of its id:
-    versions are expanded to the days they cover (open ends stop at the
-    id's last staged day) and joined to the distinct (id, day) pairs that
-    are asked for, so each asked day meets only the versions valid on it.
+    versions are listed once per calendar month they cover (open ends stop
+    at the id's last asked day) and joined on (id, month) to the distinct
+    (id, day) pairs asked for; the exact validity test then runs inside
+    each (id, month) bucket, which holds at most a month of asked days.
     """
     rows = staged.where(F.col("id").isNotNull())
-    asked = rows.select("id", "fecha").distinct()
+    asked = rows.select("id", "fecha").distinct().withColumn("_month", F.trunc("fecha", "month"))
     last_day = asked.groupBy("id").agg(F.max("fecha").alias("_last"))
     spans = history.join(last_day, "id").withColumn(
         "_end", F.least(F.coalesce(F.col("fecha_fin"), F.date_add("_last", 1)), F.date_add("_last", 1)))
-    days = spans.where(F.col("_end") > F.col("fecha_inicio")).select(
-        "id", "id_scd2", "venta", "fecha_inicio",
-        F.explode(F.sequence(F.col("fecha_inicio"), F.date_sub("_end", 1))).alias("fecha"))
-    hits = asked.join(days, ["id", "fecha"]).groupBy("id", "fecha").agg(
+    months = spans.where(F.col("_end") > F.col("fecha_inicio")).select(
+        "id", "id_scd2", "venta", "fecha_inicio", "fecha_fin",
+        F.explode(F.sequence(F.trunc("fecha_inicio", "month"), F.trunc(F.date_sub("_end", 1), "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("_month"))
+    hits = asked.join(months, ["id", "_month"]).where(_valid_on(F.col("fecha"))).groupBy("id", "fecha").agg(
         F.max(F.struct("fecha_inicio", "id_scd2", "venta")).alias("_v"))
     answer = hits.select("id", "fecha", F.col("_v.id_scd2").alias("id_scd2"), F.col("_v.venta").alias("version_venta"))
     return rows.join(answer, ["id", "fecha"], "left").select(

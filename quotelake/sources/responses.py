@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.timeparts import iso_instant, written_date, written_hour
+from quotelake.session import materialize
 
 # Reasons recorded in the quarantine.
 NO_RESPONSE = "no_response"
@@ -199,8 +200,9 @@ def field_inventory(responses: DataFrame, max_depth: int = 32) -> DataFrame:
     no nested object left.
     """
     elements = response_elements(classify_responses(responses))
-    frontier = (elements.where(json_kind(F.col("elem")) == "OBJECT")
-                .select(F.lit("").alias("_prefix"), F.col("elem").alias("_obj")))
+    # Parsed once: every level of the walk reads the stored objects instead of re-parsing bodies.
+    objects = materialize(elements.where(json_kind(F.col("elem")) == "OBJECT").select("elem"))
+    frontier = objects.select(F.lit("").alias("_prefix"), F.col("elem").alias("_obj"))
     levels = []
     for _ in range(max_depth):
         fields = frontier.select(

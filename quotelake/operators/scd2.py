@@ -15,11 +15,11 @@ New versions get surrogate keys above every existing one.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.operators.folds import fold_by_key
 from quotelake.operators.numbering import dense_number
 from quotelake.operators.ordered import key_struct
 from quotelake.session import materialize
@@ -142,17 +142,21 @@ _VERSION, _STAGED = 0, 1
 
 
 def _same(a, b) -> bool:
-    if pd.isna(a) and pd.isna(b):
+    if _missing(a) and _missing(b):
         return True
-    if pd.isna(a) or pd.isna(b):
+    if _missing(a) or _missing(b):
         return False
     return a == b
 
 
-def _fold_key(frame: pd.DataFrame) -> pd.DataFrame:
-    """Apply a key's staged rows, in run order, to its versions (correct merge)."""
-    versions = frame[frame["kind"] == _VERSION].to_dict("records")
-    staged = frame[frame["kind"] == _STAGED].sort_values("run_ord").to_dict("records")
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and v != v)
+
+
+def _fold_key(rows: list[dict]) -> list[dict]:
+    """Apply one key's staged rows, in run order, to its versions (correct merge)."""
+    versions = [dict(r) for r in rows if r["kind"] == _VERSION]
+    staged = [r for r in rows if r["kind"] == _STAGED]
     open_rows = [v for v in versions if v["es_actual"]]
     newest = max(open_rows, key=lambda v: (v["fecha_inicio"], v["id_scd2"])) if open_rows else None
     added = []
@@ -168,17 +172,14 @@ def _fold_key(frame: pd.DataFrame) -> pd.DataFrame:
         added.append(fresh)
         open_rows = [fresh]
         newest = fresh
-    out = pd.DataFrame(versions + added, columns=[f.name for f in _FOLD_OUTPUT.fields])
-    out["run_ord"] = out["run_ord"].astype("Int64")
-    out["id_scd2"] = out["id_scd2"].astype("Int64")
-    return out
+    return versions + added
 
 
 def apply_runs(history: DataFrame, valid_rows: DataFrame, run_order: DataFrame) -> DataFrame:
     """Apply many validated runs in run order with the correct merge, in one pass.
 
     The merge is a fold over each key's staged rows, so it runs per key
-    (``applyInPandas`` grouped by id).  A valid run carries a key at most
+    (:func:`quotelake.operators.folds.fold_by_key`).  A valid run carries a key at most
     once, so a group holds at most one staged row per run plus the key's
     versions.  Keys no run touches pass through untouched.  New surrogate
     keys grow with run order.
@@ -191,7 +192,7 @@ def apply_runs(history: DataFrame, valid_rows: DataFrame, run_order: DataFrame)
     affected = history.join(touched, "id", "left_semi").select(
         "id", F.lit(_VERSION).alias("kind"), "id_scd2", "casa", "moneda", "compra", "venta", "fecha_inicio",
         "fecha_fin", "es_actual", F.lit(None).cast("long").alias("run_ord"))
-    folded = affected.unionByName(staged).groupBy("id").applyInPandas(_fold_key, _FOLD_OUTPUT)
+    folded = fold_by_key(affected.unionByName(staged), "id", ["kind", "run_ord"], _fold_key, _FOLD_OUTPUT)
     # Materialise once in the shared checkpoint folder: the fold feeds two
     # branches, and a lost executor must not rerun it for only one of them.
     folded = materialize(folded)

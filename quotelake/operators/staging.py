@@ -9,21 +9,26 @@ invalid runs are refused whole, as a failing database load would be.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import is_missing_price
 from quotelake.functions.text import too_long
-from quotelake.operators.numbering import dense_number
 from quotelake.tables import STAGING_COLUMNS, TEXT_WIDTH
 
 RUN_ORDER = ["run_ts", "run_id"]
 
 
 def runs(staged: DataFrame) -> DataFrame:
-    """One row per run with its rank ``run_ord`` (1 = first) in run order."""
-    distinct = staged.select("run_id", "run_ts").dropDuplicates(["run_id"])
-    return dense_number(distinct, [], RUN_ORDER, out="run_ord")
+    """One row per run with its rank ``run_ord`` (1 = first) in run order.
+
+    The run list is load metadata (one row per scheduled load, growing with
+    time rather than with data volume), so it is ranked with a plain
+    ordered window after the per-run aggregate.
+    """
+    distinct = staged.groupBy("run_id").agg(F.max("run_ts").alias("run_ts"))
+    in_order = Window.orderBy(*RUN_ORDER)
+    return distinct.withColumn("run_ord", F.row_number().over(in_order).cast("long"))
 
 
 def last_run(staged: DataFrame) -> DataFrame:

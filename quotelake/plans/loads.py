@@ -14,12 +14,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import scd1, scd2, staging
+from quotelake.operators.folds import fold_by_key
 from quotelake.sources import warehouse
 from quotelake.tables import SCD1_COLUMNS, SCD1_SCHEMA, SCD2_COLUMNS, SCD2_SCHEMA
 
@@ -76,47 +76,42 @@ REPLAY_SCHEMA = T.StructType([
     T.StructField("es_actual", T.BooleanType()),
     T.StructField("copies", T.DoubleType()),
 ])
-_REPLAY_INPUT = T.StructType(REPLAY_SCHEMA.fields + [
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("run_ord", T.LongType()),
-    T.StructField("run_date", T.DateType()),
-    T.StructField("fecha", T.DateType()),
-])
 _ATTRS = ["casa", "moneda", "compra", "venta", "fecha_inicio", "fecha_fin", "es_actual"]
 
 
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and v != v)
+
+
 def _differs(a, b) -> bool:
-    return not (pd.isna(a) or pd.isna(b)) and a != b
+    return not (_missing(a) or _missing(b)) and a != b
 
 
-def _replay_key(frame: pd.DataFrame) -> pd.DataFrame:
+def _replay_key(rows: list[dict]) -> list[dict]:
     """Run the literal two-step load for one id over its staged rows, counting identical versions."""
-    ident = frame["id"].iloc[0]
-    rows = [dict(r) for r in frame[frame["kind"] == 0][_ATTRS + ["copies"]].to_dict("records")]
-    staged = frame[frame["kind"] == 1].sort_values("run_ord").to_dict("records")
-    for s in staged:
-        if not rows:
-            rows.append({"casa": s["casa"], "moneda": s["moneda"], "compra": s["compra"], "venta": s["venta"],
-                         "fecha_inicio": s["fecha"], "fecha_fin": None, "es_actual": True, "copies": 1.0})
+    ident = rows[0]["id"]
+    table = [{a: r[a] for a in _ATTRS + ["copies"]} for r in rows if r["kind"] == 0]
+    for s in (r for r in rows if r["kind"] == 1):
+        if not table:
+            table.append({"casa": s["casa"], "moneda": s["moneda"], "compra": s["compra"], "venta": s["venta"],
+                          "fecha_inicio": s["fecha"], "fecha_fin": None, "es_actual": True, "copies": 1.0})
         else:
-            for r in rows:
+            for r in table:
                 if r["es_actual"] and _differs(s["venta"], r["venta"]):
                     r["fecha_fin"], r["es_actual"] = s["run_date"], False
-        reopened = sum(r["copies"] for r in rows if not r["es_actual"] and _differs(s["venta"], r["venta"]))
+        reopened = sum(r["copies"] for r in table if not r["es_actual"] and _differs(s["venta"], r["venta"]))
         if reopened:
-            rows.append({"casa": s["casa"], "moneda": s["moneda"], "compra": s["compra"], "venta": s["venta"],
-                         "fecha_inicio": s["run_date"], "fecha_fin": None, "es_actual": True, "copies": reopened})
+            table.append({"casa": s["casa"], "moneda": s["moneda"], "compra": s["compra"], "venta": s["venta"],
+                          "fecha_inicio": s["run_date"], "fecha_fin": None, "es_actual": True, "copies": reopened})
         merged: dict = {}
-        for r in rows:
-            k = tuple(None if pd.isna(r[a]) else r[a] for a in _ATTRS)
+        for r in table:
+            k = tuple(None if _missing(r[a]) else r[a] for a in _ATTRS)
             if k in merged:
                 merged[k]["copies"] += r["copies"]
             else:
                 merged[k] = r
-        rows = list(merged.values())
-    out = pd.DataFrame(rows, columns=_ATTRS + ["copies"])
-    out.insert(0, "id", ident)
-    return out
+        table = list(merged.values())
+    return [{"id": ident, **r} for r in table]
 
 
 def literal_replay(spark: SparkSession, staged: DataFrame, history: DataFrame, root: str) -> DataFrame:
@@ -138,7 +133,7 @@ def literal_replay(spark: SparkSession, staged: DataFrame, history: DataFrame, r
         "id", "casa", "moneda", "compra", "venta", "fecha_inicio", "fecha_fin", "es_actual",
         F.lit(1.0).alias("copies"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("run_ord"),
         F.lit(None).cast("date").alias("run_date"), F.lit(None).cast("date").alias("fecha"))
-    replayed = versions.unionByName(rows).groupBy("id").applyInPandas(_replay_key, REPLAY_SCHEMA)
+    replayed = fold_by_key(versions.unionByName(rows), "id", ["kind", "run_ord"], _replay_key, REPLAY_SCHEMA)
     untouched = history.join(touched, "id", "left_anti").select(
         "id", *_ATTRS, F.lit(1.0).alias("copies"))
     out = os.path.join(root, "replay")

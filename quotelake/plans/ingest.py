@@ -10,6 +10,7 @@ from quotelake.functions.urls import request_url
 from quotelake.operators import extract
 from quotelake.operators.numbering import dense_number
 from quotelake.plans.workspace import workspace
+from quotelake.session import materialize
 from quotelake.sources import http, lake, responses
 from quotelake.tables import API_RESPONSES, RATE_FEEDS, RESPONSE_SCHEMA, read_table
 
@@ -78,15 +79,16 @@ def land_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_overwrite_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """The lake left by landing each response as its own run with per-date replacement."""
-    survivors = extract.overwrite_by_date(responses.valid_quotes(_responses(spark, folder)))
+    survivors = extract.overwrite_by_date(materialize(responses.valid_quotes(_responses(spark, folder))))
     out = workspace(spark, "overwrite-by-date")
     lake.write_bronze(survivors, out)
     return lake.read_landed(spark, out).select(*LANDED)
 
 
 def _mode_quotes(spark: SparkSession, folder: str, mode: str) -> DataFrame:
+    """Valid quotes of the feeds in ``mode``, parsed once: the landing modes read them in several branches."""
     quotes = responses.valid_quotes(_responses(spark, folder))
-    return extract.feeds_in_mode(quotes, _feeds(spark, folder), mode)
+    return materialize(extract.feeds_in_mode(quotes, _feeds(spark, folder), mode))
 
 
 def extract_full(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,13 +56,22 @@ def latest_entry(spark: SparkSession, root: str):
     return manifest.orderBy(F.col("version").desc()).first()
 
 
-def publish(df: DataFrame, root: str, last_run: int | None = None) -> str:
-    """Write ``df`` as the table's next snapshot and make it current; returns its folder."""
+def publish(df: DataFrame, root: str, last_run: int | None = None, label: str | None = None) -> str:
+    """Write ``df`` as the table's next snapshot and make it current; returns its folder.
+
+    The folder is named by ``label`` when given (a stream names it by batch
+    id; a retried batch rewrites its own unpublished folder), else by the
+    next version number.
+    """
     spark = df.sparkSession
     entry = latest_entry(spark, root)
     version = (entry.version + 1) if entry else 1
-    path = os.path.join(root, f"v{version:010d}")
-    df.write.mode("errorifexists").parquet(path)
+    if label:
+        path = os.path.join(root, label)
+        df.write.mode("overwrite").parquet(path)
+    else:
+        path = os.path.join(root, f"v{version:010d}")
+        df.write.mode("errorifexists").parquet(path)
     row = [(version, path, dt.datetime.now(dt.timezone.utc), last_run)]
     spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, MANIFEST))
     return path

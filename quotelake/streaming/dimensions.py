@@ -37,7 +37,7 @@ def latest_rates(spark: SparkSession, source: str, schema: T.StructType, out: st
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if not _already_published(spark, table, batch_id):
-            warehouse.publish(batch, table, last_run=batch_id)
+            warehouse.publish(batch, table, last_run=batch_id, label=f"batch-{batch_id:010d}")
 
     run_until_caught_up(newest.writeStream.outputMode("complete").foreachBatch(publish)
                         .option("checkpointLocation", os.path.join(out, "_checkpoint")))
@@ -57,7 +57,7 @@ def _load_runs(spark: SparkSession, source: str, start: DataFrame, out: str, app
             "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             os.path.join(out, "rejected"))
         loaded = apply(base.select(*columns), staging.valid_rows(batch), staging.runs(batch))
-        warehouse.publish(loaded.select(*columns), table, last_run=batch_id)
+        warehouse.publish(loaded.select(*columns), table, last_run=batch_id, label=f"batch-{batch_id:010d}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(load)
                         .option("checkpointLocation", os.path.join(out, "_checkpoint")))
@@ -124,13 +124,13 @@ def quotes_to_dimensions(spark: SparkSession, source: str, schema: T.StructType,
                 spark, scd1_table) else current
             rows = staging.valid_rows(staged.where(F.col("target") == "scd1"), keys=BUSINESS_KEY)
             warehouse.publish(scd1.upsert(base.select(*SCD1_COLUMNS), rows, keys=BUSINESS_KEY).select(*SCD1_COLUMNS),
-                              scd1_table, last_run=batch_id)
+                              scd1_table, last_run=batch_id, label=f"batch-{batch_id:010d}")
         if not _already_published(spark, scd2_table, batch_id):
             base = warehouse.read_current(spark, scd2_table, SCD2_SCHEMA) if warehouse.latest_entry(
                 spark, scd2_table) else history
             rows = staging.valid_rows(staged.where(F.col("target") == "scd2"), keys=BUSINESS_KEY)
             warehouse.publish(scd2.merge(base.select(*SCD2_COLUMNS), rows, keys=BUSINESS_KEY).select(*SCD2_COLUMNS),
-                              scd2_table, last_run=batch_id)
+                              scd2_table, last_run=batch_id, label=f"batch-{batch_id:010d}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(load)
                         .option("checkpointLocation", os.path.join(out, "_checkpoint")))

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from quotelake.functions.text import too_long
 from quotelake.operators import bronze as bronze_ops
 from quotelake.operators import scd1, scd2, staging
+from quotelake.operators.numbering import dense_number
+from quotelake.plans.ingest import fetch_feeds
 from quotelake.plans.workspace import workspace
 from quotelake.sources import http, lake, responses, warehouse
 from quotelake.tables import (
-    API_RESPONSES, BRONZE_QUOTES, DIM_RATES_CURRENT, DIM_RATES_HISTORY, RATE_FEEDS, RESPONSE_SCHEMA, SCD1_COLUMNS,
+    BRONZE_QUOTES, DIM_RATES_CURRENT, DIM_RATES_HISTORY, RATE_FEEDS, RESPONSE_SCHEMA, SCD1_COLUMNS,
     SCD2_COLUMNS, TEXT_WIDTH, read_table,
 )
 
@@ -36,20 +38,16 @@ def full_feed_run(spark: SparkSession, folder: str, transport: http.Transport |
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     feeds = read_table(spark, folder, RATE_FEEDS)
 
-    fetched = http.fetch(feeds, transport)
-    fetched.write.mode("overwrite").parquet(os.path.join(out, "responses"))
-    start = read_table(spark, folder, API_RESPONSES).agg(F.coalesce(F.max("response_id"), F.lit(0)).alias("_s"))
-    answers = (spark.read.schema(http.FETCH_SCHEMA).parquet(os.path.join(out, "responses"))
-               .crossJoin(F.broadcast(start))
-               .withColumn("response_id", F.col("_s") + F.xxhash64("feed", "fetched_at").bitwiseAND(F.lit(2**31 - 1)))
-               .select(*[f.name for f in RESPONSE_SCHEMA.fields]))
+    # fetch_feeds lands the answers once, so reading them twice fetches nothing again
+    answers = fetch_feeds(spark, folder, transport)
+    answers = answers.select(*[f.name for f in RESPONSE_SCHEMA.fields])
     lake.write_quarantine(responses.quarantine(answers), os.path.join(out, "quarantine"))
     lake.write_bronze(responses.valid_quotes(answers), os.path.join(out, "bronze"))
 
     earlier = read_table(spark, folder, BRONZE_QUOTES)
     next_seq = earlier.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_n"))
-    landed = (lake.read_landed(spark, os.path.join(out, "bronze")).crossJoin(F.broadcast(next_seq))
-              .withColumn("seq", F.col("_n") + F.col("response_id") * 10_000 + F.col("pos"))
+    fresh = dense_number(lake.read_landed(spark, os.path.join(out, "bronze")), [], ["response_id", "pos"], out="_k")
+    landed = (fresh.crossJoin(F.broadcast(next_seq)).withColumn("seq", F.col("_n") + F.col("_k"))
               .select("seq", "feed", "casa", "moneda", "nombre", "compra", "venta", "fechaActualizacion", "fecha",
                       "hora"))
     bronze = earlier.select(*landed.columns).unionByName(landed)
@@ -78,7 +76,7 @@ def full_feed_run(spark: SparkSession, folder: str, transport: http.Transport |
     warehouse.publish(history.select(*SCD2_COLUMNS), os.path.join(out, "dim_rates_history"))
 
     written = {
-        "responses": spark.read.parquet(os.path.join(out, "responses")),
+        "responses": answers,
         "quarantine": lake.read_quarantine(spark, os.path.join(out, "quarantine")),
         "silver": silver,
         "dim_rates_current": warehouse.read_current(spark, os.path.join(out, "dim_rates_current")),

@@ -116,6 +116,23 @@ def quote_fields(elements: DataFrame) -> DataFrame:
             .drop("compra_ok", "venta_ok"))
 
 
+def _valid_columns() -> list:
+    return ["response_id", F.col("pos").cast("int").alias("pos"), "feed", "casa", "moneda", "nombre", "compra",
+            "venta", F.col("ts").alias("fechaActualizacion"), "fecha", "hora", "fetched_at", "meta_src", "meta_rev"]
+
+
+def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, with ``columns``, each parsed field evaluated once.
+
+    A plain filter on parsed columns is pushed below the projection that
+    computes them, so every variant lookup would run twice (once to test,
+    once to output).  Emitting the kept row through a generator keeps a
+    single evaluation.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def parse_quotes(responses: DataFrame) -> DataFrame:
     """Every element of every good response with typed fields and its reason (NULL when valid)."""
     return quote_fields(response_elements(classify_responses(responses)))
@@ -126,11 +143,7 @@ def valid_quotes(responses: DataFrame) -> DataFrame:
 
     Carries ``fetched_at`` and the ``meta_*`` fields beside the landed columns.
     """
-    parsed = parse_quotes(responses).where(F.col("reason").isNull())
-    return parsed.select(
-        "response_id", F.col("pos").cast("int").alias("pos"), "feed", "casa", "moneda", "nombre",
-        "compra", "venta", F.col("ts").alias("fechaActualizacion"), "fecha", "hora",
-        "fetched_at", "meta_src", "meta_rev")
+    return rows_where(parse_quotes(responses), F.col("reason").isNull(), _valid_columns())
 
 
 def split_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
@@ -142,10 +155,7 @@ def split_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFr
     """
     classified = classify_responses(responses).persist()
     parsed = quote_fields(response_elements(classified)).persist()
-    valid = parsed.where(F.col("reason").isNull()).select(
-        "response_id", F.col("pos").cast("int").alias("pos"), "feed", "casa", "moneda", "nombre",
-        "compra", "venta", F.col("ts").alias("fechaActualizacion"), "fecha", "hora",
-        "fetched_at", "meta_src", "meta_rev")
+    valid = rows_where(parsed, F.col("reason").isNull(), _valid_columns())
     failed = (classified.where(~F.col("good"))
               .select("response_id", F.lit(None).cast("int").alias("pos"), "feed", "reason"))
     bad = (parsed.where(F.col("reason").isNotNull())
@@ -163,8 +173,8 @@ def quarantine(responses: DataFrame) -> DataFrame:
     classified = classify_responses(responses)
     failed = (classified.where(~F.col("good"))
               .select("response_id", F.lit(None).cast("int").alias("pos"), "feed", "reason"))
-    bad = (quote_fields(response_elements(classified)).where(F.col("reason").isNotNull())
-           .select("response_id", F.col("pos").cast("int").alias("pos"), "feed", "reason"))
+    bad = rows_where(quote_fields(response_elements(classified)), F.col("reason").isNotNull(),
+                     ["response_id", F.col("pos").cast("int").alias("pos"), "feed", "reason"])
     return failed.unionByName(bad)
 
 
@@ -178,8 +188,9 @@ def flatten(responses: DataFrame) -> DataFrame:
 
 def time_parts(responses: DataFrame) -> DataFrame:
     """Instant, written date and written hour of every object element with a valid time."""
-    parsed = parse_quotes(responses).where((F.col("elem_kind") == "OBJECT") & F.col("ts").isNotNull())
-    return parsed.select("response_id", F.col("pos").cast("int").alias("pos"), "ts", "fecha", "hora")
+    parsed = parse_quotes(responses)
+    return rows_where(parsed, (F.col("elem_kind") == "OBJECT") & F.col("ts").isNotNull(),
+                      ["response_id", F.col("pos").cast("int").alias("pos"), "ts", "fecha", "hora"])
 
 
 def _json_type(kind: Column) -> Column:

@@ -142,3 +142,12 @@ def test_business_key_merge_is_idempotent(spark, odd):
     once = spark.createDataFrame(scd2.merge(history, run, keys=keys).collect(), SCD2_SCHEMA)
     twice = scd2.merge(once, run, keys=keys)
     assert_same_rows(rows_of_spark(twice), rows_of_spark(once), "idempotent")
+
+
+def test_scd1_upsert_is_idempotent_with_a_fixed_clock(spark, odd):
+    staged = spark.read.parquet(f"{odd}/staged_quotes.parquet")
+    current = spark.read.parquet(f"{odd}/dim_rates_current.parquet")
+    run = staging.valid_rows(staging.select_run(staged))
+    once = spark.createDataFrame(scd1.upsert(current, run).collect(), SCD1_SCHEMA)
+    twice = scd1.upsert(once, run)
+    assert_same_rows(rows_of_spark(twice), rows_of_spark(once), "idempotent")

@@ -48,3 +48,11 @@ def test_incremental_append_with_tiny_splits(spark, odd):
     quotes = responses.valid_quotes(spark.read.parquet(f"{odd}/api_responses.parquet"))
     assert_same_rows(rows_of_spark(incremental_append(quotes, target_rows=TINY)),
                      rows_of_spark(incremental_append(quotes)), "splits")
+
+
+def test_numbering_does_not_depend_on_input_partitioning(bronze):
+    base = dense_number(bronze.select("feed", "seq"), ["feed"], ["seq"], target_rows=TINY)
+    shuffled = dense_number(bronze.select("feed", "seq").repartition(11), ["feed"], ["seq"], target_rows=TINY)
+    assert_same_rows(rows_of_spark(shuffled), rows_of_spark(base), "partitioning")
+    ids = sorted(r.id for r in base.where("feed = 'usd_informal'").collect())
+    assert ids == list(range(1, len(ids) + 1))

@@ -40,3 +40,11 @@ def test_full_run_loads_fetched_quotes(spark, sf001):
     history = spark.read.parquet(f"{sf001}/dim_rates_history.parquet").count()
     assert out["dim_rates_current"] > current
     assert out["dim_rates_history"] > history
+
+
+def test_command_line_lists_every_job():
+    from quotelake.__main__ import jobs
+    found = jobs()
+    for name in ["land_bronze", "scd2_history", "load_scd2_runs", "stream_scd2_load", "full_feed_run", "request_urls"]:
+        assert name in found
+    assert "workspace" not in found

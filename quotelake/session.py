@@ -46,6 +46,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # remote sessions expose no SparkContext
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set up for this session.
 
@@ -55,14 +63,15 @@ def shared_root(spark: SparkSession) -> str:
     recorded as the checkpoint folder.  On a cluster a missing setting is an
     error.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not conf:
-        if not spark.sparkContext.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name shared storage")
         conf = tempfile.mkdtemp(prefix="quotelake-")
         spark.conf.set("spark.checkpoint.dir", conf)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(conf)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(conf)
     return checkpoint_root(spark)
 
 
@@ -78,13 +87,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
-
-    The cluster names it in ``spark.checkpoint.dir``; it must be visible to
-    every executor.  Raises when unset, since a machine-local fallback would
-    break on a cluster.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """Shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``)."""
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     if root.startswith("file:"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,21 +79,25 @@ _INCREMENTAL_SCHEMA = T.StructType([
 
 
 def _advance(key, batches, state):
-    """Append the quotes of one key whose instant passes everything appended before."""
+    """Append the quotes of one key whose instant passes everything appended before.
+
+    A key's rows of one micro-batch may come in several frames; they are
+    ordered together by (response_id, pos) before the scan.
+    """
+    frames = list(batches)
+    if not frames:
+        return
+    frame = pd.concat(frames, ignore_index=True).sort_values(["response_id", "pos"], kind="stable")
     best = state.get[0] if state.exists else None
     kept = []
-    for frame in batches:
-        frame = frame.sort_values(["response_id", "pos"])
-        micros = frame["_micros"].tolist()
-        for i, value in enumerate(micros):
-            if best is None or value > best:
-                best = value
-                kept.append(i)
-        if kept:
-            yield frame.iloc[kept][INCREMENTAL_COLUMNS]
-        kept = []
+    for i, value in enumerate(frame["_micros"].tolist()):
+        if best is None or value > best:
+            best = value
+            kept.append(i)
     if best is not None:
         state.update((int(best),))
+    if kept:
+        yield frame.iloc[kept][INCREMENTAL_COLUMNS]
 
 
 def incremental_extract(spark: SparkSession, source: str, feeds: DataFrame, out: str,

@@ -118,3 +118,27 @@ def test_quotes_to_dimensions_replay_changes_nothing(spark, sf001, scratch):
     assert len(keys) == len(set(keys))
     latest = dimensions.read_published(spark, out, "dim_rates_current", SCD1_SCHEMA, SCD1_COLUMNS)
     assert latest.count() >= current.count()
+
+
+def test_keys_straddling_arrow_batches(spark, sf001, scratch):
+    """Tiny Arrow batches make keys span several batches in the folds and the incremental state."""
+    staged = spark.read.parquet(f"{sf001}/staged_quotes.parquet")
+    history = spark.read.parquet(f"{sf001}/dim_rates_history.parquet")
+    raw = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    feeds = spark.read.parquet(f"{sf001}/rate_feeds.parquet")
+    cols = [c for c in SCD2_COLUMNS if c != "id_scd2"]
+    normal = rows_of_spark(scd2.apply_runs(history, staging.valid_rows(staged), staging.runs(staged)), cols)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        small = rows_of_spark(scd2.apply_runs(history, staging.valid_rows(staged), staging.runs(staged)), cols)
+        source = _split_files(raw, os.path.join(scratch, "src"), 1, ["response_id"])
+        out = os.path.join(scratch, "out")
+        stream_ingest.incremental_extract(spark, source, feeds, out)
+        got = rows_of_spark(spark.read.parquet(f"{out}/data").select(*stream_ingest.INCREMENTAL_COLUMNS))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert_same_rows(small, normal, "fold across batches")
+    quotes = responses.valid_quotes(raw).join(feeds.where("mode = 'incremental'").select("feed"), "feed", "left_semi")
+    expected = incremental_append(quotes.withColumn("fetched_at", F.timestamp_seconds(F.col("response_id"))))
+    assert_same_rows(got, rows_of_spark(expected.select(*stream_ingest.INCREMENTAL_COLUMNS)), "state across batches")

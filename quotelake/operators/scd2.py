@@ -139,6 +139,8 @@ _FOLD_INPUT = T.StructType([
 ])
 _FOLD_OUTPUT = T.StructType(SCD2_SCHEMA.fields + [T.StructField("run_ord", T.LongType())])
 _VERSION, _STAGED = 0, 1
+# Hash buckets per run when numbering a run's new versions.
+_RUN_BUCKETS = 1024
 
 
 def _same(a, b) -> bool:
@@ -198,6 +200,10 @@ def apply_runs(history: DataFrame, valid_rows: DataFrame, run_order: DataFrame)
     folded = materialize(folded)
     untouched = history.join(touched, "id", "left_anti").select(*SCD2_COLUMNS)
     kept = folded.where(F.col("id_scd2").isNotNull()).select(*SCD2_COLUMNS)
-    fresh = with_surrogate_keys(history, folded.where(F.col("id_scd2").isNull()).drop("id_scd2"),
-                                ["run_ord", "id"])
+    # New keys grow with run order; inside a run the order is free, so a hash
+    # bucket of the id joins the leading sort value and a run with many new
+    # versions still spreads over many splits.
+    new = folded.where(F.col("id_scd2").isNull()).drop("id_scd2").withColumn(
+        "_run_bucket", F.col("run_ord") * F.lit(_RUN_BUCKETS) + F.pmod(F.xxhash64("id"), F.lit(_RUN_BUCKETS)))
+    fresh = with_surrogate_keys(history, new, ["_run_bucket", "id"])
     return untouched.unionByName(kept).unionByName(fresh.select(*SCD2_COLUMNS))

@@ -46,9 +46,9 @@ def atomic_publish(spark: SparkSession, folder: str) -> DataFrame:
         data = read_table(spark, folder, table).select(*columns)
         warehouse.publish(data, target)
         warehouse.publish(data, target)
-        warehouse.expose(spark, target, view)
+        warehouse.expose(spark, target, f"{view}_published")
         entry = warehouse.latest_entry(spark, target)
-        seen.append(spark.table(view).agg(F.count(F.lit(1)).alias("rows"))
+        seen.append(spark.table(f"{view}_published").agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit(view).alias("table"), F.lit(entry.version).alias("version"), "rows"))
     out = seen[0]
     for frame in seen[1:]:

@@ -5,8 +5,9 @@ run, pending runs are applied in chunks (by default all of them in one
 pass); each chunk's result is published as a snapshot whose manifest row
 records the last run it includes.  A stop leaves the last published
 snapshot current, and a restart continues after its last run, so no run is
-applied twice.  Refused runs are written to a ``rejected`` table with their
-violations.
+applied twice.  Refused runs are appended to a ``rejected`` log with their
+violations (a run is logged again only if a stop fell between logging and
+publishing).
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ def _load(spark: SparkSession, staged: DataFrame, start: DataFrame, root: str,
           apply: Callable[[DataFrame, DataFrame, DataFrame], DataFrame], schema, columns,
           runs_per_publish: int | None) -> DataFrame:
     order = staging.runs(staged)
-    staging.rejected_runs(staged).write.mode("overwrite").parquet(os.path.join(root, "rejected"))
     table = os.path.join(root, "dimension")
     entry = warehouse.latest_entry(spark, table)
     done = entry.last_run if entry and entry.last_run is not None else 0
+    pending = order.where(F.col("run_ord") > done).select("run_id")
+    rejected = staging.rejected_runs(staged).join(pending, "run_id", "left_semi")
+    rejected.write.mode("append").parquet(os.path.join(root, "rejected"))
     base = warehouse.read_current(spark, table, schema).select(*columns) if entry else start.select(*columns)
     last = order.agg(F.max("run_ord")).first()[0] or 0
     step = runs_per_publish or max(last - done, 1)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +61,16 @@ def publish(df: DataFrame, root: str, last_run: int | None = None, label: str |
     """Write ``df`` as the table's next snapshot and make it current; returns its folder.
 
     The folder is named by ``label`` when given (a stream names it by batch
-    id; a retried batch rewrites its own unpublished folder), else by the
-    next version number.
+    id), else by the next version number, plus a unique suffix: a write
+    that failed midway leaves a folder no manifest row points to, and the
+    retry writes beside it instead of over it.
     """
     spark = df.sparkSession
     entry = latest_entry(spark, root)
     version = (entry.version + 1) if entry else 1
-    if label:
-        path = os.path.join(root, label)
-        df.write.mode("overwrite").parquet(path)
-    else:
-        path = os.path.join(root, f"v{version:010d}")
-        df.write.mode("errorifexists").parquet(path)
+    name = label or f"v{version:010d}"
+    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
     row = [(version, path, dt.datetime.now(dt.timezone.utc), last_run)]
     spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, MANIFEST))
     return path

@@ -54,8 +54,7 @@ def _load_runs(spark: SparkSession, source: str, start: DataFrame, out: str, app
         entry = warehouse.latest_entry(spark, table)
         base = warehouse.read_current(spark, table, schema) if entry else start
         staging.rejected_runs(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            os.path.join(out, "rejected"))
+            "append").parquet(os.path.join(out, "rejected"))
         loaded = apply(base.select(*columns), staging.valid_rows(batch), staging.runs(batch))
         warehouse.publish(loaded.select(*columns), table, last_run=batch_id, label=f"batch-{batch_id:010d}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quotelake.sources import lake, responses
+from quotelake.sources import responses
 from quotelake.streaming.common import read_stream, run_until_caught_up
 from quotelake.tables import RESPONSE_SCHEMA
 
@@ -18,29 +18,27 @@ from quotelake.tables import RESPONSE_SCHEMA
 def ingest_bronze(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> None:
     """Land valid quotes of a response stream in ``out/bronze`` and failures in ``out/quarantine``.
 
-    Each micro-batch writes partitions labelled with its batch id through
-    dynamic partition overwrite, so a batch replayed after a failure
-    rewrites exactly what it wrote before.
+    Two file-sink streams over the same source, each with its own
+    checkpoint: the sink's commit log makes every micro-batch land exactly
+    once, also when a batch is retried after a stop, and readers of the
+    output folders see committed files only.  Bronze is appended
+    partitioned by feed and source date.
     """
-    stream = read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        valid, rejected, persisted = responses.split_batch(batch)
-        lake.write_partitioned(valid.select("*", tag), os.path.join(out, "bronze"), ["feed", "fecha", "batch_id"])
-        lake.write_partitioned(rejected.select("*", tag), os.path.join(out, "quarantine"), ["feed", "batch_id"])
-        for frame in persisted:
-            frame.unpersist()
-
-    run_until_caught_up(stream.writeStream.foreachBatch(land)
-                        .option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    valid = responses.valid_quotes(read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger))
+    rejected = responses.quarantine(read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger))
+    run_until_caught_up(valid.writeStream.format("parquet").outputMode("append").partitionBy("feed", "fecha")
+                        .option("path", os.path.join(out, "bronze"))
+                        .option("checkpointLocation", os.path.join(out, "_checkpoint_bronze")))
+    run_until_caught_up(rejected.writeStream.format("parquet").outputMode("append").partitionBy("feed")
+                        .option("path", os.path.join(out, "quarantine"))
+                        .option("checkpointLocation", os.path.join(out, "_checkpoint_quarantine")))
 
 
 def feed_health(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> None:
     """Hourly per-feed fetch, failure and valid-quote counts from a response stream.
 
     A stateful aggregation without a watermark, so no row is dropped as
-    late; each micro-batch writes the windows it updated under its batch
+    late; each micro-batch appends the windows it updated with its batch
     id, and readers take the newest row of every window.
     """
     stream = read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger)
@@ -49,8 +47,9 @@ def feed_health(spark: SparkSession, source: str, out: str, max_files_per_trigge
                            "quotes_valid")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        lake.write_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                               os.path.join(out, "updates"), ["batch_id"])
+        # a retried batch appends the same rows again; readers keep the newest per window
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+            os.path.join(out, "updates"))
 
     run_until_caught_up(shaped.writeStream.outputMode("update").foreachBatch(save)
                         .option("checkpointLocation", os.path.join(out, "_checkpoint")))

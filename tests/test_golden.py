@@ -111,3 +111,19 @@ def test_silver_keeps_newest_quote_per_key(spark):
     silver = {r.casa: r for r in bronze_ops.bronze_to_silver(df).collect()}
     assert silver["a"].id == 3 and silver["a"].venta == 0.0 and silver["a"].compra == 1.0
     assert silver[None].id == 5
+
+
+def test_failed_publish_leaves_previous_snapshot_current(spark, scratch):
+    import pytest
+    from quotelake.sources import warehouse
+    root = os.path.join(scratch, "table")
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id long, casa string")
+    warehouse.publish(good, root)
+    broken = good.withColumn("casa", F.when(F.col("id") == 2, F.raise_error(F.lit("write fails midway")))
+                             .otherwise(F.col("casa")))
+    with pytest.raises(Exception):
+        warehouse.publish(broken, root)
+    assert warehouse.latest_entry(spark, root).version == 1
+    assert sorted(tuple(r) for r in warehouse.read_current(spark, root).collect()) == [(1, "a"), (2, "b")]
+    warehouse.publish(good.where("id = 1"), root)
+    assert [tuple(r) for r in warehouse.read_current(spark, root).collect()] == [(1, "a")]

@@ -39,7 +39,7 @@ def fetch_feeds(spark: SparkSession, folder: str, transport: http.Transport | No
     """
     fetched = http.fetch(_feeds(spark, folder), transport)
     out = workspace(spark, "responses")
-    fetched.write.mode("overwrite").parquet(out)
+    fetched.write.mode("errorifexists").parquet(out)
     landed = spark.read.schema(http.FETCH_SCHEMA).parquet(out)
     start = _responses(spark, folder).agg(F.coalesce(F.max("response_id"), F.lit(0)).alias("_start"))
     numbered = dense_number(landed, [], ["fetched_at", "feed"], out="_n").crossJoin(F.broadcast(start))

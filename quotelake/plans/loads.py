@@ -13,6 +13,7 @@ publishing).
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,6 +140,6 @@ def literal_replay(spark: SparkSession, staged: DataFrame, history: DataFrame, r
     replayed = fold_by_key(versions.unionByName(rows), "id", ["kind", "run_ord"], _replay_key, REPLAY_SCHEMA)
     untouched = history.join(touched, "id", "left_anti").select(
         "id", *_ATTRS, F.lit(1.0).alias("copies"))
-    out = os.path.join(root, "replay")
-    untouched.unionByName(replayed).write.mode("overwrite").parquet(out)
+    out = os.path.join(root, f"replay-{uuid.uuid4().hex[:12]}")
+    untouched.unionByName(replayed).write.mode("errorifexists").parquet(out)
     return spark.read.schema(REPLAY_SCHEMA).parquet(out)

@@ -10,7 +10,7 @@ from quotelake.functions.urls import request_url
 from quotelake.operators import extract
 from quotelake.operators.numbering import dense_number
 from quotelake.plans.workspace import workspace
-from quotelake.session import materialize
+from quotelake.session import materialize, spread_small_input
 from quotelake.sources import http, lake, responses
 from quotelake.tables import API_RESPONSES, RATE_FEEDS, RESPONSE_SCHEMA, read_table
 
@@ -18,7 +18,7 @@ LANDED = responses.LANDED_COLUMNS
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, API_RESPONSES)
+    return spread_small_input(read_table(spark, folder, API_RESPONSES))
 
 
 def _feeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,22 @@ def shared_root(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    CPU-heavy per-row work (JSON parsing) on a few large row groups would
+    otherwise run in a few tasks.  Large inputs already arrive in many
+    partitions and are returned unchanged, so no big shuffle is added.
+    Spark sorts rows before a round-robin repartition, so retried tasks see
+    the same rows.
+    """
+    sc = _context(df.sparkSession)
+    if sc is None:
+        return df
+    cores = sc.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from there.
 

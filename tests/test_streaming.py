@@ -25,8 +25,9 @@ def _split_files(df, folder, parts, order):
     return os.path.join(folder, "part*")
 
 
-def test_stream_bronze_ingest_equals_batch_and_survives_restart(spark, sf001, scratch):
-    raw = spark.read.parquet(f"{sf001}/api_responses.parquet")
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_bronze_ingest_equals_batch_and_survives_restart(spark, request, which, scratch):
+    raw = spark.read.parquet(f"{request.getfixturevalue(which)}/api_responses.parquet")
     source = _split_files(raw, os.path.join(scratch, "src"), 3, ["response_id"])
     out = os.path.join(scratch, "out")
     stream_ingest.ingest_bronze(spark, source, out, max_files_per_trigger=1)
@@ -37,9 +38,11 @@ def test_stream_bronze_ingest_equals_batch_and_survives_restart(spark, sf001, sc
     assert bad.count() == responses.quarantine(raw).count()
 
 
-def test_stream_incremental_extract_equals_batch(spark, sf001, scratch):
-    raw = spark.read.parquet(f"{sf001}/api_responses.parquet")
-    feeds = spark.read.parquet(f"{sf001}/rate_feeds.parquet")
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_incremental_extract_equals_batch(spark, request, which, scratch):
+    folder = request.getfixturevalue(which)
+    raw = spark.read.parquet(f"{folder}/api_responses.parquet")
+    feeds = spark.read.parquet(f"{folder}/rate_feeds.parquet")
     source = _split_files(raw, os.path.join(scratch, "src"), 4, ["response_id"])
     out = os.path.join(scratch, "out")
     stream_ingest.incremental_extract(spark, source, feeds, out, max_files_per_trigger=1)
@@ -76,13 +79,16 @@ def test_stream_latest_rates_ignores_arrival_order(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize("kind", ["scd1", "scd2"])
-def test_stream_dimension_loads_equal_batch(spark, sf001, scratch, kind):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_dimension_loads_equal_batch(spark, request, which, scratch, kind):
+    sf001 = request.getfixturevalue(which)
     staged = spark.read.parquet(f"{sf001}/staged_quotes.parquet")
     runs = staging.runs(staged)
     ordered = staged.join(runs.select("run_id", "run_ord"), "run_id")
     folder = os.path.join(scratch, "src")
     # whole runs per file, files in run order
-    for lo in range(1, 200, 50):
+    last = runs.agg(F.max("run_ord")).first()[0]
+    for lo in range(1, last + 1, 50):
         ordered.where(F.col("run_ord").between(lo, lo + 49)).drop("run_ord").coalesce(1).write.parquet(
             os.path.join(folder, f"part{lo:04d}"))
     out = os.path.join(scratch, "out")

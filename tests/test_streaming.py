@@ -66,10 +66,14 @@ def test_stream_feed_health_counts(spark, sf001, scratch):
     stream_ingest.feed_health(spark, source, out, max_files_per_trigger=1)
     again = stream_ingest.read_feed_health(spark, out).agg(F.sum("responses")).first()[0]
     assert again == raw.count()
+    batch = responses.health_counts(raw, F.window("fetched_at", "1 hour")).select(
+        "feed", F.col("_period.start").alias("window_start"), "responses", "failed", "quotes_valid")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(batch), "hourly windows")
 
 
-def test_stream_latest_rates_ignores_arrival_order(spark, sf001, scratch):
-    quotes = spark.read.parquet(f"{sf001}/bronze_quotes.parquet")
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_latest_rates_ignores_arrival_order(spark, request, which, scratch):
+    quotes = spark.read.parquet(f"{request.getfixturevalue(which)}/bronze_quotes.parquet")
     source = _split_files(quotes, os.path.join(scratch, "src"), 3, [F.col("seq").desc()])
     out = os.path.join(scratch, "out")
     dimensions.latest_rates(spark, source, quotes.schema, out, max_files_per_trigger=1)

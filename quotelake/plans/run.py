@@ -59,7 +59,7 @@ def full_feed_run(spark: SparkSession, folder: str, transport: http.Transport |
     targets = feeds.select("feed", "target")
     stamped = (silver.join(F.broadcast(targets), "feed")
                .withColumn("fecha", F.to_date("fecha"))
-               .withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")).withColumn("run_id", F.lit(1).cast("long")))
+               .withColumn("run_ts", F.lit(run_ts.isoformat()).cast("timestamp_ntz")).withColumn("run_id", F.lit(1).cast("long")))
 
     def staged_for(target: str) -> DataFrame:
         # Rows the staging table would refuse stay out of the run instead of failing it whole.

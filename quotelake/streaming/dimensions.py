@@ -95,7 +95,7 @@ def _batch_runs(batch: DataFrame, feeds: DataFrame, run_ts) -> DataFrame:
     newest = targeted.groupBy("target", *BUSINESS_KEY).agg(
         F.max(F.struct("fechaActualizacion", "seq", "compra", "venta", "fecha", "hora")).alias("q"))
     return newest.select(
-        "target", F.lit(0).cast("long").alias("run_id"), F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
+        "target", F.lit(0).cast("long").alias("run_id"), F.lit(run_ts.isoformat()).cast("timestamp_ntz").alias("run_ts"),
         F.col("q.seq").alias("id"), *BUSINESS_KEY, fill_price("q.compra").alias("compra"),
         fill_price("q.venta").alias("venta"), F.col("q.fecha").alias("fecha"), F.col("q.hora").alias("hora"))
 

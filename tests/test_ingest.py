@@ -236,3 +236,16 @@ def test_incremental_restart_from_landed_equals_one_pass(spark, odd):
     rest = incremental_append(quotes.where(F.col("response_id") > cut), landed=first)
     once = incremental_append(quotes)
     assert_same_rows(rows_of_spark(first.unionByName(rest)), rows_of_spark(once), "restart")
+
+
+def test_snapshot_labels_are_utc_fetch_date_and_hour(spark, odd):
+    landed, _ = expected_parse(odd)
+    feeds = pd.read_parquet(os.path.join(odd, "rate_feeds.parquet"))
+    snapshot = set(feeds.loc[feeds["mode"] == "snapshot", "feed"])
+    raw = pd.read_parquet(os.path.join(odd, "api_responses.parquet")).set_index("response_id")
+    expected = []
+    for row in landed:
+        if row[2] in snapshot:
+            fetched = raw.loc[row[0], "fetched_at"].tz_convert("UTC")
+            expected.append((*row, dt.datetime(fetched.year, fetched.month, fetched.day), fetched.hour))
+    assert_same_rows(rows_of_spark(ingest.extract_snapshot(spark, odd)), expected, "extract_snapshot")

@@ -72,6 +72,9 @@ def test_per_date_overwrite_across_runs(spark, scratch):
         all_rows.append(raw)
     left = sorted((r.casa, r.fecha.day) for r in lake.read_landed(spark, path).collect())
     assert left == [("a", 1), ("b", 1), ("c", 2), ("c", 3)]
+    discovered = lake.read_bronze(spark, path)
+    assert dict(discovered.dtypes)["fecha"] == "date"
+    assert sorted((r.casa, r.fecha.day) for r in discovered.collect()) == left
     batch = all_rows[0].unionByName(all_rows[1]).unionByName(all_rows[2])
     one_pass = sorted((r.casa, r.fecha.day) for r in overwrite_by_date(responses.valid_quotes(batch)).collect())
     assert one_pass == left

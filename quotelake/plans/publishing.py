@@ -7,26 +7,45 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import too_long
+from quotelake.operators import staging
 from quotelake.plans.workspace import workspace
 from quotelake.sources import warehouse
-from quotelake.tables import DIM_RATES_CURRENT, DIM_RATES_HISTORY, SCD1_COLUMNS, SCD2_COLUMNS, read_table
+from quotelake.tables import (
+    DIM_RATES_CURRENT, DIM_RATES_HISTORY, SCD1_COLUMNS, SCD2_COLUMNS, STAGED_QUOTES, TEXT_WIDTH, read_table,
+)
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the staging, latest-value and history tables unless they exist, and list their columns.
+    """Create the staging, latest-value and history tables and load them from the given tables.
 
-    Creating twice is a no-op; the listing reads the catalog's declared
-    schema of each table.
+    The tables are created with their declared types (text columns bounded
+    to 50 characters) unless they exist, in a database of this run.  They
+    are then loaded: staging with the last staged run if it is valid, the
+    dimensions with their current snapshots.  Rows whose text the declared
+    columns would refuse are left out and counted.  One row per table:
+    declared columns, loaded rows and refused rows.
     """
     root = workspace(spark, "warehouse")
-    names = warehouse.ensure_tables(spark, root)
-    warehouse.ensure_tables(spark, root)
-    frames = [spark.sql(f"DESCRIBE TABLE {name}").select(F.lit(name).alias("table"), "col_name", "data_type")
-              for name in names]
-    out = frames[0]
-    for frame in frames[1:]:
+    database = "quotelake_" + os.path.basename(root).replace("-", "_")
+    names = warehouse.ensure_tables(spark, root, database)
+    warehouse.ensure_tables(spark, root, database)
+    staged = staging.staging_rows(staging.select_run(read_table(spark, folder, STAGED_QUOTES)))
+    sources = [staged, read_table(spark, folder, DIM_RATES_CURRENT), read_table(spark, folder, DIM_RATES_HISTORY)]
+    fits = ~too_long("casa", TEXT_WIDTH) & ~too_long("moneda", TEXT_WIDTH)
+    reports = []
+    for name, source in zip(names, sources):
+        columns = [c for c in spark.table(name).columns]
+        source.where(fits).select(*columns).write.insertInto(name)
+        refused = source.where(~fits).agg(F.count(F.lit(1)).alias("refused_rows"))
+        loaded = spark.table(name).agg(F.count(F.lit(1)).alias("loaded_rows"))
+        reports.append(loaded.crossJoin(refused).select(
+            F.lit(name.split(".")[-1]).alias("table"), F.lit(len(columns)).alias("declared_columns"),
+            "loaded_rows", "refused_rows"))
+    out = reports[0]
+    for frame in reports[1:]:
         out = out.unionByName(frame)
-    return out.where(~F.col("col_name").startswith("#") & (F.col("col_name") != ""))
+    return out
 
 
 def atomic_publish(spark: SparkSession, folder: str) -> DataFrame:

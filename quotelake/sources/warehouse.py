@@ -97,7 +97,7 @@ def ensure_tables(spark: SparkSession, root: str, database: str | None = None) -
     created = []
     prefix = f"{database}." if database else ""
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(root, '_database')}'")
     for name, columns in TABLE_DDL.items():
         location = os.path.join(root, name)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({columns}) USING parquet LOCATION '{location}'")

@@ -48,3 +48,14 @@ def test_command_line_lists_every_job():
     for name in ["land_bronze", "scd2_history", "load_scd2_runs", "stream_scd2_load", "full_feed_run", "request_urls"]:
         assert name in found
     assert "workspace" not in found
+
+
+def test_ensure_tables_declares_and_loads(spark, odd):
+    from quotelake.plans import publishing
+    report = {r.table: r for r in publishing.ensure_tables(spark, odd).collect()}
+    assert {t: r.declared_columns for t, r in report.items()} == {"stg_rates": 7, "dim_rates_scd1": 8,
+                                                                  "dim_rates_scd2": 9}
+    current = spark.read.parquet(f"{odd}/dim_rates_current.parquet").count()
+    history = spark.read.parquet(f"{odd}/dim_rates_history.parquet").count()
+    assert report["dim_rates_scd1"].loaded_rows + report["dim_rates_scd1"].refused_rows == current
+    assert report["dim_rates_scd2"].loaded_rows + report["dim_rates_scd2"].refused_rows == history

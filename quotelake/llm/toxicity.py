@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from quotelake.llm.batches import add_text_columns
 from quotelake.llm.decontamination import words
 
-# Labelled texts the network is fitted on, about, per label; the longest texts are left out of the fitting.
+# Labelled texts per label that the network is fitted on, about; texts with more words than this are not fitted on.
 SAMPLE_TEXTS = 3000
-SAMPLE_WORDS = 20_000
+SAMPLE_WORDS = 5000
 
 # Bytes of a word's beginnings that are hashed beside the whole word.
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -68,7 +68,7 @@ def word_hashes(found: list[bytes]) -> np.ndarray:
 class ToxicityModel:
     """The trained network; row 0 of the embeddings stands for every hash that was not learned."""
 
-    def __init__(self, texts: list[np.ndarray], labels: np.ndarray, seed: int = 0):
+    def __init__(self, texts: list[list[bytes]], labels: np.ndarray, seed: int = 0):
         random = np.random.default_rng(seed)
         self._learn_hashes(texts)
         self.embedding = random.normal(0, 0.1, (len(self.keys), SIZE)).astype(np.float32)
@@ -81,17 +81,17 @@ class ToxicityModel:
             self.bias = 0.0 if not len(labels) else 4.0 * labels[0] - 2.0
             self.output[:] = 0
             return
-        rows = [self._rows(t) for t in texts]
+        rows = [self._rows(word_hashes(t)) for t in texts]
         checked = np.zeros(len(labels), dtype=bool)
         for label in (0, 1):  # every fifth text of either label calibrates the thresholds
             checked[np.flatnonzero(labels == label)[4::5]] = True
         self._fit(rows, labels, np.flatnonzero(~checked), random)
         self._calibrate(texts, rows, labels, checked)
 
-    def _learn_hashes(self, texts: list[np.ndarray]) -> None:
+    def _learn_hashes(self, texts: list[list[bytes]]) -> None:
         """Keep hashes that several texts share; a slot of the table holds one of them."""
         least = max(3, len(texts) // 500)
-        seen, counts = np.unique(np.concatenate([np.unique(t) for t in texts]) if texts else np.zeros(0, np.uint64), return_counts=True)
+        seen, counts = np.unique(np.concatenate([np.unique(word_hashes(t)) for t in texts]) if texts else np.zeros(0, np.uint64), return_counts=True)
         self.keys = np.concatenate([np.zeros(1, np.uint64), seen[(counts >= least) & (seen != 0)]])
         self.slots = np.zeros(1 << SLOT_BITS, dtype=np.int32)
         self.slots[self._slot(self.keys[1:])] = np.arange(1, len(self.keys))
@@ -161,7 +161,7 @@ class ToxicityModel:
     def _calibrate(self, texts, rows, labels, checked) -> None:
         """Per language, the threshold with the best F1 score over the texts kept for it; rare languages share one."""
         values = np.array([self._raw(r) for r in rows])
-        langs = np.array([self.language(t) for t in texts], dtype=object)
+        langs = np.array([self.language(word_hashes(t)) for t in texts], dtype=object)
         self.thresholds[None] = _threshold(values[checked], labels[checked], 0.0)
         for lang in FUNCTION_WORDS:
             own = checked & (langs == lang)
@@ -192,8 +192,8 @@ def _threshold(values: np.ndarray, labels: np.ndarray, default: float) -> float:
     return float(middles[best[np.argmin(np.abs(middles[best] - default))]])
 
 
-def _hashed(texts):
-    return [pa.array([word_hashes(words(t)).tobytes() for t in texts], pa.binary())]
+def _plain(texts):
+    return [pa.array([b" ".join(words(t)) for t in texts], pa.binary())]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "toxic",
@@ -201,21 +201,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     """Fit the network on about ``sample_texts`` labelled texts of either label, chosen by a hash of the id.
 
     Rows without an id, text or label, and texts with over SAMPLE_WORDS blanks,
-    are not learned from.  Without both labels every text gets the same score.
+    are not learned from.  The chosen labels are few, so they are sent to the
+    documents.  Without both labels every text gets the same score.
     """
     given = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).where("_id is not null and _label is not null").distinct()
     counts = {r["_label"]: r["count"] for r in given.groupBy("_label").count().collect()}
     part = F.lit(1)
     for value, count in counts.items():
-        part = F.when(F.col("_label") == value, max(1, count // sample_texts)).otherwise(part)
+        part = F.when(F.col("_label") == value, -(-count // sample_texts)).otherwise(part)
     chosen = given.where(F.pmod(F.xxhash64("_id"), part) == 0)
     known = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).where("text is not null")
     known = known.where(F.length("text") - F.length(F.replace("text", F.lit(" "))) <= SAMPLE_WORDS)
-    rows = add_text_columns(known.join(chosen, "_id"), ["text"], [T.StructField("hashes", T.BinaryType())], _hashed).select(
-        "_id", "_label", "hashes").collect()
-    rows.sort(key=lambda r: (r["_id"], r["_label"], len(r.hashes)))
-    texts = [np.frombuffer(bytes(r.hashes), np.uint64).reshape(-1, 1 + len(BEGINNINGS)) for r in rows]
-    return ToxicityModel(texts, np.array([1.0 if r["_label"] > 0 else 0.0 for r in rows]))
+    rows = add_text_columns(known.join(F.broadcast(chosen), "_id"), ["text"], [T.StructField("words", T.BinaryType())], _plain).select(
+        "_id", "_label", "words").collect()
+    rows.sort(key=lambda r: (r["_id"], r["_label"], bytes(r.words)))
+    return ToxicityModel([bytes(r.words).split() for r in rows], np.array([1.0 if r["_label"] > 0 else 0.0 for r in rows]))
 
 
 def add_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # YYYY-MM-DDTHH:MM:SS, optional fraction, optional zone Z or +-HH:MM.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000

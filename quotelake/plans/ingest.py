@@ -87,8 +87,8 @@ def bronze_overwrite_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def _mode_quotes(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     """Valid quotes of the feeds in ``mode``, parsed once: the landing modes read them in several branches."""
-    quotes = responses.valid_quotes(_responses(spark, folder))
-    return materialize(extract.feeds_in_mode(quotes, _feeds(spark, folder), mode))
+    fetched = extract.feeds_in_mode(_responses(spark, folder), _feeds(spark, folder), mode)
+    return materialize(responses.valid_quotes(fetched))
 
 
 def extract_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def extract_full(spark: SparkSession, folder: str) -> DataFrame:
     latest = extract.latest_pull(_mode_quotes(spark, folder, "full"))
     out = workspace(spark, "full")
     lake.write_partitioned(latest, out, ["feed"])
-    return spark.read.parquet(out).select(*LANDED)
+    return spark.read.schema(latest.schema).parquet(out).select(*LANDED)
 
 
 def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
     appended = extract.incremental_append(_mode_quotes(spark, folder, "incremental"))
     out = workspace(spark, "incremental")
     lake.write_partitioned(appended.select(*LANDED), out, ["feed"], mode="append")
-    return spark.read.parquet(out).select(*LANDED)
+    return spark.read.schema(appended.schema).parquet(out).select(*LANDED)
 
 
 def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     out = workspace(spark, "snapshot")
     lake.write_partitioned(labelled.select(*LANDED, "run_date", "run_hour"), out,
                            ["feed", "run_date", "run_hour"], mode="append")
-    return spark.read.parquet(out).select(*LANDED, "run_date", "run_hour")
+    return spark.read.schema(labelled.schema).parquet(out).select(*LANDED, "run_date", "run_hour")
 
 
 def duplicate_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Fetch every feed (landed once), land the valid quotes in bronze beside the
 quotes landed before, build silver (newest quote per feed and key), stage
-the newest quote per key of each target dimension, validate the staged
-run, and load the latest-value and history dimensions.  Dimensions are
-matched on the business key (casa, moneda), since bronze row numbers are
-not stable keys.  Returns one row per written table with its row count.
+the newest quote per key of each target dimension, and load the latest-value
+and history dimensions.  Dimensions are matched on the business key (casa,
+moneda) and keep their ids.  Quotes that the warehouse would refuse are listed
+in a table of their own.  Returns one row per written table with its row count.
 """
 
 from __future__ import annotations
@@ -16,21 +16,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.text import too_long
 from quotelake.operators import bronze as bronze_ops
-from quotelake.operators import scd1, scd2, staging
+from quotelake.operators import targets
 from quotelake.operators.numbering import dense_number
 from quotelake.plans.ingest import fetch_feeds
 from quotelake.plans.workspace import workspace
+from quotelake.session import materialize
 from quotelake.sources import http, lake, responses, warehouse
 from quotelake.tables import (
     BRONZE_QUOTES, DIM_RATES_CURRENT, DIM_RATES_HISTORY, RATE_FEEDS, RESPONSE_SCHEMA, SCD1_COLUMNS,
-    SCD2_COLUMNS, TEXT_WIDTH, read_table,
+    SCD2_COLUMNS, read_table,
 )
 
-BUSINESS_KEY = ["casa", "moneda"]
-
-
 def full_feed_run(spark: SparkSession, folder: str, transport: http.Transport | None = None,
                   run_ts: dt.datetime | None = None) -> DataFrame:
     """Run fetch, bronze, silver and both dimension loads once."""
@@ -56,29 +53,17 @@ def full_feed_run(spark: SparkSession, folder: str, transport: http.Transport |
     lake.write_silver(silver, os.path.join(out, "silver"))
     silver = lake.read_silver(spark, os.path.join(out, "silver"))
 
-    targets = feeds.select("feed", "target")
-    stamped = (silver.join(F.broadcast(targets), "feed")
-               .withColumn("fecha", F.to_date("fecha"))
-               .withColumn("run_ts", F.lit(run_ts.isoformat()).cast("timestamp_ntz")).withColumn("run_id", F.lit(1).cast("long")))
-
-    def staged_for(target: str) -> DataFrame:
-        # Rows the staging table would refuse stay out of the run instead of failing it whole.
-        fits = ~too_long("casa", TEXT_WIDTH) & ~too_long("moneda", TEXT_WIDTH)
-        rows = stamped.where((F.col("target") == target) & fits & F.col("casa").isNotNull()
-                             & F.col("moneda").isNotNull())
-        newest = rows.groupBy(*BUSINESS_KEY).agg(F.max(F.struct("fecha", "hora", "id", "feed")).alias("_n"))
-        picked = rows.join(newest.select(*BUSINESS_KEY, F.col("_n.feed").alias("feed")), BUSINESS_KEY + ["feed"])
-        return staging.valid_rows(picked, keys=BUSINESS_KEY)
-
-    current = scd1.upsert(read_table(spark, folder, DIM_RATES_CURRENT), staged_for("scd1"), keys=BUSINESS_KEY)
-    warehouse.publish(current.select(*SCD1_COLUMNS), os.path.join(out, "dim_rates_current"))
-    history = scd2.merge(read_table(spark, folder, DIM_RATES_HISTORY), staged_for("scd2"), keys=BUSINESS_KEY)
-    warehouse.publish(history.select(*SCD2_COLUMNS), os.path.join(out, "dim_rates_history"))
+    before, history = read_table(spark, folder, DIM_RATES_CURRENT), read_table(spark, folder, DIM_RATES_HISTORY)
+    targets.refused_quotes(bronze).write.parquet(os.path.join(out, "refused"))
+    staged = materialize(targets.with_new_ids(targets.newest_quotes(bronze, feeds, run_ts), before, history))
+    warehouse.publish(targets.load_current(before, staged).select(*SCD1_COLUMNS), os.path.join(out, "dim_rates_current"))
+    warehouse.publish(targets.load_history(history, staged).select(*SCD2_COLUMNS), os.path.join(out, "dim_rates_history"))
 
     written = {
         "responses": answers,
         "quarantine": lake.read_quarantine(spark, os.path.join(out, "quarantine")),
         "silver": silver,
+        "refused": spark.read.parquet(os.path.join(out, "refused")),
         "dim_rates_current": warehouse.read_current(spark, os.path.join(out, "dim_rates_current")),
         "dim_rates_history": warehouse.read_current(spark, os.path.join(out, "dim_rates_history")),
     }

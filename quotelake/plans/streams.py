@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.plans.workspace import workspace
+from quotelake.sources import lake
 from quotelake.sources.responses import LANDED_COLUMNS
 from quotelake.streaming import dimensions, ingest
 from quotelake.streaming.common import stream_path
@@ -24,7 +25,7 @@ def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land valid quotes from the response stream; failures go to the quarantine."""
     out = workspace(spark, "stream-bronze")
     ingest.ingest_bronze(spark, stream_path(folder, API_RESPONSES), out)
-    return spark.read.parquet(f"{out}/bronze").select(*LANDED_COLUMNS)
+    return lake.read_landed(spark, f"{out}/bronze").select(*LANDED_COLUMNS)
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:

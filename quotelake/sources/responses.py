@@ -30,6 +30,9 @@ BAD_JSON = "bad_json"
 BAD_TIME = "bad_time"
 BAD_PRICE = "bad_price"
 
+# Written behind a body to see where its JSON ends.
+END_MARK = "end-of-body-7c1f0a52e9"
+
 # Text fields of a quote object and its numeric price fields.
 TEXT_FIELDS = ["casa", "moneda", "nombre", "fechaActualizacion"]
 PRICE_FIELDS = ["compra", "venta"]
@@ -56,7 +59,11 @@ def is_2xx(status: Column) -> Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``good`` and the response-level ``reason``."""
-    doc = F.try_parse_json(F.col("body"))
+    # The JSON parser ignores what follows the first value. The end mark is read as the second element of a list only
+    # if the body is exactly one value. Of repeated keys in an object the last one counts, as in most parsers.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]')))
+    doc = F.when(F.try_variant_get(marked, "$[1]", "string") == END_MARK, F.variant_get(marked, "$[0]", "variant"))
     parsed = responses.withColumn("doc", F.when(is_2xx(F.col("status")), doc))
     kind = json_kind(F.col("doc"))
     shaped = F.coalesce(kind.isin("OBJECT", "ARRAY"), F.lit(False))
@@ -203,7 +210,7 @@ def _json_type(kind: Column) -> Column:
             .otherwise(F.lower(kind)))
 
 
-def field_inventory(responses: DataFrame, max_depth: int = 32) -> DataFrame:
+def field_inventory(responses: DataFrame) -> DataFrame:
     """Count, per dotted field path and JSON type, the quote objects holding it.
 
     Nested objects are walked level by level (their fields get dotted
@@ -215,14 +222,15 @@ def field_inventory(responses: DataFrame, max_depth: int = 32) -> DataFrame:
     objects = materialize(elements.where(json_kind(F.col("elem")) == "OBJECT").select("elem"))
     frontier = objects.select(F.lit("").alias("_prefix"), F.col("elem").alias("_obj"))
     levels = []
-    for _ in range(max_depth):
+    while True:
         fields = frontier.select(
             "_prefix", F.explode(F.try_variant_get(F.col("_obj"), "$", "map<string,variant>")).alias("_name", "_value"))
         fields = fields.select(F.concat("_prefix", "_name").alias("path"), json_kind(F.col("_value")).alias("_kind"),
                                "_value")
         levels.append(fields.select("path", _json_type(F.col("_kind")).alias("json_type")))
-        frontier = fields.where(F.col("_kind") == "OBJECT").select(
-            F.concat("path", F.lit(".")).alias("_prefix"), F.col("_value").alias("_obj"))
+        # Written out, so that a level is not derived again from all levels above it.
+        frontier = materialize(fields.where(F.col("_kind") == "OBJECT").select(
+            F.concat("path", F.lit(".")).alias("_prefix"), F.col("_value").alias("_obj")))
         if frontier.isEmpty():
             break
     found = levels[0]

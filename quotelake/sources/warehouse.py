@@ -45,7 +45,9 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
     """Published snapshots of the table at ``root``, or None before the first publish."""
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(root, MANIFEST))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

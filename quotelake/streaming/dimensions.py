@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.prices import fill_price
-from quotelake.functions.text import too_long
-from quotelake.operators import bronze, scd1, scd2, staging
+from quotelake.operators import bronze, scd1, scd2, staging, targets
+from quotelake.session import materialize
 from quotelake.sources import warehouse
 from quotelake.streaming.common import read_stream, run_until_caught_up
-from quotelake.tables import SCD1_COLUMNS, SCD1_SCHEMA, SCD2_COLUMNS, SCD2_SCHEMA, STAGED_SCHEMA, TEXT_WIDTH
+from quotelake.tables import SCD1_COLUMNS, SCD1_SCHEMA, SCD2_COLUMNS, SCD2_SCHEMA, STAGED_SCHEMA
 
 
 def _already_published(spark: SparkSession, table: str, batch_id: int) -> bool:
@@ -84,32 +83,16 @@ def read_published(spark: SparkSession, out: str, name: str, schema: T.StructTyp
     return warehouse.read_current(spark, os.path.join(out, name), schema).select(*columns)
 
 
-BUSINESS_KEY = ["casa", "moneda"]
-
-
-def _batch_runs(batch: DataFrame, feeds: DataFrame, run_ts) -> DataFrame:
-    """Newest quote per (target, casa, moneda) of a batch, shaped as staged rows of one run."""
-    fits = (~too_long("casa", TEXT_WIDTH) & ~too_long("moneda", TEXT_WIDTH)
-            & F.col("casa").isNotNull() & F.col("moneda").isNotNull())
-    targeted = batch.where(fits).join(F.broadcast(feeds.select("feed", "target")), "feed")
-    newest = targeted.groupBy("target", *BUSINESS_KEY).agg(
-        F.max(F.struct("fechaActualizacion", "seq", "compra", "venta", "fecha", "hora")).alias("q"))
-    return newest.select(
-        "target", F.lit(0).cast("long").alias("run_id"), F.lit(run_ts.isoformat()).cast("timestamp_ntz").alias("run_ts"),
-        F.col("q.seq").alias("id"), *BUSINESS_KEY, fill_price("q.compra").alias("compra"),
-        fill_price("q.venta").alias("venta"), F.col("q.fecha").alias("fecha"), F.col("q.hora").alias("hora"))
-
-
 def quotes_to_dimensions(spark: SparkSession, source: str, schema: T.StructType, feeds: DataFrame,
                          current: DataFrame, history: DataFrame, out: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Apply each micro-batch of landed quotes to both dimensions.
 
     Per batch: the newest quote of every (casa, moneda) among the feeds of
-    each target becomes a staged run (prices filled, text that the
-    warehouse would refuse left out); the latest-value dimension takes an
-    upsert and the history dimension the correct merge, both on the
-    business key.  Each table is published as a snapshot named by batch id,
+    each target becomes a staged run with filled prices; quotes that the
+    warehouse would refuse are written to ``refused`` with a reason.  The
+    latest-value dimension takes an upsert and the history dimension the
+    correct merge, both on the business key, and ids stay as they are.  Each table is published as a snapshot named by batch id,
     so a replayed batch is skipped.
     """
     stream = read_stream(spark, source, schema, max_files_per_trigger)
@@ -117,19 +100,17 @@ def quotes_to_dimensions(spark: SparkSession, source: str, schema: T.StructType,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        staged = _batch_runs(batch, feeds, run_ts)
-        if not _already_published(spark, scd1_table, batch_id):
-            base = warehouse.read_current(spark, scd1_table, SCD1_SCHEMA) if warehouse.latest_entry(
-                spark, scd1_table) else current
-            rows = staging.valid_rows(staged.where(F.col("target") == "scd1"), keys=BUSINESS_KEY)
-            warehouse.publish(scd1.upsert(base.select(*SCD1_COLUMNS), rows, keys=BUSINESS_KEY).select(*SCD1_COLUMNS),
-                              scd1_table, last_run=batch_id, label=f"batch-{batch_id:010d}")
-        if not _already_published(spark, scd2_table, batch_id):
-            base = warehouse.read_current(spark, scd2_table, SCD2_SCHEMA) if warehouse.latest_entry(
-                spark, scd2_table) else history
-            rows = staging.valid_rows(staged.where(F.col("target") == "scd2"), keys=BUSINESS_KEY)
-            warehouse.publish(scd2.merge(base.select(*SCD2_COLUMNS), rows, keys=BUSINESS_KEY).select(*SCD2_COLUMNS),
-                              scd2_table, last_run=batch_id, label=f"batch-{batch_id:010d}")
+        before = warehouse.read_current(spark, scd1_table, SCD1_SCHEMA) if warehouse.latest_entry(
+            spark, scd1_table) else current
+        versions = warehouse.read_current(spark, scd2_table, SCD2_SCHEMA) if warehouse.latest_entry(
+            spark, scd2_table) else history
+        targets.refused_quotes(batch).write.mode("overwrite").parquet(os.path.join(out, "refused", f"batch_id={batch_id}"))
+        staged = materialize(targets.with_new_ids(targets.newest_quotes(batch, feeds, run_ts), before, versions))
+        for table, columns, load_table, base in ((scd1_table, SCD1_COLUMNS, targets.load_current, before),
+                                                 (scd2_table, SCD2_COLUMNS, targets.load_history, versions)):
+            if not _already_published(spark, table, batch_id):
+                warehouse.publish(load_table(base.select(*columns), staged).select(*columns), table,
+                                  last_run=batch_id, label=f"batch-{batch_id:010d}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(load)
                         .option("checkpointLocation", os.path.join(out, "_checkpoint")))

@@ -130,3 +130,19 @@ def test_failed_publish_leaves_previous_snapshot_current(spark, scratch):
     assert sorted(tuple(r) for r in warehouse.read_current(spark, root).collect()) == [(1, "a"), (2, "b")]
     warehouse.publish(good.where("id = 1"), root)
     assert [tuple(r) for r in warehouse.read_current(spark, root).collect()] == [(1, "a")]
+
+
+def test_body_must_be_one_json_value(spark):
+    # made-up answers; only the first and the last two hold exactly one value
+    quote = '{"casa":"a","moneda":"USD","venta":1,"fechaActualizacion":"2024-01-01T00:00:00Z"}'
+    bodies = [quote, quote + " trailing", quote + quote, f"[{quote}]<html>", quote + "],[2", quote + "," + quote, "", f" [{quote}]\n",
+              quote[:-1] + ',"venta":7}']
+    found = {r.response_id: r.venta for r in responses.valid_quotes(_responses(spark, [(200, b) for b in bodies])).collect()}
+    assert found == {1: 1.0, 8: 1.0, 9: 7.0}
+    late = quote.replace("Z", "Z\\n")
+    assert [r.reason for r in responses.quarantine(_responses(spark, [(200, late)])).collect()] == ["bad_time"]
+
+
+def test_every_level_of_nested_fields_is_listed(spark):
+    body = '{"a":' * 42 + "1" + "}" * 42
+    assert responses.field_inventory(_responses(spark, [(200, body)])).count() == 42

@@ -13,11 +13,11 @@ import pytest
 from quotelake.plans import ingest
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of_spark
 
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?")
 
 
 def _instant(text):
-    if not isinstance(text, str) or not ISO.match(text):
+    if not isinstance(text, str) or not ISO.fullmatch(text):
         return None
     base = text if re.search(r"(Z|[+-]\d{2}:\d{2})$", text) else text + "Z"
     base = base.replace("Z", "+00:00")

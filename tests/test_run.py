@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from quotelake.operators import targets
 from quotelake.plans import ingest, run
 
 # made-up answer every feed returns: one quote of a quote type no table holds yet
@@ -42,6 +43,29 @@ def test_full_run_loads_fetched_quotes(spark, sf001):
     assert out["dim_rates_history"] > history
 
 
+def test_loads_keep_ids_and_take_the_newest_quote(spark):
+    day, early, late = dt.date(2024, 5, 1), dt.datetime(2024, 5, 1, 9), dt.datetime(2024, 5, 1, 11)
+    quotes = spark.createDataFrame(
+        [(9, "f", "a", "USD", 1.0, 2.0, early, day, 23), (5, "f", "a", "USD", 1.0, 3.0, late, day, 8),
+         (6, "f", "new", "USD", 1.0, 4.0, early, day, 9), (7, "f", None, "USD", 1.0, 4.0, early, day, 9),
+         (8, "f", "x" * 51, "USD", 1.0, 4.0, early, day, 9)],
+        "seq long, feed string, casa string, moneda string, compra double, venta double, fechaActualizacion timestamp, fecha date, hora int")
+    current = spark.createDataFrame([(1, "a", "USD"), (2, "a", "USD"), (3, "b", "USD")], "id long, casa string, moneda string").selectExpr(
+        "*", "1D compra", "1D venta", "date'2024-01-01' fecha", "1 hora", "timestamp_ntz'2024-01-01 00:00:00' fecha_actualizacion_dwh")
+    history = current.selectExpr("id id_scd2", "id + 10 id", "casa", "moneda", "compra", "venta", "fecha fecha_inicio",
+                                 "cast(null as date) fecha_fin", "true es_actual")
+    for target in ("scd1", "scd2"):
+        feeds = spark.createDataFrame([("f", target)], "feed string, target string")
+        staged = targets.with_new_ids(targets.newest_quotes(quotes, feeds, late), current, history)
+        if target == "scd1":
+            rows = {r.id: (r.casa, r.venta) for r in targets.load_current(current, staged).collect()}
+            assert rows == {1: ("a", 3.0), 2: ("a", 3.0), 3: ("b", 1.0), 15: ("new", 4.0)}
+        else:
+            rows = {(r.id, r.venta, r.es_actual) for r in targets.load_history(history, staged).collect()}
+            assert rows == {(11, 1.0, False), (12, 1.0, False), (13, 1.0, True), (12, 3.0, True), (15, 4.0, True)}
+    assert {r.seq: r.reason for r in targets.refused_quotes(quotes).collect()} == {7: "null_key", 8: "casa_too_long"}
+
+
 def test_command_line_lists_every_job():
     from quotelake.__main__ import jobs
     found = jobs()

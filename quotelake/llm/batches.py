@@ -14,13 +14,12 @@ from pyspark.sql import types as T
 SLICE_BYTES = 8 << 20
 
 
-def _slices(batch: pa.RecordBatch, text_index: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds at most SLICE_BYTES of text, or one row."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_index)), 0).to_numpy(zero_copy_only=False),
-                     dtype=np.int64)
+def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the ``sizes`` of the rows in each part sum up to ``limit`` at most, or it is one row."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start, used = 0, 0
     while start < batch.num_rows:
-        end = max(start + 1, int(np.searchsorted(ends, used + SLICE_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(ends, used + limit, side="right")))
         yield batch.slice(start, end - start)
         start, used = end, int(ends[end - 1])
 
@@ -43,7 +42,7 @@ def add_text_columns(df: DataFrame, inputs: Sequence[str], fields: Sequence[T.St
 
     def run(batches):
         for batch in batches:
-            for part in _slices(batch, sources[0]):
+            for part in slices(batch, pc.binary_length(batch.column(sources[0]))):
                 columns = [part.column(i) for i in sources]
                 values = [(c.cast(pa.binary()) if pa.types.is_string(c.type) else c).to_pylist() for c in columns]
                 yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), *compute(*values)], names=names)

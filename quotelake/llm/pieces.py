@@ -14,11 +14,12 @@ from collections import deque
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from quotelake.llm.batches import add_text_columns
+from quotelake.llm.batches import add_text_columns, slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 # SentencePiece writes a space as this character; in the trie it is a space again.
@@ -27,6 +28,8 @@ MARKER = "▁"
 UNKNOWN_PENALTY = -10.0
 # Cells (words times their longest length) searched at once.
 CELLS = 1 << 20
+# Ids decoded at once.
+DECODED_IDS = 1 << 20
 
 
 def rank_scores(scores: np.ndarray) -> np.ndarray:
@@ -99,6 +102,9 @@ class PieceModel:
             self.texts[i] = word
         for byte, i in enumerate(byte_ids):
             self.texts[i] = bytes([byte])
+        self.sizes = np.array([len(t) for t in self.texts])
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(self.texts), np.uint8)
         # Pieces hold spaces only before other characters, or alone, so words can be searched one by one.
         self.by_word = not any(re.search(rb"[^ ] ", word) for word in usable)
 
@@ -195,9 +201,13 @@ class PieceModel:
         totals = np.concatenate([[0], after])[np.concatenate([[0], ends])]
         return ids[places].astype(np.int32), np.diff(totals)
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The text of a list of ids, without the space that encoding puts in front."""
-        return b"".join(map(self.texts.__getitem__, ids))[1:]
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The texts whose ids are given one after another, without the space that encoding puts in front."""
+        sizes = self.sizes[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        joined = self.letters[np.repeat(self.firsts[ids] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        cuts = ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        return [joined[a + 1:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def load_model(path: str) -> PieceModel:
@@ -233,10 +243,13 @@ def add_decoded_text(encoded: DataFrame, model: PieceModel, ids: str = "piece_id
     """Add the text that a list of ids stands for; null for null."""
     def run(batches):
         for batch in batches:
-            column = batch.column(batch.schema.names.index(ids))
-            texts = [None if x is None else model.decode(x) for x in column.to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
-                                             names=[*batch.schema.names, into])
+            place = batch.schema.names.index(ids)
+            for part in slices(batch, pc.list_value_length(batch.column(place)), DECODED_IDS):
+                column = part.column(place)
+                counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+                texts = model.decode(column.flatten().to_numpy(zero_copy_only=False), counts)
+                decoded = pa.array(texts, pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*part.schema.names, into])
 
     encoded = encoded.drop(into)
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(into, T.StringType())]))

@@ -52,5 +52,5 @@ def test_round_trip(spark, model):
 def test_pieces_that_span_words():
     model = PieceModel([("", 0.0)] * 256 + [(MARKER + "a" + MARKER + "b", -1.0), (MARKER, -3.0), ("a", -3.0), ("b", -3.0)], list(range(256)))
     assert not model.by_word
-    ids, _ = model.encode([b"a b a"])
-    assert ids.tolist() == [256, 257, 258] and model.decode(ids.tolist()) == b"a b a"
+    ids, counts = model.encode([b"a b a"])
+    assert ids.tolist() == [256, 257, 258] and model.decode(ids, counts) == [b"a b a"]

@@ -34,8 +34,3 @@ def dense_number(df: DataFrame, groups: list[str], order: list[str | Column], ou
     w = Window.partitionBy(KEY, SPLIT).orderBy(*[F.col(c) if isinstance(c, str) else c for c in order])
     return (joined.withColumn(out, (F.col("_before") + F.row_number().over(w)).cast("long"))
             .drop(KEY, SPLIT, "_before"))
-
-
-def group_sizes(df: DataFrame, groups: list[str], out: str = "rows") -> DataFrame:
-    """Row count of every group (partial aggregation, skew-safe)."""
-    return df.groupBy(*groups).agg(F.count(F.lit(1)).alias(out))

@@ -2,13 +2,14 @@
 survive a hot key.
 
 A window partitioned by the business key puts every row of a key in one
-task, so a key holding a large share of the data stalls the job.  Here each
-key is first cut into *splits*: contiguous ranges of its ordering value,
-as many as its row count divided by ``target_rows``.  Windows run per
-(key, split); the few rows that need a neighbour from another split get it
-from a per-split summary table (one row per split), which is small and
-joined on (key, split).  Cold keys get a single split and behave exactly
-like a plain window.
+task, so a key holding a large share of the data stalls the job.  Here a key
+with more than ``target_rows`` rows is first cut into *splits*: contiguous
+ranges of its ordering value that hold about equally many rows.  Only the
+list of these keys meets the rows, as a broadcast, so no row is shuffled by
+its key alone.  Windows run per (key, split); the few rows that need a
+neighbour from another split get it from a per-split summary table (one row
+per split), which is small and joined on (key, split).  All other keys get a
+single split and behave exactly like a plain window.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_TARGET_ROWS = 2_000_000
+# Most splits of one key (a power of two); a key with more rows than this many targets gets larger splits.
+MOST_SPLITS = 2048
 
 KEY = "_key"
 SPLIT = "_split"
@@ -42,23 +45,41 @@ def key_struct(keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
+def _split_borders(keyed: DataFrame, target_rows: int) -> DataFrame:
+    """(key, borders) of every key with more than ``target_rows`` rows.
+
+    Borders are approximate quantiles of the ordering value, so outliers
+    don't leave splits empty.  All keys together have at most one border per
+    ``target_rows`` rows, which keeps both broadcasts small.
+    """
+    large = (keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > target_rows)
+             .select(KEY, F.least(F.ceil(F.col("_rows") / target_rows), F.lit(MOST_SPLITS)).cast("int").alias("_parts")))
+    shares = F.split(F.lit(",".join(str(i / MOST_SPLITS) for i in range(1, MOST_SPLITS))), ",").cast("array<double>")
+    quantiles = (keyed.select(KEY, "_x").join(F.broadcast(large), KEY).groupBy(KEY)
+                 .agg(F.max("_parts").alias("_parts"), F.percentile_approx("_x", shares, 10 * MOST_SPLITS).alias("_q")))
+    chosen = F.transform(F.sequence(F.lit(1), F.col("_parts") - 1),
+                         lambda i: F.get("_q", F.floor(i * MOST_SPLITS / F.col("_parts")).cast("int") - 1))
+    return quantiles.select(KEY, chosen.alias("_borders"))
+
+
+def _borders_below(x: Column) -> Column:
+    """How many of the row's ascending borders lie below ``x``, by binary search; 0 without borders or value."""
+    steps = F.array(*[F.lit(MOST_SPLITS >> i) for i in range(1, MOST_SPLITS.bit_length())])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_borders", at + step - 1) < x, at + step).otherwise(at))
+
+
 def add_splits(df: DataFrame, keys: list[str], split_on: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Add ``_key`` (struct of ``keys``, null-safe) and ``_split``.
 
     ``split_on`` must name the leading ordering column (timestamp, date or
-    integral), so splits follow the order: equal values share a split.
+    integral), so splits follow the order: equal values share a split, and
+    nulls lie in the first one.
     """
-    x = _as_long(df, split_on)
-    keyed = df.withColumn(KEY, key_struct(keys)).withColumn("_x", x)
-    stats = (keyed.groupBy(KEY)
-             .agg(F.count("*").alias("_cnt"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-             .withColumn("_parts", F.ceil(F.col("_cnt") / F.lit(target_rows)).cast("long")))
-    joined = keyed.join(stats, KEY)
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("decimal(38,0)")
-    pos = ((F.col("_x") - F.col("_lo")).cast("decimal(38,0)") * F.col("_parts")) / span
-    split = F.when(F.col("_parts") <= 1, F.lit(0)).otherwise(
-        F.least(F.floor(pos).cast("long"), F.col("_parts") - 1))
-    return joined.withColumn(SPLIT, split).drop("_x", "_cnt", "_lo", "_hi", "_parts")
+    keyed = df.withColumns({KEY: key_struct(keys), "_x": _as_long(df, split_on)})
+    joined = keyed.join(F.broadcast(_split_borders(keyed, target_rows)), KEY, "left")
+    split = F.when(F.col("_borders").isNull(), F.lit(0)).otherwise(_borders_below(F.col("_x")))
+    return joined.withColumn(SPLIT, split).drop("_x", "_borders")
 
 
 def with_neighbours(split_df: DataFrame, order: list[str], values: list[str],

@@ -41,15 +41,23 @@ def change_summary(current: DataFrame, run_rows: DataFrame) -> DataFrame:
                          F.col("venta").alias("new_venta"))
 
 
-def apply_runs(current: DataFrame, valid_rows: DataFrame) -> DataFrame:
+def apply_runs(current: DataFrame, valid_rows: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Apply many validated runs in run order in one pass.
 
     The last run holding a key wins, so each key takes its row from the
     newest run by (``run_ts``, ``run_id``): a partial aggregate, no loop.
+    ``applied`` lists runs (``run_ts``) loaded before; what those among them
+    wrote that are later than a key's newest row here stays.
     """
     newest = F.max(F.struct("run_ts", "run_id", *ATTRIBUTES))
     last = valid_rows.groupBy("id").agg(newest.alias("_r"))
     loaded = last.select("id", *[F.col(f"_r.{a}").alias(a) for a in ATTRIBUTES],
                          F.col("_r.run_ts").alias("fecha_actualizacion_dwh"))
+    if applied is not None:
+        written = (current.join(applied.select(F.col("run_ts").alias("fecha_actualizacion_dwh")).distinct(),
+                                "fecha_actualizacion_dwh", "left_semi")
+                   .select("id", F.col("fecha_actualizacion_dwh").alias("_written")))
+        loaded = loaded.join(written, "id", "left").where(
+            F.col("_written").isNull() | (F.col("_written") <= F.col("fecha_actualizacion_dwh")))
     kept = current.join(loaded.select("id"), "id", "left_anti")
     return kept.select(*SCD1_COLUMNS).unionByName(loaded.select(*SCD1_COLUMNS))

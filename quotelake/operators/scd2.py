@@ -15,15 +15,13 @@ New versions get surrogate keys above every existing one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quotelake.operators.folds import fold_by_key
 from quotelake.operators.numbering import dense_number
 from quotelake.operators.ordered import key_struct
 from quotelake.session import materialize
-from quotelake.tables import SCD2_COLUMNS, SCD2_SCHEMA
+from quotelake.tables import SCD2_COLUMNS
 
 NEW_VALUES = ["id", "casa", "moneda", "compra", "venta"]
 
@@ -34,7 +32,7 @@ def _max_key(history: DataFrame) -> DataFrame:
 
 def with_surrogate_keys(history: DataFrame, new_rows: DataFrame, order: list[str]) -> DataFrame:
     """Give ``new_rows`` ``id_scd2`` values above the largest in ``history``, in ``order``."""
-    numbered = dense_number(new_rows, [], order, out="_k")
+    numbered = dense_number(materialize(new_rows), [], order, out="_k")  # numbering reads the rows several times
     base = F.broadcast(_max_key(history))
     return numbered.crossJoin(base).withColumn("id_scd2", F.col("_base") + F.col("_k")).drop("_k", "_base")
 
@@ -123,87 +121,54 @@ def merge(history: DataFrame, run_rows: DataFrame, keys: list[str] | None = None
     return updated.select(*SCD2_COLUMNS).unionByName(added.select(*SCD2_COLUMNS))
 
 
-# Rows fed to the per-key fold: existing versions and staged rows of one key.
-_FOLD_INPUT = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("id_scd2", T.LongType()),
-    T.StructField("casa", T.StringType()),
-    T.StructField("moneda", T.StringType()),
-    T.StructField("compra", T.DoubleType()),
-    T.StructField("venta", T.DoubleType()),
-    T.StructField("fecha_inicio", T.DateType()),
-    T.StructField("fecha_fin", T.DateType()),
-    T.StructField("es_actual", T.BooleanType()),
-    T.StructField("run_ord", T.LongType()),
-])
-_FOLD_OUTPUT = T.StructType(SCD2_SCHEMA.fields + [T.StructField("run_ord", T.LongType())])
-_VERSION, _STAGED = 0, 1
 # Hash buckets per run when numbering a run's new versions.
 _RUN_BUCKETS = 1024
 
 
-def _same(a, b) -> bool:
-    if _missing(a) and _missing(b):
-        return True
-    if _missing(a) or _missing(b):
-        return False
-    return a == b
-
-
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v)
-
-
-def _fold_key(rows: list[dict]) -> list[dict]:
-    """Apply one key's staged rows, in run order, to its versions (correct merge)."""
-    versions = [dict(r) for r in rows if r["kind"] == _VERSION]
-    staged = [r for r in rows if r["kind"] == _STAGED]
-    open_rows = [v for v in versions if v["es_actual"]]
-    newest = max(open_rows, key=lambda v: (v["fecha_inicio"], v["id_scd2"])) if open_rows else None
-    added = []
-    for row in staged:
-        start = row["fecha_inicio"]
-        if newest is not None and start < newest["fecha_inicio"]:
-            continue
-        if newest is not None and _same(row["venta"], newest["venta"]):
-            continue
-        for v in open_rows:
-            v["fecha_fin"], v["es_actual"] = start, False
-        fresh = {**row, "id_scd2": None, "fecha_fin": None, "es_actual": True}
-        added.append(fresh)
-        open_rows = [fresh]
-        newest = fresh
-    return versions + added
+def _openings(rows: Column, newest: Column) -> Column:
+    """The staged rows, out of one key's in run order, that open a version; ``newest`` is its newest open version."""
+    state = F.struct(newest.isNotNull().alias("open"), newest["fecha_inicio"].alias("start"),
+                     newest["venta"].alias("venta"), F.slice(rows, 1, 0).alias("opened"))
+
+    def step(at: Column, row: Column) -> Column:
+        changes = (row["fecha"] >= at["start"]) & ~row["venta"].eqNullSafe(at["venta"])
+        return F.when(~at["open"] | changes, F.struct(
+            F.lit(True).alias("open"), row["fecha"].alias("start"), row["venta"].alias("venta"),
+            F.concat(at["opened"], F.array(row)).alias("opened"))).otherwise(at)
+
+    return F.aggregate(rows, state, step, lambda at: at["opened"])
 
 
 def apply_runs(history: DataFrame, valid_rows: DataFrame, run_order: DataFrame) -> DataFrame:
     """Apply many validated runs in run order with the correct merge, in one pass.
 
-    The merge is a fold over each key's staged rows, so it runs per key
-    (:func:`quotelake.operators.folds.fold_by_key`).  A valid run carries a key at most
-    once, so a group holds at most one staged row per run plus the key's
-    versions.  Keys no run touches pass through untouched.  New surrogate
-    keys grow with run order.
+    What a staged row does depends on the version the rows before it left
+    open, so each key's staged rows are folded in run order.  A valid run
+    carries a key at most once, so a key has at most one staged row per run.
+    The first version opened closes the key's open versions, and every later
+    one closes its predecessor.  New surrogate keys grow with run order.
     """
-    staged = valid_rows.join(run_order.select("run_id", "run_ord"), "run_id").select(
-        "id", F.lit(_STAGED).alias("kind"), F.lit(None).cast("long").alias("id_scd2"), "casa", "moneda",
-        "compra", "venta", F.col("fecha").alias("fecha_inicio"), F.lit(None).cast("date").alias("fecha_fin"),
-        F.lit(None).cast("boolean").alias("es_actual"), "run_ord")
-    touched = staged.select("id").distinct()
-    affected = history.join(touched, "id", "left_semi").select(
-        "id", F.lit(_VERSION).alias("kind"), "id_scd2", "casa", "moneda", "compra", "venta", "fecha_inicio",
-        "fecha_fin", "es_actual", F.lit(None).cast("long").alias("run_ord"))
-    folded = fold_by_key(affected.unionByName(staged), "id", ["kind", "run_ord"], _fold_key, _FOLD_OUTPUT)
-    # Materialise once in the shared checkpoint folder: the fold feeds two
-    # branches, and a lost executor must not rerun it for only one of them.
-    folded = materialize(folded)
-    untouched = history.join(touched, "id", "left_anti").select(*SCD2_COLUMNS)
-    kept = folded.where(F.col("id_scd2").isNotNull()).select(*SCD2_COLUMNS)
+    staged = (valid_rows.join(run_order.select("run_id", "run_ord"), "run_id").groupBy("id")
+              .agg(F.array_sort(F.collect_list(F.struct("run_ord", "casa", "moneda", "compra", "venta", "fecha"))).alias("_rows")))
+    newest = (history.where("es_actual").groupBy("id")
+              .agg(F.max(F.struct("fecha_inicio", "id_scd2", "venta")).alias("_newest")))
+    # Written once, since both the closed and the new versions come from it.
+    opened = materialize(staged.join(newest, "id", "left").select("id", _openings(F.col("_rows"), F.col("_newest")).alias("_opened"))
+                         .where(F.size("_opened") > 0))
+    first = opened.select("id", F.lit(True).alias("_closes"), F.col("_opened")[0]["fecha"].alias("_close_at"))
+    closes = F.col("es_actual") & F.col("_closes").isNotNull()
+    updated = history.join(first, "id", "left").select(
+        "id_scd2", "id", "casa", "moneda", "compra", "venta", "fecha_inicio",
+        F.when(closes, F.col("_close_at")).otherwise(F.col("fecha_fin")).alias("fecha_fin"),
+        F.when(closes, F.lit(False)).otherwise(F.col("es_actual")).alias("es_actual"))
+    new = (opened.select("id", F.posexplode("_opened").alias("_at", "_row"), F.col("_opened"))
+           .withColumn("_next", F.get("_opened", F.col("_at") + 1))
+           .select("id", "_row.run_ord", "_row.casa", "_row.moneda", "_row.compra", "_row.venta",
+                   F.col("_row.fecha").alias("fecha_inicio"), F.col("_next.fecha").alias("fecha_fin"),
+                   F.col("_next").isNull().alias("es_actual")))
     # New keys grow with run order; inside a run the order is free, so a hash
     # bucket of the id joins the leading sort value and a run with many new
     # versions still spreads over many splits.
-    new = folded.where(F.col("id_scd2").isNull()).drop("id_scd2").withColumn(
-        "_run_bucket", F.col("run_ord") * F.lit(_RUN_BUCKETS) + F.pmod(F.xxhash64("id"), F.lit(_RUN_BUCKETS)))
+    new = new.withColumn("_run_bucket", F.col("run_ord") * F.lit(_RUN_BUCKETS) + F.pmod(F.xxhash64("id"), F.lit(_RUN_BUCKETS)))
     fresh = with_surrogate_keys(history, new, ["_run_bucket", "id"])
-    return untouched.unionByName(kept).unionByName(fresh.select(*SCD2_COLUMNS))
+    return updated.unionByName(fresh.select(*SCD2_COLUMNS))

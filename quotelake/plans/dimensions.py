@@ -143,9 +143,9 @@ WHERE r.id IS NOT NULL
 """
 
 
-def load_scd1_runs(spark: SparkSession, folder: str) -> DataFrame:
+def load_scd1_runs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every staged run applied in run order to the latest-value dimension."""
-    return loads.load_scd1_runs(spark, _staged(spark, folder), _current(spark, folder), workspace(spark, "scd1-runs"))
+    return loads.load_scd1_runs(spark, _staged(spark, folder), _current(spark, folder), workspace(spark, "scd1-runs", target))
 
 
 LOAD_SCD1_RUNS_SQL = """
@@ -359,9 +359,9 @@ def scd2_merge_by_business_key(spark: SparkSession, folder: str) -> DataFrame:
     return _published(merged, "scd2-merge-bk", SCD2_SCHEMA, SCD2_COLUMNS)
 
 
-def load_scd2_runs(spark: SparkSession, folder: str) -> DataFrame:
+def load_scd2_runs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every staged run applied in run order to the history with the correct merge."""
-    return loads.load_scd2_runs(spark, _staged(spark, folder), _history(spark, folder), workspace(spark, "scd2-runs"))
+    return loads.load_scd2_runs(spark, _staged(spark, folder), _history(spark, folder), workspace(spark, "scd2-runs", target))
 
 
 def scd2_literal_replay(spark: SparkSession, folder: str) -> DataFrame:

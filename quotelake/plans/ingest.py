@@ -62,13 +62,13 @@ def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return responses.quarantine(_responses(spark, folder))
 
 
-def land_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def land_bronze(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land every valid quote in bronze partitioned by feed and date; quarantine the rest.
 
     The batch replaces only the (feed, date) partitions it carries.  Returns
     the landed rows as read back from the lake.
     """
-    out = workspace(spark, "land")
+    out = workspace(spark, "land", target)
     valid, rejected, persisted = responses.split_batch(_responses(spark, folder))
     lake.write_quarantine(rejected, f"{out}/quarantine")
     lake.write_bronze(valid, f"{out}/bronze")
@@ -77,10 +77,10 @@ def land_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read_landed(spark, f"{out}/bronze").select(*LANDED)
 
 
-def bronze_overwrite_by_date(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_overwrite_by_date(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The lake left by landing each response as its own run with per-date replacement."""
     survivors = extract.overwrite_by_date(materialize(responses.valid_quotes(_responses(spark, folder))))
-    out = workspace(spark, "overwrite-by-date")
+    out = workspace(spark, "overwrite-by-date", target)
     lake.write_bronze(survivors, out)
     return lake.read_landed(spark, out).select(*LANDED)
 
@@ -91,26 +91,33 @@ def _mode_quotes(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     return materialize(responses.valid_quotes(fetched))
 
 
-def extract_full(spark: SparkSession, folder: str) -> DataFrame:
+def extract_full(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Full-mode feeds: the dataset holds only the latest pull that landed anything."""
     latest = extract.latest_pull(_mode_quotes(spark, folder, "full"))
-    out = workspace(spark, "full")
+    out = workspace(spark, "full", target)
     lake.write_partitioned(latest, out, ["feed"])
     return spark.read.schema(latest.schema).parquet(out).select(*LANDED)
 
 
-def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Incremental-mode feeds: append a quote only when its update time advances for its key."""
-    appended = extract.incremental_append(_mode_quotes(spark, folder, "incremental"))
-    out = workspace(spark, "incremental")
+def extract_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Incremental-mode feeds: append a quote only when its update time advances for its key.
+
+    With a ``target`` that earlier runs filled, the landed quotes are where each key continues.
+    """
+    out = workspace(spark, "incremental", target)
+    appended = extract.incremental_append(_mode_quotes(spark, folder, "incremental"),
+                                          lake.read_if_written(spark, out, lake.LANDED_SCHEMA))
     lake.write_partitioned(appended.select(*LANDED), out, ["feed"], mode="append")
     return spark.read.schema(appended.schema).parquet(out).select(*LANDED)
 
 
-def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot-mode feeds: every pull appended under its UTC run date and hour."""
+def extract_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Snapshot-mode feeds: every pull appended, once, under its UTC run date and hour."""
+    out = workspace(spark, "snapshot", target)
     labelled = extract.with_run_labels(_mode_quotes(spark, folder, "snapshot"))
-    out = workspace(spark, "snapshot")
+    landed = lake.read_if_written(spark, out, labelled.schema)
+    if landed is not None:
+        labelled = labelled.join(landed.select("response_id").distinct(), "response_id", "left_anti")
     lake.write_partitioned(labelled.select(*LANDED, "run_date", "run_hour"), out,
                            ["feed", "run_date", "run_hour"], mode="append")
     return spark.read.schema(labelled.schema).parquet(out).select(*LANDED, "run_date", "run_hour")

@@ -1,13 +1,13 @@
 """Loading many staged runs into the dimensions, restartably.
 
 Runs are applied in (run_ts, run_id) order.  Instead of one merge job per
-run, pending runs are applied in chunks (by default all of them in one
-pass); each chunk's result is published as a snapshot whose manifest row
-records the last run it includes.  A stop leaves the last published
-snapshot current, and a restart continues after its last run, so no run is
-applied twice.  Refused runs are appended to a ``rejected`` log with their
-violations (a run is logged again only if a stop fell between logging and
-publishing).
+run, pending runs are applied in chunks; each chunk's result is published as
+a snapshot together with the ids of all runs it includes.  A stop leaves the
+last published snapshot current, and a restart applies the staged runs that
+it does not include, so no run is applied twice or left out, whatever has
+been removed from staging or arrived late since.  Refused runs are appended
+to a ``rejected`` log with their violations (a run is logged again only if a
+stop fell between logging and publishing).
 """
 
 from __future__ import annotations
@@ -22,49 +22,50 @@ from pyspark.sql import types as T
 
 from quotelake.operators import scd1, scd2, staging
 from quotelake.operators.folds import fold_by_key
+from quotelake.session import materialize
 from quotelake.sources import warehouse
 from quotelake.tables import SCD1_COLUMNS, SCD1_SCHEMA, SCD2_COLUMNS, SCD2_SCHEMA
 
+# Runs applied in one pass and published together; a stop loses at most their work.
+RUNS_PER_PUBLISH = 200
+
 
 def _load(spark: SparkSession, staged: DataFrame, start: DataFrame, root: str,
-          apply: Callable[[DataFrame, DataFrame, DataFrame], DataFrame], schema, columns,
-          runs_per_publish: int | None) -> DataFrame:
-    order = staging.runs(staged)
+          apply: Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame], schema, columns,
+          runs_per_publish: int) -> DataFrame:
     table = os.path.join(root, "dimension")
-    entry = warehouse.latest_entry(spark, table)
-    done = entry.last_run if entry and entry.last_run is not None else 0
-    pending = order.where(F.col("run_ord") > done).select("run_id")
-    rejected = staging.rejected_runs(staged).join(pending, "run_id", "left_semi")
-    rejected.write.mode("append").parquet(os.path.join(root, "rejected"))
-    base = warehouse.read_current(spark, table, schema).select(*columns) if entry else start.select(*columns)
-    last = order.agg(F.max("run_ord")).first()[0] or 0
-    step = runs_per_publish or max(last - done, 1)
-    valid = staging.valid_rows(staged).join(order.select("run_id", "run_ord"), "run_id")
-    lo = done + 1
-    while lo <= last:
-        hi = min(lo + step - 1, last)
-        chunk = valid.where(F.col("run_ord").between(lo, hi)).drop("run_ord")
-        chunk_order = order.where(F.col("run_ord").between(lo, hi))
-        warehouse.publish(apply(base, chunk, chunk_order).select(*columns), table, last_run=hi)
-        base = warehouse.read_current(spark, table, schema).select(*columns)
-        lo = hi + 1
-    if entry is None and last == 0:
-        warehouse.publish(base, table, last_run=0)
-        base = warehouse.read_current(spark, table, schema).select(*columns)
-    return base
+    applied = warehouse.applied_runs(spark, table)
+    pending = materialize(staging.runs(staged.join(applied, "run_id", "left_anti")))
+    count = pending.count()
+    if not count and warehouse.latest_entry(spark, table) is None:
+        warehouse.publish(start.select(*columns), table, runs=applied)
+    for first in range(1, count + 1, runs_per_publish):
+        chunk = pending.where(F.col("run_ord").between(first, first + runs_per_publish - 1))
+        rows = staged.join(chunk.select("run_id"), "run_id", "left_semi")
+        staging.rejected_runs(rows).write.mode("append").parquet(os.path.join(root, "rejected"))
+        base = warehouse.read_current(spark, table, schema)
+        base = (start if base is None else base).select(*columns)
+        loaded = apply(base, staging.valid_rows(rows), chunk, applied)
+        warehouse.publish(loaded.select(*columns), table, runs=applied.union(chunk.select("run_id", "run_ts")))
+        applied = warehouse.applied_runs(spark, table)
+    return warehouse.read_current(spark, table, schema).select(*columns)
 
 
 def load_scd1_runs(spark: SparkSession, staged: DataFrame, current: DataFrame, root: str,
-                   runs_per_publish: int | None = None) -> DataFrame:
-    """Apply every valid run, in run order, to the latest-value dimension."""
-    return _load(spark, staged, current, root, lambda base, rows, _: scd1.apply_runs(base, rows),
+                   runs_per_publish: int = RUNS_PER_PUBLISH) -> DataFrame:
+    """Apply every valid run, in run order, to the latest-value dimension.
+
+    A run that arrives late never replaces what a later run has written.
+    """
+    return _load(spark, staged, current, root, lambda base, rows, _, applied: scd1.apply_runs(base, rows, applied),
                  SCD1_SCHEMA, SCD1_COLUMNS, runs_per_publish)
 
 
 def load_scd2_runs(spark: SparkSession, staged: DataFrame, history: DataFrame, root: str,
-                   runs_per_publish: int | None = None) -> DataFrame:
-    """Apply every valid run, in run order, to the history with the correct merge."""
-    return _load(spark, staged, history, root, scd2.apply_runs, SCD2_SCHEMA, SCD2_COLUMNS, runs_per_publish)
+                   runs_per_publish: int = RUNS_PER_PUBLISH) -> DataFrame:
+    """Apply every valid run, in run order, to the history with the correct merge; a late run comes last."""
+    return _load(spark, staged, history, root, lambda base, rows, order, _: scd2.apply_runs(base, rows, order),
+                 SCD2_SCHEMA, SCD2_COLUMNS, runs_per_publish)
 
 
 # --- literal replay -------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Where jobs write: a fresh folder per run under the shared checkpoint folder."""
+"""Where jobs write: the given target, or a fresh folder per run under the shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from quotelake.session import fresh_path, shared_root
 
 
-def workspace(spark: SparkSession, name: str) -> str:
-    """A new folder for one job run under the session's shared checkpoint folder."""
-    return fresh_path(shared_root(spark), name)
+def workspace(spark: SparkSession, name: str, target: str | None = None) -> str:
+    """``target``, on which later runs build; without one a new folder for this run alone."""
+    root = shared_root(spark)
+    return target or fresh_path(root, name)

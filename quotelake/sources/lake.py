@@ -7,6 +7,7 @@ Writes use dynamic partition overwrite, so a batch replaces exactly the
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,6 +38,16 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The rows under ``path``, or None while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def bronze_location(folder: str) -> str:
     return table_path(folder, BRONZE_QUOTES)
 

@@ -14,11 +14,11 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.sources.lake import read_if_written
 from quotelake.tables import SCD1_SCHEMA, SCD2_SCHEMA, STAGING_SCHEMA, TEXT_WIDTH
 
 MANIFEST = "_manifest"
@@ -27,7 +27,9 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
     T.StructField("last_run", T.LongType()),
+    T.StructField("runs", T.StringType()),
 ])
+RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("run_ts", T.TimestampNTZType())])
 
 # Declared types of the warehouse tables (text columns are bounded).
 TABLE_DDL = {
@@ -43,12 +45,7 @@ TABLE_SCHEMAS = {"stg_rates": STAGING_SCHEMA, "dim_rates_scd1": SCD1_SCHEMA, "di
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
     """Published snapshots of the table at ``root``, or None before the first publish."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(root, MANIFEST))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    return read_if_written(spark, os.path.join(root, MANIFEST), MANIFEST_SCHEMA)
 
 
 def latest_entry(spark: SparkSession, root: str):
@@ -59,13 +56,15 @@ def latest_entry(spark: SparkSession, root: str):
     return manifest.orderBy(F.col("version").desc()).first()
 
 
-def publish(df: DataFrame, root: str, last_run: int | None = None, label: str | None = None) -> str:
+def publish(df: DataFrame, root: str, last_run: int | None = None, label: str | None = None,
+            runs: DataFrame | None = None) -> str:
     """Write ``df`` as the table's next snapshot and make it current; returns its folder.
 
     The folder is named by ``label`` when given (a stream names it by batch
     id), else by the next version number, plus a unique suffix: a write
     that failed midway leaves a folder no manifest row points to, and the
-    retry writes beside it instead of over it.
+    retry writes beside it instead of over it.  ``runs`` lists every run the
+    snapshot includes (``run_id``, ``run_ts``) and becomes current with it.
     """
     spark = df.sparkSession
     entry = latest_entry(spark, root)
@@ -73,7 +72,9 @@ def publish(df: DataFrame, root: str, last_run: int | None = None, label: str |
     name = label or f"v{version:010d}"
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(path)
-    row = [(version, path, dt.datetime.now(dt.timezone.utc), last_run)]
+    if runs is not None:
+        runs.write.mode("errorifexists").parquet(f"{path}-runs")
+    row = [(version, path, dt.datetime.now(dt.timezone.utc), last_run, f"{path}-runs" if runs is not None else None)]
     spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, MANIFEST))
     return path
 
@@ -87,6 +88,14 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(entry.path)
 
 
+def applied_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that the current snapshot of the table at ``root`` includes (none before the first publish)."""
+    entry = latest_entry(spark, root)
+    if entry is None or entry.runs is None:
+        return spark.createDataFrame([], RUNS_SCHEMA)
+    return spark.read.schema(RUNS_SCHEMA).parquet(entry.runs)
+
+
 def expose(spark: SparkSession, root: str, view: str) -> None:
     """Point a temporary view at the table's current snapshot."""
     entry = latest_entry(spark, root)

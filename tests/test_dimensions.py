@@ -134,6 +134,29 @@ def test_restart_continues_after_last_published_run(spark, sf001, scratch):
     assert_same_rows(rows_of_spark(a), rows_of_spark(b), "scd1 chunked vs one pass")
 
 
+def test_restart_applies_what_the_published_table_lacks(spark, scratch):
+    # made-up runs; run 1 is removed from staging after its load, run 3 is new and run 2 arrives late
+    t = dt.datetime(2024, 2, 1)
+    start = spark.createDataFrame([(1, "a", "USD", 1.0, 1.0, D(1), 1, t), (2, "b", "USD", 1.0, 1.0, D(1), 1, t)], SCD1_SCHEMA)
+
+    def load(rows):
+        return {r.id: r.venta for r in load_scd1_runs(spark, _staged(spark, rows), start, scratch, runs_per_publish=1).collect()}
+
+    assert load([(1, 1, 1, "a", 1.0, 10.0, 1)]) == {1: 10.0, 2: 1.0}
+    assert load([(3, 3, 1, "a", 1.0, 30.0, 3)]) == {1: 30.0, 2: 1.0}
+    assert load([(2, 2, 1, "a", 1.0, 20.0, 2), (2, 2, 2, "b", 1.0, 20.0, 2)]) == {1: 30.0, 2: 20.0}
+    assert load([(3, 3, 1, "a", 1.0, 99.0, 3)]) == {1: 30.0, 2: 20.0}
+
+
+def test_apply_runs_keeps_values_it_does_not_change(spark):
+    large = 2 ** 53 + 1
+    start = _history(spark, [(large, 1, "a", "USD", float("nan"), 5.0, D(1), None, True)])
+    table = scd2.apply_runs(start, _staged(spark, rows := [(1, 2, 1, "a", 1.0, 6.0, 2)]), staging.runs(_staged(spark, rows)))
+    got = {r.id_scd2: r for r in table.collect()}
+    assert set(got) == {large, large + 1}
+    assert got[large].compra != got[large].compra and got[large].fecha_fin == D(2)
+
+
 def test_business_key_merge_is_idempotent(spark, odd):
     staged = spark.read.parquet(f"{odd}/staged_quotes.parquet")
     history = spark.read.parquet(f"{odd}/dim_rates_history.parquet")

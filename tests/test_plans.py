@@ -47,6 +47,6 @@ def test_plan_shape(spark, sf001, job):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(bronze.sequential_ids(spark, sf001))
-    assert set(re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)) == {"struct<seq:bigint,feed:string>"}
+    assert set(re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)) == {"struct<seq:bigint,feed:string>", "struct<feed:string>"}
     plan = _plan(dimensions.key_violations(spark, sf001))
     assert "ReadSchema: struct<run_id:bigint,id:bigint>" in plan

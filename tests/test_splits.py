@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quotelake.operators import history as hist
-from quotelake.operators import market
+from quotelake.operators import market, ordered
 from quotelake.operators.extract import incremental_append
 from quotelake.operators.numbering import dense_number
 from quotelake.plans import bronze as bronze_jobs
@@ -56,3 +58,21 @@ def test_numbering_does_not_depend_on_input_partitioning(bronze):
     assert_same_rows(rows_of_spark(shuffled), rows_of_spark(base), "partitioning")
     ids = sorted(r.id for r in base.where("feed = 'usd_informal'").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_an_outlier_does_not_leave_a_key_in_one_split(spark):
+    rows = spark.range(10_000).selectExpr("'a' AS k", "if(id = 0, -1000000000, id) AS at")
+    sizes = [r["count"] for r in ordered.add_splits(rows, ["k"], "at", 1000).groupBy("_split").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1200
+
+
+def test_rows_are_not_shuffled_by_their_key_alone(spark, bronze):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = market.quote_changes(bronze)._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for line, below in zip(plan, plan[1:]):
+        if re.search(r"Exchange hashpartitioning\(_key#\d+, \d+\)", line):
+            assert "Aggregate" in below or "Window" in below or "Project" in below and "_last" in below, below

@@ -249,3 +249,10 @@ def test_snapshot_labels_are_utc_fetch_date_and_hour(spark, odd):
             fetched = raw.loc[row[0], "fetched_at"].tz_convert("UTC")
             expected.append((*row, dt.datetime(fetched.year, fetched.month, fetched.day), fetched.hour))
     assert_same_rows(rows_of_spark(ingest.extract_snapshot(spark, odd)), expected, "extract_snapshot")
+
+
+def test_landing_continues_in_a_lasting_target(spark, odd, scratch):
+    for job in (ingest.extract_incremental, ingest.extract_snapshot, ingest.extract_full):
+        target = os.path.join(scratch, job.__name__)
+        first = rows_of_spark(job(spark, odd, target))
+        assert_same_rows(rows_of_spark(job(spark, odd, target)), first, job.__name__)

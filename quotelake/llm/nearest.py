@@ -111,8 +111,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id:
     All rows of ``vectors`` but those with the query's own id are candidates;
     ties go to the smaller id, and a query with fewer candidates gets them all.
     Vectors that are null, or hold null or non-finite components, take no part,
-    nor do vectors whose length differs from the query's.  Both sides are cut
-    into blocks, and a task answers one block of queries from one index block.
+    nor do vectors whose length differs from the query's, nor those with a scaled
+    component of LARGEST or more, whose scores a long may not hold.  Both sides are
+    cut into blocks, and a task answers one block of queries from one index block.
     """
     base = materialize(whole_vectors(vectors, vec_id, embedding, scale))
     asked = materialize(whole_vectors(queries, vec_id, embedding, scale).distinct())

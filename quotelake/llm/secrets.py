@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,8 +52,10 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     taken = sorted((a, b) for a, _, b, _ in found)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
     for m in OPAQUE.finditer(text):
-        if _looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
+        # Of the spans that start before this one ends, none may reach into it.
+        if _looks_random(m[0]) and reach[bisect_left(starts, m.end())] <= m.start():
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,9 +193,14 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                        shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """Keep each group's document with the smallest id, once if its row is repeated.
 
-    Documents without an id cannot be named as copies and are all kept.
+    Documents are told apart by id and text together, so no text is lost where
+    several share an id.  A document without an id is kept only if no other of
+    its group has one.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, distance)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    known = docs.join(kept, docs[doc_id] == F.col("_kept"), "left_semi").dropDuplicates([doc_id])
-    return known.unionByName(docs.where(F.col(doc_id).isNull()))
+    def row() -> Column:
+        return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+
+    groups = near_duplicate_groups(docs.select(row().alias("row"), F.col(text).alias("text")), "row", "text", shingle_words, distance)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    packed = docs.select(row().alias("row"), F.struct(*docs.columns).alias("doc"))
+    return packed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

@@ -78,7 +78,7 @@ class ToxicityModel:
         self.output, self.bias = random.normal(0, 0.5, len(WIDTHS) * FILTERS).astype(np.float32), 0.0
         self.thresholds = dict.fromkeys([None, *FUNCTION_WORDS], 0.0)
         if not len(labels) or labels.min() == labels.max():
-            self.bias = 0.0 if not len(labels) else 4.0 * labels[0] - 2.0
+            self.bias = -2.0  # nothing tells toxic texts from others, so none is called toxic
             self.output[:] = 0
             return
         rows = [self._rows(word_hashes(t)) for t in texts]
@@ -202,7 +202,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
 
     Rows without an id, text or label, and texts with over SAMPLE_WORDS blanks,
     are not learned from.  The chosen labels are few, so they are sent to the
-    documents.  Without both labels every text gets the same score.
+    documents.  Without both labels every text gets the same score, below one half.
     """
     given = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).where("_id is not null and _label is not null").distinct()
     counts = {r["_label"]: r["count"] for r in given.groupBy("_label").count().collect()}

@@ -20,6 +20,14 @@ def test_overlapping_kinds_are_all_listed():
     assert [(a, k) for a, k, _, _ in find_candidates("secret=" + value)] == [(0, 0), (7, 2)]
 
 
+def test_other_strings_may_touch_fixed_kinds_but_not_overlap():
+    other = [text[a:b] for text in (f"token=abcdef:{OWN} x token={OWN} {'0a' * 12}:{OWN}",)
+             for a, k, b, _ in find_candidates(text) if k == 3]
+    assert other == [OWN, OWN]
+    many = f"{'0a' * 12} {OWN} " * 50000
+    assert len(find_candidates(many)) == 100000
+
+
 def test_only_strings_of_few_owners_are_added(spark):
     shared = "Qw45eRt67yUi89oPa01s"
     rows = [(i, f"see {shared} here", f"s{i}", "x") for i in range(5)]

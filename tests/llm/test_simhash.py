@@ -58,7 +58,17 @@ def test_groups_equal_all_pairs(spark):
     assert found == {i: (p, least[roots[p]]) for i, p in prints.items()}
     kept = keep_one_per_group(docs.union(docs.limit(3)).union(spark.createDataFrame([(None, "one", 1)], docs.schema)))
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted([0, *set(least.values())])
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted(set(least.values()))
+
+
+def test_no_text_is_lost_where_ids_repeat_or_are_missing(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "e f g h"), (2, "e f g h"), (2, "i j k l"), (None, "a b c d"),
+            (None, "m n o p"), (None, "m n o p"), (None, "q r s t"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, row string, component_id int")
+    kept = keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, "m n o p"), (0, "q r s t"), (1, "a b c d"), (1, "e f g h"), (2, "i j k l"), (3, "")]
 
 
 def test_crowded_blocks_are_cut_without_losing_links(spark):

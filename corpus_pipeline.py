@@ -17,29 +17,38 @@ from quotelake.session import fresh_path, shared_root
 from quotelake.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text beside one column with all others, so that what an operator adds replaces none of them."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    return packed.select("text", "_others.*").select(*docs.columns)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose toxicity lies below the threshold of their language."""
     model = toxicity_model(docs, read_table(spark, folder, "labels"))
-    return toxicity.add_toxicity(docs, model, into="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    return _unpacked(toxicity.add_toxicity(_packed(docs), model).where("score < 0.5"), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near copies."""
-    return simhash.keep_one_per_group(docs).select(*docs.columns)
+    return simhash.keep_one_per_group(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents of which less than a twentieth of the words lies in benchmark test strings."""
-    marked = decontamination.mark_benchmark_words(docs, read_table(spark, folder, "benchmark"))
-    return marked.where(~decontamination.is_contaminated()).select(*docs.columns)
+    marked = decontamination.mark_benchmark_words(_packed(docs), read_table(spark, folder, "benchmark"))
+    return _unpacked(marked.where(~decontamination.is_contaminated()), docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal numbers, dates and addresses by pseudonyms; ``n_chars`` follows the new text."""
-    out = pseudonyms.replace_personal_data(docs, pseudonym_key(spark))
+    out = _unpacked(pseudonyms.replace_personal_data(_packed(docs), pseudonym_key(spark)), docs)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -69,11 +69,9 @@ def land_bronze(spark: SparkSession, folder: str, target: str | None = None) ->
     the landed rows as read back from the lake.
     """
     out = workspace(spark, "land", target)
-    valid, rejected, persisted = responses.split_batch(_responses(spark, folder))
+    valid, rejected = responses.split_batch(_responses(spark, folder))
     lake.write_quarantine(rejected, f"{out}/quarantine")
     lake.write_bronze(valid, f"{out}/bronze")
-    for frame in persisted:
-        frame.unpersist()
     return lake.read_landed(spark, f"{out}/bronze").select(*LANDED)
 
 

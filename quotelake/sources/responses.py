@@ -75,13 +75,17 @@ def classify_responses(responses: DataFrame) -> DataFrame:
             .withColumn("reason", reason))
 
 
+def _elements() -> Column:
+    """The elements of a good response's document; null for a failed response."""
+    return (F.when(F.col("doc_kind") == "ARRAY", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
+            .when(F.col("good"), F.array(F.col("doc"))))
+
+
 def response_elements(classified: DataFrame) -> DataFrame:
     """One row per element of every good response: ``pos`` and ``elem`` (variant)."""
-    elements = (F.when(F.col("doc_kind") == "ARRAY", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
-                .otherwise(F.array(F.col("doc"))))
     keep = [c for c in classified.columns if c not in ("doc", "doc_kind", "good", "reason", "body")]
     return (classified.where(F.col("good"))
-            .select(*keep, F.posexplode(elements).alias("pos", "elem")))
+            .select(*keep, F.posexplode(_elements()).alias("pos", "elem")))
 
 
 def _field(elem: Column, name: str) -> Column:
@@ -153,21 +157,21 @@ def valid_quotes(responses: DataFrame) -> DataFrame:
     return rows_where(parse_quotes(responses), F.col("reason").isNull(), _valid_columns())
 
 
-def split_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """(valid quotes, quarantine rows, persisted frames) from one parse of a batch.
+def split_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid quotes, quarantine rows) from one parse of a batch.
 
-    The parse is deterministic, so the persisted intermediate can be
-    recomputed safely after a lost executor; callers unpersist the frames
-    in the returned list once both outputs are written.
+    Only typed fields and reasons are written to the shared checkpoint folder
+    for both outputs to read, neither bodies nor parsed documents.
     """
-    classified = classify_responses(responses).persist()
-    parsed = quote_fields(response_elements(classified)).persist()
-    valid = rows_where(parsed, F.col("reason").isNull(), _valid_columns())
-    failed = (classified.where(~F.col("good"))
-              .select("response_id", F.lit(None).cast("int").alias("pos"), "feed", "reason"))
-    bad = (parsed.where(F.col("reason").isNotNull())
-           .select("response_id", F.col("pos").cast("int").alias("pos"), "feed", "reason"))
-    return valid, failed.unionByName(bad), [parsed, classified]
+    classified = classify_responses(responses).withColumnRenamed("reason", "_failure")
+    exploded = classified.select("response_id", "feed", "fetched_at", "good", "_failure",
+                                 F.posexplode_outer(_elements()).alias("pos", "elem"))
+    # A good response without elements has neither quotes nor faults.
+    parsed = quote_fields(exploded.where(~F.col("good") | F.col("pos").isNotNull()))
+    reason = F.when(F.col("good"), F.col("reason")).otherwise(F.col("_failure"))
+    rows = materialize(parsed.select(*_valid_columns(), reason.alias("reason")))
+    return (rows.where("reason is null").drop("reason"),
+            rows.where("reason is not null").select("response_id", "pos", "feed", "reason"))
 
 
 def land_rows(responses: DataFrame) -> DataFrame:
@@ -256,10 +260,8 @@ def health_counts(responses: DataFrame, period: Column) -> DataFrame:
     element, or a single row when it has none) and one per element.
     """
     classified = classify_responses(responses).withColumn("_period", period)
-    elements = (F.when(F.col("doc_kind") == "ARRAY", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
-                .when(F.col("good"), F.array(F.col("doc"))))
     exploded = classified.select("feed", "_period", "good", "status",
-                                 F.posexplode_outer(elements).alias("pos", "elem"))
+                                 F.posexplode_outer(_elements()).alias("pos", "elem"))
     with_reason = quote_fields(exploded.withColumn("_has_elem", F.col("elem").isNotNull()))
     head = F.col("pos").isNull() | (F.col("pos") == 0)
     has_elem = F.col("_has_elem")

@@ -32,6 +32,14 @@ NUMBER = re.compile(r"""(?<![\w+])(?:
   | (?P<bank>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
 )(?!\w)""", re.X)
 KINDS = ["address", "date", "network", "social", "phone", "account", "bank"]
+# Most digits that a person's phone number has after the country code, without a leading zero.
+PHONE_DIGITS = {
+    "1": 10, "7": 10, "20": 10, "27": 9, "30": 10, "31": 9, "32": 9, "33": 9, "34": 9, "36": 9, "40": 9, "41": 9, "44": 10,
+    "45": 8, "47": 8, "48": 9, "51": 9, "52": 11, "54": 11, "55": 11, "56": 9, "57": 10, "58": 10, "60": 10, "61": 9, "64": 10,
+    "65": 8, "66": 9, "81": 10, "82": 10, "84": 10, "86": 11, "90": 10, "91": 10, "351": 9, "353": 9, "380": 9, "420": 9, "421": 9,
+}
+# Digits of any international phone number, with the country code.
+LEAST_PHONE, MOST_PHONE = 7, 15
 
 
 def permute(value: int, size: int, key: bytes, format_name: str) -> int:
@@ -128,6 +136,26 @@ def _bank(value: str, key: bytes) -> str | None:
     return "".join(c if c == " " else next(rest) for c in value)
 
 
+def _phone_length(match: re.Match) -> int:
+    """Length of the phone number alone, where the match runs on into a number that follows it."""
+    value = match[0]
+    if value[0] != "+":
+        return len(value)
+    groups = [g.span() for g in re.finditer(r"\d+", value)]
+    digits = "".join(value[a:b] for a, b in groups)
+    code = next((c for c in PHONE_DIGITS if digits.startswith(c)), "")
+    most = PHONE_DIGITS.get(code, MOST_PHONE)
+    length, sizes, count = len(value), [], 0
+    for a, b in groups:
+        if count >= LEAST_PHONE and value[a - 1] == " " and NUMBER.match(match.string, match.start() + a):
+            length = a - 1
+        count += b - a
+        sizes.append((b, count))
+    trunk = digits[len(code):].startswith("0")
+    fitting = [end for end, count in sizes if end <= length and LEAST_PHONE <= count <= len(code) + trunk + most]
+    return max(fitting, default=length)
+
+
 def _phone(value: str, key: bytes) -> str:
     """The country code stays."""
     code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", value)[0]
@@ -149,9 +177,7 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with every personal value replaced, and the number of replacements by kind."""
     counts = dict.fromkeys(KINDS, 0)
 
-    def number(match: re.Match) -> str:
-        kind = next(k for k in KINDS[1:] if match[k])
-        value = match[0]
+    def number(kind: str, value: str) -> str:
         if kind == "account":
             new = _refill(value, _account("".join(c for c in value if c.isdigit()), key))
         elif kind == "social":
@@ -161,6 +187,15 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, dict[str, int]]:
         counts[kind] += new is not None
         return value if new is None else new
 
+    def numbers(text: str) -> str:
+        pieces, at = [], 0
+        while match := NUMBER.search(text, at):
+            kind = next(k for k in KINDS[1:] if match[k])
+            end = match.start() + _phone_length(match) if kind == "phone" else match.end()
+            pieces += [text[at:match.start()], number(kind, text[match.start():end])]
+            at = end
+        return "".join([*pieces, text[at:]])
+
     def address(match: re.Match) -> str:
         counts["address"] += 1
         return _address(match[0], key)
@@ -168,9 +203,9 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     # Numbers are looked for between addresses only.
     pieces, at = [], 0
     for match in ADDRESS.finditer(text) if "@" in text else ():
-        pieces += [NUMBER.sub(number, text[at:match.start()]), address(match)]
+        pieces += [numbers(text[at:match.start()]), address(match)]
         at = match.end()
-    return "".join([*pieces, NUMBER.sub(number, text[at:])]), counts
+    return "".join([*pieces, numbers(text[at:])]), counts
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", counts: str = "replaced") -> DataFrame:

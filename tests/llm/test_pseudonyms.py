@@ -33,6 +33,20 @@ def test_formats_stay_valid():
     assert _bank_remainder(pseudonymize("DE89370400440532013000", KEY)[0]) == 1
 
 
+def test_phone_numbers_end_before_the_next_number():
+    phones = ["+1 (826) 555-4081", "+1 826.555.4081", "+18265554081", "+44 (0)20 7946 0958", "+44 (020) 7946 0958", "+33 1 23 45 67 89",
+              "+49 30 12345678", "+64 9 123 4567"]
+    others = {"190.137.223.204": "network", "37.92.178.161": "network", "2024-01-05": "date", "12.03.2024": "date", "123-45-6789": "social",
+              "4111 1111 1111 1111": "account", "2024": None, "1999.": None}
+    for phone in phones:
+        alone = pseudonymize(phone, KEY)[0]
+        for other, kind in others.items():
+            new, counts = pseudonymize(f"{phone} {other}", KEY)
+            assert new == f"{alone} {pseudonymize(other, KEY)[0]}", (phone, other, new)
+            assert {k: n for k, n in counts.items() if n} == {"phone": 1} | ({kind: 1} if kind else {})
+    assert pseudonymize("+1 (826) 555-4081 12 times", KEY)[0].endswith(" 12 times")
+
+
 def test_other_text_stays():
     text = "version 3.0, 999.1.1.1, 2024-13-45, 31.31.2020, item 12345, DE00370400440532013000, deadbeef1234567890123 é@ @b\n"
     assert pseudonymize(text, KEY) == (text, dict.fromkeys(pseudonymize("", KEY)[1], 0))

@@ -38,6 +38,13 @@ PHONE_DIGITS = {
     "45": 8, "47": 8, "48": 9, "51": 9, "52": 11, "54": 11, "55": 11, "56": 9, "57": 10, "58": 10, "60": 10, "61": 9, "64": 10,
     "65": 8, "66": 9, "81": 10, "82": 10, "84": 10, "86": 11, "90": 10, "91": 10, "351": 9, "353": 9, "380": 9, "420": 9, "421": 9,
 }
+# Length of international bank account numbers by country.
+BANK_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+LEAST_BANK = min(BANK_LENGTHS.values())
 # Digits of any international phone number, with the country code.
 LEAST_PHONE, MOST_PHONE = 7, 15
 
@@ -125,11 +132,24 @@ def _bank_remainder(value: str) -> int:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
 
 
-def _bank(value: str, key: bytes) -> str | None:
+def _bank_length(value: str) -> int:
+    """Length of the account number alone, where words follow it: of its country's length, else the longest; 0 if none is valid."""
+    def valid(end: int) -> bool:
+        plain = value[:end].replace(" ", "")
+        return _bank_remainder(plain) == 1 and any(c.isdigit() for c in plain[4:])
+
+    def letters(end: int) -> int:
+        return end - value.count(" ", 0, end)
+
+    words = [m.end() for m in re.finditer("[^ ]+", value)]
+    ends = [end for end in words if letters(end) >= LEAST_BANK or end == len(value)]
+    return next(filter(valid, sorted(ends, key=lambda end: (letters(end) != BANK_LENGTHS.get(value[:2]), -end))), 0)
+
+
+def _bank(value: str, key: bytes) -> str:
     """An international account number with correct check digits; letters stay, digits are permuted."""
     plain = value.replace(" ", "")
-    if _bank_remainder(plain) != 1 or not (digits := "".join(c for c in plain[4:] if c.isdigit())):
-        return None
+    digits = "".join(c for c in plain[4:] if c.isdigit())
     body = _refill(plain[4:], _digits(digits, key, "bank"))
     check = 98 - _bank_remainder(plain[:2] + "00" + body)
     rest = iter(f"{plain[:2]}{check:02d}{body}")
@@ -191,9 +211,15 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, dict[str, int]]:
         pieces, at = [], 0
         while match := NUMBER.search(text, at):
             kind = next(k for k in KINDS[1:] if match[k])
-            end = match.start() + _phone_length(match) if kind == "phone" else match.end()
-            pieces += [text[at:match.start()], number(kind, text[match.start():end])]
-            at = end
+            length = _phone_length(match) if kind == "phone" else _bank_length(match[0]) if kind == "bank" else len(match[0])
+            if length:
+                value = match[0][:length]
+                new = number(kind, value)
+            else:
+                # No account number starts here, but a number may start at the next word.
+                new = value = match[0].partition(" ")[0]
+            pieces += [text[at:match.start()], new]
+            at = match.start() + len(value)
         return "".join([*pieces, text[at:]])
 
     def address(match: re.Match) -> str:

@@ -47,6 +47,18 @@ def test_phone_numbers_end_before_the_next_number():
     assert pseudonymize("+1 (826) 555-4081 12 times", KEY)[0].endswith(" 12 times")
 
 
+def test_bank_accounts_end_before_the_next_word():
+    accounts = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00",
+                "BE68539007547034"]
+    for account in accounts:
+        alone, counts = pseudonymize(account, KEY)
+        assert alone != account and counts["bank"] == 1 and _bank_remainder(alone.replace(" ", "")) == 1
+        for word in ("BIC", "BIC KREDBEBB", "EUR 1000", "2024", "A", "SWIFT"):
+            assert pseudonymize(f"{account} {word}", KEY)[0] == f"{alone} {word}"
+        assert pseudonymize(f"REF AB12 CODE NEXT {account}", KEY)[0] == f"REF AB12 CODE NEXT {alone}"
+        assert pseudonymize(f"{account} 4111 1111 1111 1111", KEY)[0] == f"{alone} {pseudonymize('4111 1111 1111 1111', KEY)[0]}"
+
+
 def test_other_text_stays():
     text = "version 3.0, 999.1.1.1, 2024-13-45, 31.31.2020, item 12345, DE00370400440532013000, deadbeef1234567890123 é@ @b\n"
     assert pseudonymize(text, KEY) == (text, dict.fromkeys(pseudonymize("", KEY)[1], 0))

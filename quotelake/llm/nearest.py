@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.session import materialize
@@ -28,8 +28,8 @@ LEVELS = 16
 STOPS = (0.6, 0.8, 0.9)
 # Stop when at most this share of a block can still be among the best.
 FEW = 0.05
-# Vectors with a component beyond this size take no part: their exact scores could overflow a long.
-LARGEST = 1 << 27
+# Components and scores from this size on do not fit a long.
+TOO_LARGE = 1 << 63
 
 _RESULT = "query_id long, vec_id long, score long"
 
@@ -39,7 +39,8 @@ class ImpactIndex:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.step = max(1, -(-(int(np.abs(vectors).max(initial=0)) + 1) // LEVELS))
+        self.largest = int(np.abs(vectors).max(initial=0))
+        self.step = max(1, -(-(self.largest + 1) // LEVELS))
         dims, codes, self.members = [], [], []
         for dim in range(vectors.shape[1]):
             code = np.abs(vectors[:, dim]) // self.step * 2 + (vectors[:, dim] < 0)
@@ -61,7 +62,9 @@ class ImpactIndex:
         weights = query[self.dims].astype(float)
         # A posting's product differs from that of the segment's middle by half a step's impact at most.
         middle = weights * self.signs * (self.levels * self.step + (self.step - 1) / 2)
-        spread = float(np.abs(query).sum()) * (self.step - 1) / 2
+        # Sums of large products are rounded, each time by a tiny share of the largest possible score.
+        rounding = (width + 8) * np.finfo(float).eps * self.largest_score(query)
+        spread = float(np.abs(query).sum(dtype=float)) * (self.step - 1) / 2 + rounding
         impact = np.abs(weights) * ((self.levels + 1) * self.step)
         order = np.argsort(-impact, kind="stable")
         done = np.cumsum(self.sizes[order])
@@ -82,21 +85,40 @@ class ImpactIndex:
                     break
         return np.setdiff1d(left, own)
 
+    def largest_score(self, query: np.ndarray) -> float:
+        """No score of the query is larger, positive or negative."""
+        return float(np.abs(query).sum(dtype=float)) * self.largest
+
     def best(self, query: np.ndarray, k: int, ids: np.ndarray, query_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores of the k best rows other than the query's own, ties to the smaller id."""
         rows = self.possible_members(query, k, np.flatnonzero(ids == query_id))
-        scores = self.vectors[rows] @ query
-        order = np.lexsort((ids[rows], -scores))[:k]
-        return ids[rows][order], scores[order]
+        if self.largest_score(query) < TOO_LARGE / 2:
+            scores = self.vectors[rows] @ query
+            order = np.lexsort((ids[rows], -scores))[:k]
+            return ids[rows][order], scores[order]
+        # Python's integers have no limit, so only a score to be returned must fit.
+        exact = self.vectors[rows].astype(object) @ query.astype(object)
+        order = sorted(range(len(rows)), key=lambda i: (-exact[i], ids[rows[i]]))[:k]
+        if any(abs(exact[i]) >= TOO_LARGE for i in order):
+            raise OverflowError(f"a score of vector {query_id} does not fit a long; use a smaller scale")
+        return ids[rows][order], exact[order].astype(np.int64)
 
 
 def whole_vectors(df: DataFrame, vec_id: str, embedding: str, scale: int) -> DataFrame:
-    """(vec_id, v): each component x as floor(scale * x); rows with nulls or non-finite components are left out."""
+    """(vec_id, v): each component x as floor(scale * x); rows with nulls or non-finite components are left out.
+
+    A finite component that no long can hold is an error.
+    """
     x = F.col("e")
     usable = x.isNotNull() & F.col("vec_id").isNotNull() & F.forall(
-        x, lambda c: F.coalesce(~F.isnan(c) & (F.abs(c * scale) < LARGEST), F.lit(False)))
+        x, lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)))
+
+    def whole(c: Column) -> Column:
+        return F.when(F.abs(c * scale) < float(TOO_LARGE), F.floor(c * scale)).otherwise(
+            F.raise_error(F.lit("a vector's component does not fit a long; use a smaller scale")).cast("long"))
+
     return (df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("e"))
-            .where(usable).select("vec_id", F.transform(x, lambda c: F.floor(c * scale)).alias("v")))
+            .where(usable).select("vec_id", F.transform(x, whole).alias("v")))
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -111,9 +133,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id:
     All rows of ``vectors`` but those with the query's own id are candidates;
     ties go to the smaller id, and a query with fewer candidates gets them all.
     Vectors that are null, or hold null or non-finite components, take no part,
-    nor do vectors whose length differs from the query's, nor those with a scaled
-    component of LARGEST or more, whose scores a long may not hold.  Both sides are
-    cut into blocks, and a task answers one block of queries from one index block.
+    nor do vectors whose length differs from the query's.  A component or a best
+    score that a long cannot hold is an error.  Both sides are cut into blocks, and
+    a task answers one block of queries from one index block.
     """
     base = materialize(whole_vectors(vectors, vec_id, embedding, scale))
     asked = materialize(whole_vectors(queries, vec_id, embedding, scale).distinct())

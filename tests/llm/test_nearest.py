@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from quotelake.llm import nearest
 
@@ -35,6 +36,21 @@ def test_exact_with_ties_and_odd_vectors(spark, monkeypatch):
     assert nearest.nearest_vectors(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_large_vectors_take_part(spark):
+    pick = random.Random(7)
+    rows = [(i, [pick.gauss(0, 0.2) for _ in range(6)]) for i in range(300)]
+    rows += [(400, [131072.0] * 6), (500, [-3e6, 2e5, 0.0, 1.0, 5e5, 7e4]), (600, [2e6, 0.0, 0.0, 0.0, 0.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    found = nearest.nearest_vectors(frame, frame.where("vec_id % 100 = 0"), k=5)
+    assert sorted(map(tuple, found.collect())) == by_hand(rows, 5, lambda i: i % 100 == 0)
+    apart = spark.createDataFrame([(1, [1e12, 0.0]), (2, [0.0, 1e12])], "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, nearest.nearest_vectors(apart, apart).collect())) == [(1, 1, 2, 0), (2, 1, 1, 0)]
+    for size in (1e15, 1e30):
+        beyond = spark.createDataFrame([(1, [size, 0.0]), (2, [size, 1.0])], "vec_id long, embedding array<float>")
+        with pytest.raises(Exception, match="does not fit a long"):
+            nearest.nearest_vectors(beyond, beyond).collect()
+
+
 def test_processing_stops_early_only_on_proof():
     random_ = np.random.default_rng(0)
     vectors = np.rint(random_.exponential(60, (4000, 20)) * random_.choice([-1, 1], (4000, 20))).astype(np.int64)

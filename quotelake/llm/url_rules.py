@@ -11,6 +11,7 @@ join.  Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from quotelake.session import materialize
 
 BITS_PER_KEY = 10
 HASHES = 7
-# Rules that cascades may hold: their filters then take about a megabyte. Longer lists are joined.
+# Keys that a filter may hold: it then takes about a megabyte. Where one would hold more, rules are joined.
 CASCADE_RULES = 1_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -60,9 +61,20 @@ def _positions(key: Column, level: int, bits: int) -> Column:
     return F.array(*[(first + i * step) % bits for i in range(HASHES)])
 
 
-def _bloom(keys: DataFrame, count: int, level: int) -> Callable[[Column], Column]:
+def _filter_bits(count: int, others: int, most: int) -> int:
+    """Bits for a filter of ``count`` keys that takes about as many of the ``others`` by mistake, or fewer.
+
+    No filter is larger than one of ``most`` keys, though.
+    """
+    mistakes = min(0.01, count / max(1, others))
+    per_key = max(BITS_PER_KEY, -HASHES / math.log1p(-mistakes ** (1 / HASHES)))
+    # A key's positions follow from two remainders by the size, so in a small filter they often coincide.
+    bits = max(math.ceil(count * per_key), math.isqrt(32 * others))
+    return -(-max(64, min(bits, most * BITS_PER_KEY)) // 64) * 64
+
+
+def _bloom(keys: DataFrame, bits: int, level: int) -> Callable[[Column], Column]:
     """A test that holds for all ``keys`` and for few others."""
-    bits = -(-max(64, count * BITS_PER_KEY) // 64) * 64
     set_bits = keys.select(F.explode(_positions(F.col("key"), level, bits)).alias("at"))
     rows = set_bits.groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(
         F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % 64).cast("int"))).alias("value")).collect()
@@ -77,13 +89,22 @@ def _bloom(keys: DataFrame, count: int, level: int) -> Callable[[Column], Column
     return test
 
 
-def membership(listed: DataFrame, corpus: DataFrame) -> Callable[[Column], Column]:
-    """A test for membership of ``listed``, exact for every key in ``corpus``; both hold distinct values of ``key``."""
+def membership(listed: DataFrame, corpus: DataFrame, corpus_keys: int | None = None,
+               most: int = CASCADE_RULES) -> Callable[[Column], Column] | None:
+    """A test for membership of ``listed``, exact for every key in ``corpus``; both hold distinct values of ``key``.
+
+    ``corpus_keys`` is the number of keys in ``corpus``, counted if not given.
+    None if a filter would hold more than ``most`` keys.
+    """
     tests: list[Callable[[Column], Column]] = []
     inside, outside = materialize(listed), None
+    others = corpus.count() if corpus_keys is None else corpus_keys
     while count := inside.count():
-        test = _bloom(inside, count, len(tests))
+        if count > most:
+            return None
+        test = _bloom(inside, _filter_bits(count, others, most), len(tests))
         tests.append(test)
+        others = count
         caught = corpus.where(test(F.col("key"))).join(listed, "key", "left_anti") if outside is None else outside.where(test(F.col("key")))
         inside, outside = materialize(caught), inside
 
@@ -113,14 +134,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     if not shapes:
         return addressed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
     places = _places(F.array(*[F.struct(F.lit(s.labels).alias("labels"), F.lit(s.letters).alias("letters")) for s in shapes]))
-    if named.count() > cascade_rules:
+    listed = {}
+    if named.count() <= cascade_rules:
+        corpus = addressed.select("host", "path").select(F.explode(places).alias("place")).select("place.key").distinct()
+        corpus_keys = corpus.count()
+        for verdict in ("allow", "block"):
+            listed[verdict] = membership(named.where(F.col("verdict") == verdict).select("key").distinct(), corpus, corpus_keys, cascade_rules)
+    if not listed or None in listed.values():
         found = (addressed.select("host", "path").distinct().withColumn("place", F.explode(places))
                  .join(named.select(F.col("key").alias("_key"), "verdict"), F.col("place.key") == F.col("_key"))
                  .groupBy("host", "path").agg(F.max(F.struct("place", "verdict")).alias("_best")))
         judged = addressed.drop("rule", "verdict").join(found, ["host", "path"], "left")
         return judged.withColumns({"rule": F.col("_best.place.key"), "verdict": F.coalesce("_best.verdict", F.lit(default))}).drop("_best")
-    corpus = addressed.select("host", "path").select(F.explode(places).alias("place")).select("place.key").distinct()
-    listed = {v: membership(named.where(F.col("verdict") == v).select("key").distinct(), corpus) for v in ("allow", "block")}
     fitting = F.filter(F.transform(places, lambda p: F.struct(
         p["length"], p["host_length"], p["key"],
         F.when(listed["block"](p["key"]), "block").when(listed["allow"](p["key"]), "allow").alias("verdict"))),

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from quotelake.llm import url_rules
 from quotelake.llm.jobs import URL_RULES
 from quotelake.llm.url_rules import judge_urls, membership
 
@@ -46,6 +47,26 @@ def test_membership_is_exact_over_the_corpus(spark):
     assert found == {f"k{i}" for i in range(0, 20000, 13)}
 
 
+def test_filters_stay_small_beside_many_corpus_keys(spark, monkeypatch):
+    held = []
+    bloom = url_rules._bloom
+    monkeypatch.setattr(url_rules, "_bloom", lambda keys, *rest: held.append(keys.count()) or bloom(keys, *rest))
+    corpus = spark.range(50000).selectExpr("concat('k', id) as key")
+    listed = corpus.limit(0).union(spark.range(0, 50000, 2500).selectExpr("concat('k', id) as key"))
+    test = membership(listed, corpus)
+    assert corpus.where(test(corpus.key)).count() == 20
+    assert held[0] == 20 and max(held) <= 40
+    assert membership(listed, corpus, most=20) is None
+
+
+def test_rules_are_joined_where_a_filter_would_grow_too_large(spark):
+    pages = spark.range(20000).selectExpr("id as page_id", "concat('http://h', id, '.com/') as url")
+    rules = spark.createDataFrame([(f"h{i}.com", "/", "block") for i in range(0, 20000, 1000)], "host string, path string, verdict string")
+    judged = judge_urls(pages, rules, cascade_rules=20)
+    assert "_key" in judged._jdf.queryExecution().analyzed().toString()
+    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == set(range(0, 20000, 1000))
+
+
 def test_no_rules_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
     none = spark.createDataFrame([], "host string, path string, verdict string")

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontamination, languages, lengths, nearest, pieces, pseudonyms, secrets, simhash, toxicity, url_rules
+from quotelake.llm import decontamination, languages, lengths, licenses, manifest, nearest, pieces, pseudonyms, secrets, simhash, spelling, toxicity, url_rules
 from quotelake.tables import read_table
 
 # Session setting that holds the secret behind pseudonyms.
@@ -123,3 +123,35 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     model = languages.train_languages(docs.where(~_held_out(4, 2)))
     return languages.add_language(docs.drop("lang"), model).select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and labels of every document, and how surely it is under a licence."""
+    found = licenses.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("licenses", lambda f: f["base"])
+
+    def labels(findings) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(findings, lambda f: f["label"]))), ",")
+
+    starts = F.transform(base, lambda f: f["start"])
+    return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(base).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("licenses", lambda f: f["sure"])), F.lit(0.0)).alias("score"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of all documents, and its check after a fifth of them was tampered with.
+
+    The tampering lower-cases the letters A-Z of a text, so texts without any still fit.
+    """
+    docs = read_table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", licenses.UPPER, licenses.LOWER)
+    tampered = F.when(_held_out(5, 0), manifest.leaf_digest([lowered if c == "text" else F.col(c) for c in columns]))
+    return manifest.build_manifest(docs, manifest.leaf_digest([F.col(c) for c in columns]), tampered)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents with the usual form of each and the number of words one letter away."""
+    return spelling.group_spellings(spelling.count_words(read_table(spark, folder, "documents")))

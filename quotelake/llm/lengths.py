@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import pyarrow as pa
 import tiktoken
@@ -21,6 +22,9 @@ from quotelake.session import materialize
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the split pattern knows it.  Of a run, all but the last character before a word are split off as one piece;
+# for runs this long the pattern's look-ahead would exhaust the stack, so they are split off here.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 # Neighbouring lengths summed in one task.
 RANGE = 1024
 
@@ -31,17 +35,31 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def add_token_counts(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "n_tokens",
-                     pattern: str = SPLIT_PATTERN) -> DataFrame:
+class TokenCounter:
+    """Counts the tokens of texts under a byte-level vocabulary."""
+
+    def __init__(self, ranks: bytes):
+        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+        self.texts, self.blanks = (tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+                                   for pattern in (SPLIT_PATTERN, r"\s+"))
+
+    def count(self, text: str) -> int:
+        total, at = 0, 0
+        for blank in LONG_BLANK.finditer(text):
+            end = blank.end() - (blank.end() < len(text))
+            total += len(self.texts.encode_ordinary(text[at:blank.start()])) + len(self.blanks.encode_ordinary(text[blank.start():end]))
+            at = end
+        return total + len(self.texts.encode_ordinary(text[at:]))
+
+
+def add_token_counts(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each text; null and empty texts have none."""
-    encoders: list[tiktoken.Encoding] = []
+    counters: list[TokenCounter] = []
 
     def compute(texts):
-        if not encoders:
-            table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-            encoders.append(tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table, special_tokens={}))
-        encode = encoders[0].encode_ordinary
-        return [pa.array([len(encode(t.decode("utf-8", "replace"))) if t else 0 for t in texts], pa.int64())]
+        if not counters:
+            counters.append(TokenCounter(ranks))
+        return [pa.array([counters[0].count(t.decode("utf-8", "replace")) if t else 0 for t in texts], pa.int64())]
 
     return add_text_columns(docs, [text], [T.StructField(into, T.LongType())], compute)
 

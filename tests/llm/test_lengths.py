@@ -29,3 +29,19 @@ def test_token_counts_and_empty_table(spark):
     assert {r.doc_id: r.n_tokens for r in counted.collect()} == {1: 2, 2: 0, 3: 0}
     histogram = lengths.length_histogram(counted.limit(0))
     assert histogram.count() == 0 and lengths.quantile(histogram, 0.5) is None and lengths.truncated_total(histogram, 9) == 0
+
+
+def test_runs_of_white_space_keep_their_tokens():
+    counter = lengths.TokenCounter(lengths.read_ranks(lengths.default_rank_file()))
+    for blank in (" ", "\n", "\u3000", " \n\t", "\x1c"):
+        for size in (1, 2, 999, 1000, 1001, 5000):
+            run = (blank * size)[:size]
+            for text in (run, run + "word", "a" + run, f"a{run}b {run}\nc{run}", f"x{run}!{run}7{run}'s"):
+                assert counter.count(text) == len(counter.texts.encode_ordinary(text)), (blank, size, text[:3])
+
+
+def test_very_long_texts(spark):
+    texts = ["x" + " " * 1_000_000, " " * 1_000_000 + "x", "ab" * 500_000, "ab\n" * 300_000]
+    ranks = lengths.read_ranks(lengths.default_rank_file())
+    counts = lengths.add_token_counts(spark.createDataFrame([(t,) for t in texts], "text string"), ranks).select("n_tokens").collect()
+    assert all(r.n_tokens > 1000 for r in counts)

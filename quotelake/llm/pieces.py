@@ -2,15 +2,19 @@
 
 The best segmentation is the one with the highest sum of log scores.  A Viterbi
 search finds it over a double-array trie of all pieces; words of one batch are
-searched side by side, position by position, with numpy.  Characters that no
-piece covers become byte pieces, so every text decodes to itself.
+searched side by side, position by position, with numpy.  Very long words, as in
+texts without blanks, are cut wherever no piece can span and searched one by one.
+Characters that no piece covers become byte pieces, so every text decodes to
+itself.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import deque
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,8 @@ MARKER = "▁"
 UNKNOWN_PENALTY = -10.0
 # Cells (words times their longest length) searched at once.
 CELLS = 1 << 20
+# Bytes of a word from which on it is searched by itself.
+LONG_WORD = 512
 # Ids decoded at once.
 DECODED_IDS = 1 << 20
 
@@ -107,6 +113,55 @@ class PieceModel:
         self.letters = np.frombuffer(b"".join(self.texts), np.uint8)
         # Pieces hold spaces only before other characters, or alone, so words can be searched one by one.
         self.by_word = not any(re.search(rb"[^ ] ", word) for word in usable)
+        # Which bytes follow each other inside of a piece; between others a long word can be cut.
+        self.joined = np.zeros((256, 256), dtype=bool)
+        for word in usable:
+            self.joined[list(word[:-1]), list(word[1:])] = True
+
+    def _words(self, text: bytes) -> list[bytes]:
+        """The stretches of a text that no piece leads out of."""
+        words = re.findall(rb" *[^ ]+| +", text) if self.by_word else [text]
+        if len(text) <= LONG_WORD or max(map(len, words)) <= LONG_WORD:
+            return words
+        return [part for word in words for part in ([word] if len(word) <= LONG_WORD else self._parts(word))]
+
+    def _parts(self, word: bytes) -> list[bytes]:
+        letters = np.frombuffer(word, np.uint8)
+        cuts = ~self.joined[letters[:-1], letters[1:]] & (letters[1:] & 0xC0 != 0x80)
+        ends = [0, *(np.flatnonzero(cuts) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(ends, ends[1:])]
+
+    @cached_property
+    def _plain(self) -> tuple[list, ...]:
+        """The trie and the scores as lists, which plain Python reads faster."""
+        return self.trie.base.tolist(), self.trie.check.tolist(), self.trie.value.tolist(), self.scores.tolist()
+
+    def _search_long(self, word: bytes) -> np.ndarray:
+        """Ids of the best segmentation of one word."""
+        base, check, value, scores = self._plain
+        size, nowhere = len(word), -np.inf
+        best, piece, back = array("d", [nowhere]) * (size + 1), array("i", [-1]) * (size + 1), array("q", [0]) * (size + 1)
+        best[0] = 0.0
+        for i, first in enumerate(word):
+            score = best[i]
+            if score == nowhere:
+                continue
+            char = 1 if first < 128 else 2 if first < 224 else 3 if first < 240 else 4
+            node, j, covered = 0, i, False
+            while j < size and base[node] > 0 and check[step := base[node] + word[j]] == node:
+                node, j = step, j + 1
+                if (found := value[node]) >= 0:
+                    covered = covered or j - i == char
+                    if (total := score + scores[found]) > best[j]:
+                        best[j], piece[j], back[j] = total, found, i
+            if not covered and score + self.unknown > best[end := min(i + char, size)]:
+                best[end], piece[end], back[end] = score + self.unknown, -1, i
+        ids, at = array("i"), size
+        while at:
+            start = back[at]
+            ids.extend([piece[at]] if piece[at] >= 0 else [int(self.byte_ids[b]) for b in reversed(word[start:at])])
+            at = start
+        return np.array(ids, np.int32)[::-1]
 
     def _search(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the best segmentation of each word, joined, and their number per word."""
@@ -168,6 +223,11 @@ class PieceModel:
         order, found, counts = np.argsort(sizes, kind="stable"), [], []
         at = 0
         while at < len(order):
+            if sizes[order[at]] > LONG_WORD:
+                found.append(self._search_long(words[order[at]]))
+                counts.append(np.array([len(found[-1])]))
+                at += 1
+                continue
             # Words in order of length, as many as fit: the last is the longest.
             most = max(1, int(np.searchsorted(np.arange(1, len(order) - at + 1) * (sizes[order[at:]] + 1), CELLS, side="right")))
             ids, n = self._search([words[i] for i in order[at:at + most]])
@@ -188,7 +248,7 @@ class PieceModel:
             if not text:
                 sizes.append(0)
                 continue
-            words = re.findall(rb" *[^ ]+| +", b" " + text) if self.by_word else [b" " + text]
+            words = self._words(b" " + text)
             numbers += [known.setdefault(w, len(known)) for w in words]
             sizes.append(len(words))
         if not numbers:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pytest
 
+from quotelake.llm import pieces
 from quotelake.llm.pieces import MARKER, PieceModel, add_decoded_text, add_piece_ids, default_model_file, load_model
 
 
@@ -49,6 +52,32 @@ def test_round_trip(spark, model):
     assert add_piece_ids(docs.limit(0), model).count() == 0
 
 
+def test_long_words_are_segmented_alike(model, monkeypatch):
+    """Searched side by side or one by one, whole or cut, the pieces have the same sum of scores."""
+    pick = random.Random(9)
+    given = ["".join(pick.choices(letters, k=size)) for letters in ("ab\n", "theor", "漢字かなx", "= ", "é1,") for size in (2, 60, 600, 1500)]
+    given = [t.encode() for t in given]
+
+    def scored():
+        ids, counts = model.encode(given)
+        return [(model.scores[part].sum(), model.decode(part, np.array([len(part)]))) for part in np.split(ids, np.cumsum(counts)[:-1])]
+
+    monkeypatch.setattr(pieces, "LONG_WORD", 1 << 40)
+    whole = scored()
+    for limit in (1, 40, 512):
+        monkeypatch.setattr(pieces, "LONG_WORD", limit)
+        for (score, text), (own_score, own_text), t in zip(whole, scored(), given):
+            assert own_text == text == [t] and own_score == pytest.approx(score)
+
+
+def test_texts_without_blanks_take_seconds(model):
+    """Each took minutes when every byte of a long word was a step of its own over arrays."""
+    given = [b" " * 1_000_000, b"ab,c\n" * 200_000, b"theandthereforeinternational" * 36_000, "漢字かな交じり文".encode() * 40_000]
+    start = time.monotonic()
+    ids, counts = model.encode(given)
+    assert time.monotonic() - start < 60 and model.decode(ids, counts) == given
+
+
 def test_pieces_that_span_words():
     model = PieceModel([("", 0.0)] * 256 + [(MARKER + "a" + MARKER + "b", -1.0), (MARKER, -3.0), ("a", -3.0), ("b", -3.0)], list(range(256)))
     assert not model.by_word

@@ -38,6 +38,9 @@ PHONE_DIGITS = {
     "45": 8, "47": 8, "48": 9, "51": 9, "52": 11, "54": 11, "55": 11, "56": 9, "57": 10, "58": 10, "60": 10, "61": 9, "64": 10,
     "65": 8, "66": 9, "81": 10, "82": 10, "84": 10, "86": 11, "90": 10, "91": 10, "351": 9, "353": 9, "380": 9, "420": 9, "421": 9,
 }
+# Country codes of two digits; 1 and 7 stand alone, all others have three.
+TWO_DIGIT_CODES = set("""20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66
+                      81 82 84 86 90 91 92 93 94 95 98""".split())
 # Length of international bank account numbers by country.
 BANK_LENGTHS = {country: length for length, countries in {
     15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -95,30 +98,31 @@ def _refill(value: str, digits: str) -> str:
 
 
 def _date(value: str, key: bytes) -> str | None:
-    """Day first where that is a date, else month first; a pseudonym is read the same way."""
+    """Day first where that is a date, else month first.
+
+    Days up to the twelfth stay such and later ones stay later, so a pseudonym
+    is read the same way as its date, and has one value in all formats.
+    """
     parts = re.split(r"[./-]", value)
-    orders = [(0, 1, 2)] if "-" in value else [(2, 1, 0), (2, 0, 1)]
-
-    def read(parts):
-        for order in orders:
-            try:
-                return order, dt.date(*(int(parts[i]) for i in order))
-            except ValueError:
-                pass
-        return None, None
-
-    order, day = read(parts)
-    if day is None or not 0 <= (at := (day - FIRST_DAY).days) < DAYS:
+    for order in [(0, 1, 2)] if "-" in value else [(2, 1, 0), (2, 0, 1)]:
+        try:
+            day = dt.date(*(int(parts[i]) for i in order))
+            break
+        except ValueError:
+            pass
+    else:
         return None
+    if not 0 <= (at := (day - FIRST_DAY).days) < DAYS:
+        return None
+    late = day.day > 12
     while True:
         at = permute(at, DAYS, key, "date")
         day = FIRST_DAY + dt.timedelta(days=at)
-        new = [""] * 3
-        for i, number in zip(order, (day.year, day.month, day.day)):
-            new[i] = str(number).zfill(4 if i == order[0] else 2)
-        if read(new)[0] == order:
-            separators = re.findall(r"[./-]", value)
-            return new[0] + separators[0] + new[1] + separators[1] + new[2]
+        if (day.day > 12) == late:
+            break
+    new = dict(zip(order, (f"{day.year:04d}", f"{day.month:02d}", f"{day.day:02d}")))
+    separators = re.findall(r"[./-]", value)
+    return new[0] + separators[0] + new[1] + separators[1] + new[2]
 
 
 def _network(value: str, key: bytes) -> str | None:
@@ -156,6 +160,10 @@ def _bank(value: str, key: bytes) -> str:
     return "".join(c if c == " " else next(rest) for c in value)
 
 
+def _country_code(digits: str) -> str:
+    return digits[:1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3]
+
+
 def _phone_length(match: re.Match) -> int:
     """Length of the phone number alone, where the match runs on into a number that follows it."""
     value = match[0]
@@ -163,8 +171,8 @@ def _phone_length(match: re.Match) -> int:
         return len(value)
     groups = [g.span() for g in re.finditer(r"\d+", value)]
     digits = "".join(value[a:b] for a, b in groups)
-    code = next((c for c in PHONE_DIGITS if digits.startswith(c)), "")
-    most = PHONE_DIGITS.get(code, MOST_PHONE)
+    code = _country_code(digits)
+    most = PHONE_DIGITS.get(code, MOST_PHONE - len(code))
     length, sizes, count = len(value), [], 0
     for a, b in groups:
         if count >= LEAST_PHONE and value[a - 1] == " " and NUMBER.match(match.string, match.start() + a):
@@ -177,10 +185,19 @@ def _phone_length(match: re.Match) -> int:
 
 
 def _phone(value: str, key: bytes) -> str:
-    """The country code stays."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", value)[0]
-    rest = value[len(code):]
-    return code + _refill(rest, _digits("".join(c for c in rest if c.isdigit()), key, "phone"))
+    """The country code and a zero dialled before the area code stay, so a number has one pseudonym however it is written.
+
+    Numbers without a country code are those of North America.
+    """
+    digits = "".join(c for c in value if c.isdigit())
+    code = _country_code(digits) if value[0] == "+" else ""
+    zero = "0" if digits.startswith("0", len(code)) else ""
+    number, kind = digits[len(code + zero):], f"phone {code or 1}"
+    if number.startswith("0"):
+        return _refill(value, code + zero + _digits(number, key, kind))
+    # A number that starts with another digit than zero keeps doing so, or its pseudonym would read as a number with a zero dialled first.
+    least = 10 ** (len(number) - 1)
+    return _refill(value, code + zero + str(least + permute(int(number) - least, 9 * least, key, kind)))
 
 
 def _address(value: str, key: bytes) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from quotelake.llm.pseudonyms import _bank_remainder, luhn_valid, permute, pseudonymize, replace_personal_data
@@ -47,6 +48,33 @@ def test_phone_numbers_end_before_the_next_number():
     assert pseudonymize("+1 (826) 555-4081 12 times", KEY)[0].endswith(" 12 times")
 
 
+def test_phone_numbers_have_one_pseudonym_in_all_spellings():
+    for code, spellings in {
+        "49": ["+49 170 1234567", "+491701234567", "+49 (0)170 1234567", "+49-170-1234567", "+49 170 123 45 67"],
+        "1": ["+1 (826) 555-4081", "+18265554081", "+1 826 555 4081", "(826) 555-4081", "826-555-4081", "826.555.4081"],
+        "353": ["+353 1 234 5678", "+35312345678", "+353 (01) 234 5678"],
+        "998": ["+998 90 123 45 67", "+998901234567"],
+    }.items():
+        numbers = set()
+        for spelling in spellings:
+            new = "".join(c for c in pseudonymize(spelling, KEY)[0] if c.isdigit())
+            numbers.add(new.removeprefix(code if "+" in spelling else "").removeprefix("0"))
+        assert len(numbers) == 1, numbers
+    seen = {pseudonymize(f"+49 170 {n:07d}", KEY)[0] for n in range(3000)}
+    assert len(seen) == 3000
+
+
+def test_dates_have_one_pseudonym_in_all_formats():
+    new_days = set()
+    for i in range(500):
+        day = dt.date(2019, 12, 30) + dt.timedelta(days=i)
+        formats = ["%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y"] + ["%m/%d/%Y"] * (day.day > 12)
+        new = {dt.datetime.strptime(pseudonymize(day.strftime(f), KEY)[0], f).date() for f in formats}
+        assert len(new) == 1, (day, new)
+        new_days |= new
+    assert len(new_days) == 500
+
+
 def test_bank_accounts_end_before_the_next_word():
     accounts = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00",
                 "BE68539007547034"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import bronze as ops
-from quotelake.operators import market
+from quotelake.operators import market, rates
 from quotelake.plans.workspace import workspace
 from quotelake.sources import lake
 from quotelake.tables import BRONZE_QUOTES, RATE_FEEDS, read_table
@@ -210,3 +210,61 @@ SELECT casa, moneda, CAST(version AS INTEGER) AS version, compra, venta, fecha A
        fecha_fin IS NULL AS es_actual
 FROM v
 """
+
+
+def monthly_average_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-weighted average and closing price per quote type, currency and month."""
+    return rates.monthly_average_rates(_bronze(spark, folder))
+
+
+# Priced quotes, copies once, with the quote type in place of the name as written.
+_TYPED_QUOTES_SQL = """
+typed AS (SELECT DISTINCT ON (seq) seq, moneda, fecha, fechaActualizacion, venta,
+                 lower(regexp_replace(casa, '^[\\s\\x0B\\x{85}\\p{Z}]+|[\\s\\x0B\\x{85}\\p{Z}]+$', '', 'g')) AS casa
+          FROM bronze_quotes WHERE venta IS NOT NULL AND NOT isnan(venta) ORDER BY seq)
+"""
+
+MONTHLY_AVERAGE_RATES_SQL = f"""
+WITH {_TYPED_QUOTES_SQL},
+held AS (SELECT *, fechaActualizacion AS a, coalesce(lead(fechaActualizacion) OVER (
+                PARTITION BY casa, moneda ORDER BY fechaActualizacion, seq),
+                (SELECT max(fechaActualizacion) FROM bronze_quotes)) AS b FROM typed),
+months AS (SELECT *, unnest(generate_series(date_trunc('month', a AT TIME ZONE 'UTC'), b AT TIME ZONE 'UTC', INTERVAL 1 MONTH)) AS m
+           FROM held),
+parts AS (SELECT *, epoch_us(least(b AT TIME ZONE 'UTC', m + INTERVAL 1 MONTH)) - epoch_us(greatest(a AT TIME ZONE 'UTC', m)) AS held_us
+          FROM months)
+SELECT casa, moneda, CAST(m AS DATE) AS month, round(sum(venta * held_us) / sum(held_us), 6) AS avg_venta,
+       sum(held_us) / 3.6e9 AS hours_held, last(venta ORDER BY a, seq) FILTER (WHERE held_us > 0) AS close_venta,
+       count(*) FILTER (WHERE a AT TIME ZONE 'UTC' >= m) AS quotes
+FROM parts GROUP BY casa, moneda, m HAVING sum(held_us) > 0
+"""
+
+
+def official_rate_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily gap between each quote type's price and the official one."""
+    return rates.official_rate_gap(_bronze(spark, folder))
+
+
+OFFICIAL_RATE_GAP_SQL = f"""
+WITH {_TYPED_QUOTES_SQL},
+daily AS (SELECT casa, moneda, fecha, last(venta ORDER BY fechaActualizacion, seq) AS venta FROM typed GROUP BY ALL)
+SELECT d.casa, d.moneda, d.fecha, d.venta, o.venta AS official_venta, o.fecha AS official_fecha,
+       CASE WHEN o.venta <> 0 THEN (d.venta / o.venta - 1) * 100 END AS gap_pct
+FROM daily d ASOF LEFT JOIN (SELECT * FROM daily WHERE casa = 'official') o ON d.moneda = o.moneda AND d.fecha >= o.fecha
+WHERE d.casa IS DISTINCT FROM 'official'
+"""
+
+
+def close_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily closing prices that changed after noon of the next day, because quotes landed late."""
+    return rates.close_restatements(_bronze(spark, folder))
+
+
+CLOSE_RESTATEMENTS_SQL = """
+WITH q AS (SELECT DISTINCT ON (seq) *, landed_at AT TIME ZONE 'UTC' < fecha + INTERVAL 36 HOUR AS in_time
+           FROM bronze_quotes WHERE venta IS NOT NULL AND NOT isnan(venta) ORDER BY seq)
+SELECT casa, moneda, fecha, last(venta ORDER BY fechaActualizacion, seq) FILTER (WHERE in_time) AS published_venta,
+       last(venta ORDER BY fechaActualizacion, seq) AS final_venta, count(*) FILTER (WHERE NOT in_time) AS late_quotes,
+       last(landed_at ORDER BY fechaActualizacion, seq) AS settled_at
+FROM q GROUP BY casa, moneda, fecha HAVING published_venta IS DISTINCT FROM final_venta
+"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotelake.operators import rates
 from quotelake.plans import bronze as jobs
 from tests.compare import assert_matches_sql
 
@@ -20,6 +22,8 @@ CASES = [
     (jobs.late_quotes, jobs.LATE_QUOTES_SQL),
     (jobs.busiest_keys, jobs.BUSIEST_KEYS_SQL),
     (jobs.scd2_history, jobs.SCD2_HISTORY_SQL),
+    (jobs.official_rate_gap, jobs.OFFICIAL_RATE_GAP_SQL),
+    (jobs.close_restatements, jobs.CLOSE_RESTATEMENTS_SQL),
 ]
 
 
@@ -92,3 +96,13 @@ def test_key_text_variants_match_plain_python(spark, request, which):
     expected = [(n, c, rows[c]) for n, cs in groups.items() if len(cs) >= 2 for c in cs]
     got = [(r.normalized, r.casa, r.rows) for r in jobs.key_text_variants(spark, folder).collect()]
     assert sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize("target_rows", [2_000_000, 40])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_monthly_averages_match_sql(spark, request, which, target_rows):
+    """Also with keys cut into small splits, as large keys are."""
+    folder = request.getfixturevalue(which)
+    found = rates.monthly_average_rates(spark.read.parquet(f"{folder}/bronze_quotes.parquet"), target_rows)
+    rounded = found.withColumn("avg_venta", F.round("avg_venta", 6))
+    assert_matches_sql(rounded, folder, jobs.MONTHLY_AVERAGE_RATES_SQL, "monthly_average_rates")

@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from quotelake.plans import bronze, dimensions, ingest, publishing, run, streams
+from quotelake.plans import bronze, dimensions, ingest, publishing, run, schedule, streams
 from quotelake.session import build_session
 
 _MODULES = [ingest, bronze, dimensions, publishing, run, streams]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import bronze as ops
-from quotelake.operators import market, rates
+from quotelake.operators import market, rates, targets
 from quotelake.plans.workspace import workspace
 from quotelake.sources import lake
 from quotelake.tables import BRONZE_QUOTES, RATE_FEEDS, read_table
@@ -268,3 +268,15 @@ SELECT casa, moneda, fecha, last(venta ORDER BY fechaActualizacion, seq) FILTER
        last(landed_at ORDER BY fechaActualizacion, seq) AS settled_at
 FROM q GROUP BY casa, moneda, fecha HAVING published_venta IS DISTINCT FROM final_venta
 """
+
+
+def refused_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed quotes whose text no dimension can hold, with the reason."""
+    return targets.refused_quotes(_bronze(spark, folder))
+
+
+REFUSED_QUOTES_SQL = """
+SELECT DISTINCT ON (seq) seq, feed, casa, moneda, compra, venta, fechaActualizacion,
+       CASE WHEN length(casa) > 50 THEN 'casa_too_long' ELSE 'moneda_too_long' END AS reason
+FROM bronze_quotes WHERE length(casa) > 50 OR length(moneda) > 50 ORDER BY seq
+"""

@@ -24,6 +24,7 @@ CASES = [
     (jobs.scd2_history, jobs.SCD2_HISTORY_SQL),
     (jobs.official_rate_gap, jobs.OFFICIAL_RATE_GAP_SQL),
     (jobs.close_restatements, jobs.CLOSE_RESTATEMENTS_SQL),
+    (jobs.refused_quotes, jobs.REFUSED_QUOTES_SQL),
 ]
 
 

@@ -59,11 +59,32 @@ def test_loads_keep_ids_and_take_the_newest_quote(spark):
         staged = targets.with_new_ids(targets.newest_quotes(quotes, feeds, late), current, history)
         if target == "scd1":
             rows = {r.id: (r.casa, r.venta) for r in targets.load_current(current, staged).collect()}
-            assert rows == {1: ("a", 3.0), 2: ("a", 3.0), 3: ("b", 1.0), 15: ("new", 4.0)}
+            assert {1: ("a", 3.0), 2: ("a", 3.0), 3: ("b", 1.0), 15: ("new", 4.0), 16: (None, 4.0)}
         else:
             rows = {(r.id, r.venta, r.es_actual) for r in targets.load_history(history, staged).collect()}
-            assert rows == {(11, 1.0, False), (12, 1.0, False), (13, 1.0, True), (12, 3.0, True), (15, 4.0, True)}
-    assert {r.seq: r.reason for r in targets.refused_quotes(quotes).collect()} == {7: "null_key", 8: "casa_too_long"}
+            assert rows == {(11, 1.0, False), (12, 1.0, False), (13, 1.0, True), (12, 3.0, True), (15, 4.0, True), (16, 4.0, True)}
+    assert {r.seq: r.reason for r in targets.refused_quotes(quotes).collect()} == {8: "casa_too_long"}
+
+
+def test_a_quote_type_known_to_one_dimension_keeps_its_id_in_the_other(spark):
+    day, now = dt.date(2024, 5, 1), dt.datetime(2024, 5, 1, 9)
+    names = ["only_current", "only_history", "taken", "neither", None]
+    quotes = spark.createDataFrame(
+        [(i, feed, name, "USD", 1.0, 4.0, now, day, 9) for i, name in enumerate(names) for feed in ("one", "two")],
+        "seq long, feed string, casa string, moneda string, compra double, venta double, fechaActualizacion timestamp, fecha date, hora int")
+    current = spark.createDataFrame([(5, "only_current", "USD"), (8, "other", "USD"), (9, None, "USD")], "id long, casa string, moneda string").selectExpr(
+        "*", "1D compra", "1D venta", "date'2024-01-01' fecha", "1 hora", "timestamp_ntz'2024-01-01 00:00:00' fecha_actualizacion_dwh")
+    # "taken" has an id in the history that the latest-value dimension uses for another type
+    history = spark.createDataFrame([(1, 7, "only_history", "USD"), (2, 8, "taken", "USD")], "id_scd2 long, id long, casa string, moneda string").selectExpr(
+        "*", "1D compra", "1D venta", "date'2024-01-01' fecha_inicio", "cast(null as date) fecha_fin", "true es_actual")
+    feeds = spark.createDataFrame([("one", "scd1"), ("two", "scd2")], "feed string, target string")
+    staged = targets.with_new_ids(targets.newest_quotes(quotes, feeds, now), current, history)
+    one = {r.casa: r.id for r in targets.load_current(current, staged).collect()}
+    two = {r.casa: r.id for r in targets.load_history(history, staged).collect()}
+    assert one["only_current"] == two["only_current"] == 5 and one["only_history"] == two["only_history"] == 7
+    assert one[None] == two[None] == 9 and one["neither"] == two["neither"] > 9
+    assert two["taken"] == 8 and one["taken"] > 9 and one["other"] == 8
+    assert len(set(one.values())) == len(one) == 6
 
 
 def test_command_line_lists_every_job():

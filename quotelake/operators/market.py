@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import fill_price, is_missing_price
 from quotelake.functions.text import normalized_key
-from quotelake.operators.numbering import dense_number
-from quotelake.operators.ordered import (
-    DEFAULT_TARGET_ROWS, KEY, add_splits, with_neighbours, with_running_max,
-)
-from quotelake.session import materialize
+from quotelake.operators.numbering import as_versions
+from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, add_splits, with_neighbours, with_running_max
 
 QUOTE_KEY = ["casa", "moneda"]
 QUOTE_ORDER = ["fechaActualizacion", "seq"]
@@ -109,11 +106,6 @@ def price_history(bronze: DataFrame, keys: list[str] | None = None, tracked: str
     starts = scanned.where((prev.isNull() | (prev["_tracked"] != F.col("_tracked"))) & ~copy)
     if tracked == "venta":
         starts = starts.withColumn("venta", F.col("_tracked"))
-    starts = materialize(starts.select(*keys, "fechaActualizacion", "seq", "compra", "venta",
-                                       F.col("fecha").alias("fecha_inicio")))
-    versions = materialize(dense_number(starts, keys, QUOTE_ORDER, out="version"))
-    versions = versions.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
-    following = versions.select(KEY, (F.col("version") - 1).alias("version"), F.col("fecha_inicio").alias("fecha_fin"))
-    joined = versions.join(following, [KEY, "version"], "left")
-    return joined.select(*keys, F.col("version").cast("int").alias("version"), "compra", "venta", "fecha_inicio",
-                         "fecha_fin", F.col("fecha_fin").isNull().alias("es_actual"))
+    versions = as_versions(starts.select(*keys, "fechaActualizacion", "seq", "compra", "venta", F.col("fecha").alias("fecha_inicio")),
+                           keys, QUOTE_ORDER)
+    return versions.select(*keys, "version", "compra", "venta", "fecha_inicio", "fecha_fin", "es_actual")

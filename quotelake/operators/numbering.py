@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, KEY, SPLIT, add_splits
+from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, KEY, SPLIT, add_splits, key_struct
+from quotelake.session import materialize
 
 
 def dense_number(df: DataFrame, groups: list[str], order: list[str | Column], out: str = "id",
@@ -34,3 +35,11 @@ def dense_number(df: DataFrame, groups: list[str], order: list[str | Column], ou
     w = Window.partitionBy(KEY, SPLIT).orderBy(*[F.col(c) if isinstance(c, str) else c for c in order])
     return (joined.withColumn(out, (F.col("_before") + F.row_number().over(w)).cast("long"))
             .drop(KEY, SPLIT, "_before"))
+
+
+def as_versions(starts: DataFrame, keys: list[str], order: list[str], start: str = "fecha_inicio") -> DataFrame:
+    """Turn the rows that start a version into versions: numbered 1, 2, ... per key, each ending where the next one starts."""
+    versions = materialize(dense_number(materialize(starts), keys, order, out="version")).withColumn(KEY, key_struct(keys))
+    following = versions.select(KEY, (F.col("version") - 1).alias("version"), F.col(start).alias("fecha_fin"))
+    return (versions.join(following, [KEY, "version"], "left").drop(KEY)
+            .withColumn("version", F.col("version").cast("int")).withColumn("es_actual", F.col("fecha_fin").isNull()))

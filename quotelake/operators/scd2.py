@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.numbering import dense_number
-from quotelake.operators.ordered import key_struct
+from quotelake.operators.numbering import as_versions, dense_number
+from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, add_splits, key_struct, with_neighbours
 from quotelake.session import materialize
 from quotelake.tables import SCD2_COLUMNS
 
@@ -172,3 +172,28 @@ def apply_runs(history: DataFrame, valid_rows: DataFrame, run_order: DataFrame)
     new = new.withColumn("_run_bucket", F.col("run_ord") * F.lit(_RUN_BUCKETS) + F.pmod(F.xxhash64("id"), F.lit(_RUN_BUCKETS)))
     fresh = with_surrogate_keys(history, new, ["_run_bucket", "id"])
     return updated.unionByName(fresh.select(*SCD2_COLUMNS))
+
+
+def rebuild_by_id(history: DataFrame, valid_rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Each id's versions as its prices followed each other by source date, however late a run staged them.
+
+    Stored versions and staged rows form one series per id: by date, on one date
+    stored versions first, then staged rows by hour and run.  A version starts
+    at the first of them and wherever the sell price differs from the one before.
+    """
+    def series(rows: DataFrame, date: str, **places) -> DataFrame:
+        order = {name: F.lit(None) for name in _SERIES} | {name: F.col(column) for name, column in places.items()}
+        return rows.select(*NEW_VALUES, F.col(date).alias("fecha_inicio"), F.lit("run_id" in places).alias("_staged"),
+                           *[order[name].cast(kind).alias(name) for name, kind in _SERIES.items()])
+
+    seen = series(history, "fecha_inicio", id_scd2="id_scd2").unionByName(
+        series(valid_rows, "fecha", hora="hora", run_ts="run_ts", run_id="run_id"))
+    order = ["fecha_inicio", "_staged", *_SERIES]
+    scanned = with_neighbours(add_splits(seen, ["id"], "fecha_inicio", target_rows), order, ["venta"])
+    starts = scanned.where(F.col("_prev").isNull() | ~F.col("venta").eqNullSafe(F.col("_prev.venta")))
+    return as_versions(starts.select(*NEW_VALUES, *order), ["id"], order).select(
+        "id", "version", "casa", "moneda", "compra", "venta", "fecha_inicio", "fecha_fin", "es_actual")
+
+
+# What orders the rows of one date: stored versions by surrogate key, staged rows by the rest.
+_SERIES = {"id_scd2": "long", "hora": "int", "run_ts": "timestamp_ntz", "run_id": "long"}

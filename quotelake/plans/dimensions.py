@@ -439,3 +439,30 @@ opened AS (
   FROM decided WHERE action IN ('open', 'change'))
 SELECT * FROM updated UNION ALL SELECT * FROM opened
 """
+
+
+def scd2_history_by_id(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every id's price history from stored versions and all staged runs, in order of source date.
+
+    Refused runs are left out whole and listed with their violations in ``rejected`` under the target.
+    """
+    staged = _staged(spark, folder)
+    staging.rejected_runs(staged).write.mode("overwrite").parquet(f"{workspace(spark, 'history-by-id', target)}/rejected")
+    return scd2.rebuild_by_id(_history(spark, folder), staging.valid_rows(staged))
+
+
+SCD2_HISTORY_BY_ID_SQL = """
+WITH refused AS (SELECT run_id FROM staged_quotes GROUP BY run_id
+                 HAVING count(*) <> count(DISTINCT id) OR max(length(casa)) > 50 OR max(length(moneda)) > 50),
+seen AS (SELECT id, casa, moneda, compra, venta, fecha_inicio, 0 AS staged, id_scd2, NULL AS hora, NULL AS run_ts, NULL AS run_id
+         FROM dim_rates_history
+         UNION ALL
+         SELECT id, casa, moneda, compra, venta, fecha, 1, NULL, hora, run_ts, run_id FROM staged_quotes
+         WHERE run_id NOT IN (SELECT run_id FROM refused)),
+ranked AS (SELECT *, row_number() OVER w AS place, lag(venta) OVER w AS before FROM seen
+           WINDOW w AS (PARTITION BY id ORDER BY fecha_inicio, staged, id_scd2, hora, run_ts, run_id)),
+starts AS (SELECT *, row_number() OVER w AS version, lead(fecha_inicio) OVER w AS fecha_fin FROM ranked
+           WHERE place = 1 OR venta IS DISTINCT FROM before WINDOW w AS (PARTITION BY id ORDER BY place))
+SELECT id, CAST(version AS INTEGER) AS version, casa, moneda, compra, venta, fecha_inicio, fecha_fin, fecha_fin IS NULL AS es_actual
+FROM starts
+"""

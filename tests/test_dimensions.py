@@ -37,6 +37,7 @@ CASES = [
     (jobs.scd2_close_and_seed, jobs.SCD2_CLOSE_AND_SEED_SQL),
     (jobs.scd2_literal_load, jobs.SCD2_LITERAL_LOAD_SQL),
     (jobs.scd2_merge, jobs.SCD2_MERGE_SQL),
+    (jobs.scd2_history_by_id, jobs.SCD2_HISTORY_BY_ID_SQL),
 ]
 
 

@@ -36,11 +36,12 @@ def latest_pull(quotes: DataFrame) -> DataFrame:
 
 
 def incremental_append(quotes: DataFrame, landed: DataFrame | None = None,
-                       keys: list[str] | None = None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                       keys: list[str] | None = None, target_rows: int = DEFAULT_TARGET_ROWS,
+                       order: list[str] | None = None) -> DataFrame:
     """Incremental mode: keep a quote only when its update instant is later
     than every earlier kept quote of its key.
 
-    Taken in (``fetched_at``, ``response_id``, ``pos``) order.  A quote is
+    Taken in ``order``, by default (``fetched_at``, ``response_id``, ``pos``).  A quote is
     kept exactly when it is later than *all* earlier quotes of its key (the
     running maximum of kept and skipped quotes is the same), so this is a
     running maximum per key.  ``landed`` is what earlier runs appended:
@@ -48,8 +49,9 @@ def incremental_append(quotes: DataFrame, landed: DataFrame | None = None,
     the landed data.
     """
     keys = keys or INCREMENTAL_KEY
-    split = add_splits(quotes, keys, "fetched_at", target_rows)
-    scanned = with_running_max(split, PULL_ORDER + ["pos"], "fechaActualizacion", out="_prior")
+    order = order or PULL_ORDER + ["pos"]
+    split = add_splits(quotes, keys, order[0], target_rows)
+    scanned = with_running_max(split, order, "fechaActualizacion", out="_prior")
     if landed is not None:
         start = (landed.withColumn(KEY, key_struct(keys)).groupBy(KEY)
                  .agg(F.max("fechaActualizacion").alias("_landed_max")))

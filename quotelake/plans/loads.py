@@ -7,7 +7,7 @@ last published snapshot current, and a restart applies the staged runs that
 it does not include, so no run is applied twice or left out, whatever has
 been removed from staging or arrived late since.  Refused runs are appended
 to a ``rejected`` log with their violations (a run is logged again only if a
-stop fell between logging and publishing).
+stop fell between logging and publishing it).
 """
 
 from __future__ import annotations
@@ -39,13 +39,17 @@ def _load(spark: SparkSession, staged: DataFrame, start: DataFrame, root: str,
     count = pending.count()
     if not count and warehouse.latest_entry(spark, table) is None:
         warehouse.publish(start.select(*columns), table, runs=applied)
+    if count:
+        # Checked once for all chunks.
+        staged = staged.join(pending.select("run_id", "run_ord"), "run_id")
+        staging.rejected_runs(staged).write.mode("append").parquet(os.path.join(root, "rejected"))
+        valid = materialize(staging.valid_rows(staged))
     for first in range(1, count + 1, runs_per_publish):
-        chunk = pending.where(F.col("run_ord").between(first, first + runs_per_publish - 1))
-        rows = staged.join(chunk.select("run_id"), "run_id", "left_semi")
-        staging.rejected_runs(rows).write.mode("append").parquet(os.path.join(root, "rejected"))
+        in_chunk = F.col("run_ord").between(first, first + runs_per_publish - 1)
+        chunk, rows = pending.where(in_chunk), valid.where(in_chunk).drop("run_ord")
         base = warehouse.read_current(spark, table, schema)
         base = (start if base is None else base).select(*columns)
-        loaded = apply(base, staging.valid_rows(rows), chunk, applied)
+        loaded = apply(base, rows, chunk, applied)
         warehouse.publish(loaded.select(*columns), table, runs=applied.union(chunk.select("run_id", "run_ts")))
         applied = warehouse.applied_runs(spark, table)
     return warehouse.read_current(spark, table, schema).select(*columns)
@@ -79,7 +83,7 @@ REPLAY_SCHEMA = T.StructType([
     T.StructField("fecha_inicio", T.DateType()),
     T.StructField("fecha_fin", T.DateType()),
     T.StructField("es_actual", T.BooleanType()),
-    T.StructField("copies", T.DoubleType()),
+    T.StructField("copies", T.StringType()),
 ])
 _ATTRS = ["casa", "moneda", "compra", "venta", "fecha_inicio", "fecha_fin", "es_actual"]
 
@@ -95,11 +99,11 @@ def _differs(a, b) -> bool:
 def _replay_key(rows: list[dict]) -> list[dict]:
     """Run the literal two-step load for one id over its staged rows, counting identical versions."""
     ident = rows[0]["id"]
-    table = [{a: r[a] for a in _ATTRS + ["copies"]} for r in rows if r["kind"] == 0]
+    table = [{a: r[a] for a in _ATTRS} | {"copies": int(r["copies"])} for r in rows if r["kind"] == 0]
     for s in (r for r in rows if r["kind"] == 1):
         if not table:
             table.append({"casa": s["casa"], "moneda": s["moneda"], "compra": s["compra"], "venta": s["venta"],
-                          "fecha_inicio": s["fecha"], "fecha_fin": None, "es_actual": True, "copies": 1.0})
+                          "fecha_inicio": s["fecha"], "fecha_fin": None, "es_actual": True, "copies": 1})
         else:
             for r in table:
                 if r["es_actual"] and _differs(s["venta"], r["venta"]):
@@ -116,7 +120,7 @@ def _replay_key(rows: list[dict]) -> list[dict]:
             else:
                 merged[k] = r
         table = list(merged.values())
-    return [{"id": ident, **r} for r in table]
+    return [{"id": ident, **r, "copies": str(r["copies"])} for r in table]
 
 
 def literal_replay(spark: SparkSession, staged: DataFrame, history: DataFrame, root: str) -> DataFrame:
@@ -125,22 +129,23 @@ def literal_replay(spark: SparkSession, staged: DataFrame, history: DataFrame, r
     The literal load adds one open version per differing closed version,
     so a key's rows can double with every price change; the result is
     therefore kept as distinct versions with their number of ``copies``
-    rather than one row per copy.  Surrogate keys are not reproduced.
+    rather than one row per copy.  The number outgrows every numeric type, so
+    it is written out in digits.  Surrogate keys are not reproduced.
     """
     order = staging.runs(staged)
     valid = staging.valid_rows(staged).join(order.select("run_id", "run_ord"), "run_id")
     rows = valid.select("id", "casa", "moneda", "compra", "venta", F.lit(None).cast("date").alias("fecha_inicio"),
                         F.lit(None).cast("date").alias("fecha_fin"), F.lit(None).cast("boolean").alias("es_actual"),
-                        F.lit(None).cast("double").alias("copies"), F.lit(1).alias("kind"), "run_ord",
+                        F.lit(None).cast("string").alias("copies"), F.lit(1).alias("kind"), "run_ord",
                         F.to_date("run_ts").alias("run_date"), "fecha")
     touched = rows.select("id").distinct()
     versions = history.join(touched, "id", "left_semi").select(
         "id", "casa", "moneda", "compra", "venta", "fecha_inicio", "fecha_fin", "es_actual",
-        F.lit(1.0).alias("copies"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("run_ord"),
+        F.lit("1").alias("copies"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("run_ord"),
         F.lit(None).cast("date").alias("run_date"), F.lit(None).cast("date").alias("fecha"))
     replayed = fold_by_key(versions.unionByName(rows), "id", ["kind", "run_ord"], _replay_key, REPLAY_SCHEMA)
     untouched = history.join(touched, "id", "left_anti").select(
-        "id", *_ATTRS, F.lit(1.0).alias("copies"))
+        "id", *_ATTRS, F.lit("1").alias("copies"))
     out = os.path.join(root, f"replay-{uuid.uuid4().hex[:12]}")
     untouched.unionByName(replayed).write.mode("errorifexists").parquet(out)
     return spark.read.schema(REPLAY_SCHEMA).parquet(out)

@@ -36,10 +36,10 @@ def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Incremental-mode landing from the response stream with per-key state."""
+    """Incremental-mode landing from the response stream, continuing from each key's latest appended quote."""
     out = workspace(spark, "stream-incremental")
     ingest.incremental_extract(spark, stream_path(folder, API_RESPONSES), read_table(spark, folder, RATE_FEEDS), out)
-    return spark.read.parquet(f"{out}/data").select(*ingest.INCREMENTAL_COLUMNS)
+    return ingest.read_incremental(spark, out)
 
 
 def stream_latest_rates(spark: SparkSession, folder: str) -> DataFrame:

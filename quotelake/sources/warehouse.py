@@ -88,6 +88,19 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(entry.path)
 
 
+def published_through(spark: SparkSession, root: str, run: int) -> bool:
+    """True if the table at ``root`` has a snapshot of ``run`` or a later one."""
+    entry = latest_entry(spark, root)
+    return entry is not None and entry.last_run is not None and entry.last_run >= run
+
+
+def read_parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All snapshots of the table at ``root`` together, for a table that each run adds its own part to."""
+    manifest = read_manifest(spark, root)
+    paths = [r.path for r in manifest.select("path").collect()] if manifest is not None else []
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def applied_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs that the current snapshot of the table at ``root`` includes (none before the first publish)."""
     entry = latest_entry(spark, root)

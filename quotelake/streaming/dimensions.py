@@ -16,11 +16,6 @@ from quotelake.streaming.common import read_stream, run_until_caught_up
 from quotelake.tables import SCD1_COLUMNS, SCD1_SCHEMA, SCD2_COLUMNS, SCD2_SCHEMA, STAGED_SCHEMA
 
 
-def _already_published(spark: SparkSession, table: str, batch_id: int) -> bool:
-    entry = warehouse.latest_entry(spark, table)
-    return entry is not None and entry.last_run is not None and entry.last_run >= batch_id
-
-
 def latest_rates(spark: SparkSession, source: str, schema: T.StructType, out: str,
                  max_files_per_trigger: int | None = None) -> None:
     """Keep the newest quote of every (casa, moneda) from a stream of landed quotes.
@@ -35,7 +30,7 @@ def latest_rates(spark: SparkSession, source: str, schema: T.StructType, out: st
     table = os.path.join(out, "latest")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not _already_published(spark, table, batch_id):
+        if not warehouse.published_through(spark, table, batch_id):
             warehouse.publish(batch, table, last_run=batch_id, label=f"batch-{batch_id:010d}")
 
     run_until_caught_up(newest.writeStream.outputMode("complete").foreachBatch(publish)
@@ -48,7 +43,7 @@ def _load_runs(spark: SparkSession, source: str, start: DataFrame, out: str, app
     table = os.path.join(out, "dimension")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if _already_published(spark, table, batch_id):
+        if warehouse.published_through(spark, table, batch_id):
             return
         entry = warehouse.latest_entry(spark, table)
         base = warehouse.read_current(spark, table, schema) if entry else start
@@ -108,7 +103,7 @@ def quotes_to_dimensions(spark: SparkSession, source: str, schema: T.StructType,
         staged = materialize(targets.with_new_ids(targets.newest_quotes(batch, feeds, run_ts), before, versions))
         for table, columns, load_table, base in ((scd1_table, SCD1_COLUMNS, targets.load_current, before),
                                                  (scd2_table, SCD2_COLUMNS, targets.load_history, versions)):
-            if not _already_published(spark, table, batch_id):
+            if not warehouse.published_through(spark, table, batch_id):
                 warehouse.publish(load_table(base.select(*columns), staged).select(*columns), table,
                                   last_run=batch_id, label=f"batch-{batch_id:010d}")
 

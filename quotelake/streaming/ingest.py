@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quotelake.sources import responses
+from quotelake.operators import extract
+from quotelake.session import materialize
+from quotelake.sources import lake, responses, warehouse
 from quotelake.streaming.common import read_stream, run_until_caught_up
 from quotelake.tables import RESPONSE_SCHEMA
 
@@ -63,56 +63,41 @@ def read_feed_health(spark: SparkSession, out: str) -> DataFrame:
     return newest.select("feed", "window_start", "_u.responses", "_u.failed", "_u.quotes_valid")
 
 
-# Incremental landing keeps, per (feed, casa, moneda), the latest update
-# instant appended so far, in microseconds since the epoch.
-_STATE_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType())])
 INCREMENTAL_COLUMNS = ["response_id", "pos", "feed", "casa", "moneda", "compra", "venta",
                        "fechaActualizacion", "fecha", "hora"]
-_INCREMENTAL_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-    T.StructField("feed", T.StringType()), T.StructField("casa", T.StringType()),
-    T.StructField("moneda", T.StringType()), T.StructField("compra", T.DoubleType()),
-    T.StructField("venta", T.DoubleType()), T.StructField("fechaActualizacion", T.TimestampType()),
-    T.StructField("fecha", T.DateType()), T.StructField("hora", T.IntegerType()),
-])
-
-
-def _advance(key, batches, state):
-    """Append the quotes of one key whose instant passes everything appended before.
-
-    A key's rows of one micro-batch may come in several frames; they are
-    ordered together by (response_id, pos) before the scan.
-    """
-    frames = list(batches)
-    if not frames:
-        return
-    frame = pd.concat(frames, ignore_index=True).sort_values(["response_id", "pos"], kind="stable")
-    best = state.get[0] if state.exists else None
-    kept = []
-    for i, value in enumerate(frame["_micros"].tolist()):
-        if best is None or value > best:
-            best = value
-            kept.append(i)
-    if best is not None:
-        state.update((int(best),))
-    if kept:
-        yield frame.iloc[kept][INCREMENTAL_COLUMNS]
+INCREMENTAL_SCHEMA = T.StructType([lake.LANDED_SCHEMA[c] for c in INCREMENTAL_COLUMNS])
+NEWEST_SCHEMA = T.StructType([lake.LANDED_SCHEMA[c] for c in [*extract.INCREMENTAL_KEY, "fechaActualizacion"]])
 
 
 def incremental_extract(spark: SparkSession, source: str, feeds: DataFrame, out: str,
                         max_files_per_trigger: int | None = None) -> None:
-    """Land incremental-mode feeds from a response stream into ``out/data``.
+    """Land incremental-mode feeds from a response stream.
 
-    The appended maximum per key lives in the streaming state store, so a
-    restart from the checkpoint continues exactly where it stopped; the
-    file sink's log makes every appended quote land once.
+    Each micro-batch adds its part to ``out/appended`` and then brings
+    ``out/newest``, the latest appended update time of every key, up to date.
+    Both are published under the batch id, so a batch that is replayed after a
+    stop goes on where it ended, and nothing lands twice.  Within a batch, keys
+    with very many quotes are split over tasks.
     """
     stream = read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger)
     chosen = F.broadcast(feeds.where(F.col("mode") == "incremental").select("feed"))
-    quotes = (responses.valid_quotes(stream.join(chosen, "feed", "left_semi"))
-              .withColumn("_micros", F.unix_micros("fechaActualizacion")))
-    appended = quotes.groupBy("feed", "casa", "moneda").applyInPandasWithState(
-        _advance, _INCREMENTAL_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(appended.writeStream.format("parquet").outputMode("append")
-                        .option("path", os.path.join(out, "data"))
-                        .option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    appended, newest = os.path.join(out, "appended"), os.path.join(out, "newest")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        label, before = f"batch-{batch_id:010d}", warehouse.read_current(spark, newest, NEWEST_SCHEMA)
+        if not warehouse.published_through(spark, appended, batch_id):
+            quotes = materialize(responses.valid_quotes(batch.join(chosen, "feed", "left_semi")))  # the scan reads them several times
+            fresh = extract.incremental_append(quotes, before, order=["response_id", "pos"])
+            warehouse.publish(fresh.select(*INCREMENTAL_COLUMNS), appended, last_run=batch_id, label=label)
+        if not warehouse.published_through(spark, newest, batch_id):
+            part = warehouse.read_current(spark, appended, INCREMENTAL_SCHEMA).select(*NEWEST_SCHEMA.names)
+            known = part if before is None else before.unionByName(part)
+            latest = known.groupBy(*extract.INCREMENTAL_KEY).agg(F.max("fechaActualizacion").alias("fechaActualizacion"))
+            warehouse.publish(latest, newest, last_run=batch_id, label=label)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(land).option("checkpointLocation", os.path.join(out, "_checkpoint")))
+
+
+def read_incremental(spark: SparkSession, out: str) -> DataFrame:
+    """All quotes that the incremental stream has landed."""
+    return warehouse.read_parts(spark, os.path.join(out, "appended"), INCREMENTAL_SCHEMA)

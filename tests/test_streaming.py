@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import bronze as bronze_ops
 from quotelake.operators import scd1, scd2, staging
 from quotelake.operators.extract import incremental_append
-from quotelake.sources import responses
+from quotelake.sources import responses, warehouse
 from quotelake.streaming import dimensions, ingest as stream_ingest
 from quotelake.tables import SCD1_COLUMNS, SCD1_SCHEMA, SCD2_COLUMNS, SCD2_SCHEMA
 from tests.compare import assert_same_rows, rows_of_spark
@@ -47,13 +47,34 @@ def test_stream_incremental_extract_equals_batch(spark, request, which, scratch)
     out = os.path.join(scratch, "out")
     stream_ingest.incremental_extract(spark, source, feeds, out, max_files_per_trigger=1)
     stream_ingest.incremental_extract(spark, source, feeds, out, max_files_per_trigger=1)
-    got = spark.read.parquet(f"{out}/data").select(*stream_ingest.INCREMENTAL_COLUMNS)
+    got = stream_ingest.read_incremental(spark, out)
     # batch form, taken in response_id order
     quotes = responses.valid_quotes(raw).join(feeds.where("mode = 'incremental'").select("feed"), "feed", "left_semi")
     expected = incremental_append(quotes.withColumn("fetched_at", F.timestamp_seconds(F.col("response_id"))))
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected.select(*stream_ingest.INCREMENTAL_COLUMNS)))
 
 
+def test_incremental_batch_stopped_between_its_two_tables(spark, sf001, scratch, monkeypatch):
+    """The replayed batch keeps what it had appended and only brings the newest times up to date."""
+    raw = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    feeds = spark.read.parquet(f"{sf001}/rate_feeds.parquet")
+    source = _split_files(raw, os.path.join(scratch, "src"), 3, ["response_id"])
+    publish, calls = warehouse.publish, []
+
+    def stopping(df, root, **named):
+        calls.append(root)
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        return publish(df, root, **named)
+
+    monkeypatch.setattr(warehouse, "publish", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        stream_ingest.incremental_extract(spark, source, feeds, f"{scratch}/a", max_files_per_trigger=1)
+    stream_ingest.incremental_extract(spark, source, feeds, f"{scratch}/a", max_files_per_trigger=1)
+    stream_ingest.incremental_extract(spark, source, feeds, f"{scratch}/b")
+    assert_same_rows(*[rows_of_spark(stream_ingest.read_incremental(spark, f"{scratch}/{run}")) for run in "ab"])
+
+
 def test_stream_feed_health_counts(spark, sf001, scratch):
     raw = spark.read.parquet(f"{sf001}/api_responses.parquet")
     source = _split_files(raw, os.path.join(scratch, "src"), 3, ["response_id"])
@@ -145,7 +166,7 @@ def test_keys_straddling_arrow_batches(spark, sf001, scratch):
         source = _split_files(raw, os.path.join(scratch, "src"), 1, ["response_id"])
         out = os.path.join(scratch, "out")
         stream_ingest.incremental_extract(spark, source, feeds, out)
-        got = rows_of_spark(spark.read.parquet(f"{out}/data").select(*stream_ingest.INCREMENTAL_COLUMNS))
+        got = rows_of_spark(stream_ingest.read_incremental(spark, out))
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     assert_same_rows(small, normal, "fold across batches")

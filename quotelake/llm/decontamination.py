@@ -7,7 +7,8 @@ window's head selects the bucket of windows to try, and a direct comparison of
 bytes confirms each occurrence.
 
 Benchmarks are read in blocks of bounded size.  Each block is one pass over the
-documents, and passes follow each other without a shuffle.
+documents, and passes follow each other without a shuffle.  After a few of them
+the marked documents are written out, so memory doesn't grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.llm.batches import add_text_columns
+from quotelake.session import materialize
 
 WINDOW_WORDS = 13
 # Benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 8 << 20
+# Passes that one stage makes; their tables are all in memory at once.
+STAGE_BLOCKS = 4
 # Bytes of a block in the shift tables.
 BLOCK = 8
 # Length of the stretch of text that one of the parallel searches walks over.
@@ -198,6 +202,8 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, text: str = "tex
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         search = WindowSearch([(r.id, r.text.encode() if r.text else None) for r in rows], window_words)
         out = add_text_columns(out, [text, "hit_spans", "hit_items"], fields, _marker(search))
+        if (block + 1) % STAGE_BLOCKS == 0 and block + 1 < blocks:
+            out = materialize(out)
     return out
 
 

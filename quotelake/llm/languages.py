@@ -21,6 +21,8 @@ from quotelake.llm.batches import add_text_columns
 
 # Labelled texts per language that the machines are fitted on, about.
 SAMPLE_TEXTS = 300
+# The same for all languages together: training compares all texts with each other.
+MOST_TEXTS = 3000
 # Slots for the hashed sequences of one length.
 SLOTS = 4096
 SEQUENCES = (2, 3, 4)
@@ -143,7 +145,7 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
                     sample_texts: int = SAMPLE_TEXTS, families: dict[str, list[str]] = FAMILIES) -> LanguageModel:
     """Fit the machines on about ``sample_texts`` texts of each language, chosen by a hash of the id.
 
-    Rows without a text or language are not learned from.  With no labelled row
+    With many languages each gives fewer, MOST_TEXTS or so together.  Rows without a text or language are not learned from.  With no labelled row
     at all every text is undetermined.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(doc_id).alias("place")).where(
@@ -151,7 +153,8 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
     counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel(np.zeros((0, SLOTS * len(SEQUENCES))), np.array([], dtype=object), families)
-    parts = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, max(1, n // sample_texts))])
+    share = max(1, min(sample_texts, MOST_TEXTS // len(counts)))
+    parts = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, max(1, n // share))])
     sample = known.where(F.pmod("place", F.element_at(parts, F.col("lang"))) == 0)
     rows = add_text_columns(sample, ["text"], [T.StructField("features", T.BinaryType())], _features).select("lang", "features").collect()
     rows.sort(key=lambda r: (r.lang, bytes(r.features)))

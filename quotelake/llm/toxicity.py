@@ -22,6 +22,8 @@ from quotelake.llm.decontamination import words
 # Labelled texts per label that the network is fitted on, about; texts with more words than this are not fitted on.
 SAMPLE_TEXTS = 3000
 SAMPLE_WORDS = 5000
+# The same for texts with few blanks.
+SAMPLE_BYTES = 1 << 16
 
 # Bytes of a word's beginnings that are hashed beside the whole word.
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -200,8 +202,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
                    sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Fit the network on about ``sample_texts`` labelled texts of either label, chosen by a hash of the id.
 
-    Rows without an id, text or label, and texts with over SAMPLE_WORDS blanks,
-    are not learned from.  The chosen labels are few, so they are sent to the
+    Rows without an id, text or label, and texts with over SAMPLE_WORDS blanks
+    or SAMPLE_BYTES bytes, are not learned from.  The chosen labels are few, so they are sent to the
     documents.  Without both labels every text gets the same score, below one half.
     """
     given = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).where("_id is not null and _label is not null").distinct()
@@ -211,7 +213,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
         part = F.when(F.col("_label") == value, -(-count // sample_texts)).otherwise(part)
     chosen = given.where(F.pmod(F.xxhash64("_id"), part) == 0)
     known = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).where("text is not null")
-    known = known.where(F.length("text") - F.length(F.replace("text", F.lit(" "))) <= SAMPLE_WORDS)
+    known = known.where(F.octet_length("text") <= SAMPLE_BYTES).where(F.length("text") - F.length(F.replace("text", F.lit(" "))) <= SAMPLE_WORDS)
     rows = add_text_columns(known.join(F.broadcast(chosen), "_id"), ["text"], [T.StructField("words", T.BinaryType())], _plain).select(
         "_id", "_label", "words").collect()
     rows.sort(key=lambda r: (r["_id"], r["_label"], bytes(r.words)))

@@ -1,4 +1,5 @@
-"""Reports on sell prices over time: monthly averages, the gap to the official price, and late corrections.
+"""Reports on sell prices over time: monthly averages, the gap to the official price, late
+corrections, and feeds that disagree.
 
 Rows with equal ``seq`` are copies of one quote and count once.  Quotes without
 a sell price don't count.  Where a report speaks of quote *types*, names that
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.prices import is_missing_price
 from quotelake.functions.text import normalized_key
 from quotelake.functions.timeparts import utc_date
-from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, add_splits, with_neighbours
+from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, KEY, SPLIT, add_splits, with_neighbours
 
 MICROS_PER_HOUR = 3_600_000_000
 OFFICIAL = "official"
@@ -91,3 +92,52 @@ def close_restatements(bronze: DataFrame, published_at: dt.timedelta = dt.timede
     return closes.where(~F.col("_then.venta").eqNullSafe(F.col("_now.venta"))).select(
         "casa", "moneda", "fecha", F.col("_then.venta").alias("published_venta"), F.col("_now.venta").alias("final_venta"),
         "late_quotes", F.col("_now.landed_at").alias("settled_at"))
+
+
+def feed_disagreement(bronze: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """How long, and by how much at most, the prices of two feeds differed for the same type and currency.
+
+    A feed's price holds until its next quote, the last one to the newest update
+    time of the whole table.  Every instant with quotes carries the price of each
+    feed before and after it, one column per configured feed.  Hours add up from
+    the changes alone: what begins at an instant counts from there to the end,
+    and what ends there is taken off again.
+    """
+    feeds = sorted(r.feed for r in bronze.select("feed").distinct().collect() if r.feed is not None)
+    price = [f"_price{i}" for i in range(len(feeds))]
+    newest = bronze.agg(F.unix_micros(F.max("fechaActualizacion")).alias("_newest"))
+    instants = (_priced(bronze).where("fechaActualizacion is not null")
+                .groupBy(normalized_key("casa").alias("casa"), "moneda", "fechaActualizacion")
+                .agg(*[F.max(F.when(F.col("feed") == f, F.struct("seq", "venta")))["venta"].alias(p)
+                       for f, p in zip(feeds, price)]))
+    split = add_splits(instants, ["casa", "moneda"], "fechaActualizacion", target_rows)
+    summary = split.groupBy(KEY, SPLIT).agg(*[
+        F.max(F.when(F.col(p).isNotNull(), F.struct("fechaActualizacion", p)))[p].alias(p) for p in price])
+    earlier = Window.partitionBy(KEY).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(KEY, SPLIT, F.array(*[F.last(p, ignorenulls=True).over(earlier) for p in price]).alias("_carried"))
+    order = Window.partitionBy(KEY, SPLIT).orderBy("fechaActualizacion")
+
+    def held(until: int) -> Column:
+        frame = order.rowsBetween(Window.unboundedPreceding, until)
+        return F.array(*[F.coalesce(F.last(p, ignorenulls=True).over(frame), F.col("_carried")[i]) for i, p in enumerate(price)])
+
+    states = split.join(carried, [KEY, SPLIT]).select(
+        "casa", "moneda", "fechaActualizacion", F.array(*price).alias("_new"), held(-1).alias("_was"), held(0).alias("_now"))
+    pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for b in range(len(feeds)) for a in range(b)])
+    moved = F.filter(pairs.cast("array<struct<a:int,b:int>>"), lambda p: (
+        (F.get("_new", p["a"]).isNotNull() | F.get("_new", p["b"]).isNotNull())
+        & F.get("_now", p["a"]).isNotNull() & F.get("_now", p["b"]).isNotNull()))
+    changes = states.select("*", F.explode(moved).alias("_pair")).crossJoin(F.broadcast(newest))
+    now, was = ([F.get(state, F.col(f"_pair.{side}")) for side in "ab"] for state in ("_now", "_was"))
+    # Added up as decimals: the parts of a busy pair outgrow a long before they cancel out.
+    left = (F.col("_newest") - F.unix_micros("fechaActualizacion")).cast("decimal(20,0)")
+    differ, differed = now[0] != now[1], F.coalesce(was[0] != was[1], F.lit(False))
+    names = F.array(*[F.lit(f) for f in feeds]).cast("array<string>")
+    return (changes.groupBy("casa", "moneda", "_pair").agg(
+                (F.sum(F.when(was[0].isNull() | was[1].isNull(), left)).cast("double") / MICROS_PER_HOUR).alias("hours_both"),
+                (F.coalesce(F.sum(F.when(differ & ~differed, left).when(~differ & differed, -left)), F.lit(0)).cast("double")
+                 / MICROS_PER_HOUR).alias("hours_differ"),
+                F.coalesce(F.max(F.when(differ & (left > 0), F.abs(now[0] - now[1]))), F.lit(0.0)).alias("max_gap"))
+            .where("hours_both > 0")
+            .select("casa", "moneda", F.get(names, F.col("_pair.a")).alias("feed_a"), F.get(names, F.col("_pair.b")).alias("feed_b"),
+                    "hours_both", "hours_differ", "max_gap"))

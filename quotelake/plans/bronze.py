@@ -219,7 +219,7 @@ def monthly_average_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 # Priced quotes, copies once, with the quote type in place of the name as written.
 _TYPED_QUOTES_SQL = """
-typed AS (SELECT DISTINCT ON (seq) seq, moneda, fecha, fechaActualizacion, venta,
+typed AS (SELECT DISTINCT ON (seq) seq, feed, moneda, fecha, fechaActualizacion, venta,
                  lower(regexp_replace(casa, '^[\\s\\x0B\\x{85}\\p{Z}]+|[\\s\\x0B\\x{85}\\p{Z}]+$', '', 'g')) AS casa
           FROM bronze_quotes WHERE venta IS NOT NULL AND NOT isnan(venta) ORDER BY seq)
 """
@@ -270,6 +270,26 @@ FROM q GROUP BY casa, moneda, fecha HAVING published_venta IS DISTINCT FROM fina
 """
 
 
+def feed_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How long and by how much the sell prices of two feeds differed for the same quote type and currency."""
+    return rates.feed_disagreement(_bronze(spark, folder))
+
+
+FEED_DISAGREEMENT_SQL = f"""
+WITH {_TYPED_QUOTES_SQL},
+held AS (SELECT *, epoch_us(fechaActualizacion) AS a, epoch_us(coalesce(lead(fechaActualizacion) OVER (
+                PARTITION BY casa, moneda, feed ORDER BY fechaActualizacion, seq),
+                (SELECT max(fechaActualizacion) FROM bronze_quotes))) AS b FROM typed),
+shared AS (SELECT x.casa, x.moneda, x.feed AS feed_a, y.feed AS feed_b, least(x.b, y.b) - greatest(x.a, y.a) AS us,
+                x.venta <> y.venta AS differ, abs(x.venta - y.venta) AS gap
+         FROM held x JOIN held y ON x.casa IS NOT DISTINCT FROM y.casa AND x.moneda IS NOT DISTINCT FROM y.moneda
+              AND x.feed < y.feed AND x.a < y.b AND y.a < x.b AND x.a < x.b AND y.a < y.b)
+SELECT casa, moneda, feed_a, feed_b, sum(us) / 3.6e9 AS hours_both, coalesce(sum(us) FILTER (WHERE differ), 0) / 3.6e9 AS hours_differ,
+       max(gap) AS max_gap
+FROM shared GROUP BY ALL
+"""
+
+
 def refused_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Landed quotes whose text no dimension can hold, with the reason."""
     return targets.refused_quotes(_bronze(spark, folder))

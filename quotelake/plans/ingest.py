@@ -11,7 +11,7 @@ from quotelake.operators import extract
 from quotelake.operators.numbering import dense_number
 from quotelake.plans.workspace import workspace
 from quotelake.session import materialize, spread_small_input
-from quotelake.sources import http, lake, responses
+from quotelake.sources import fields, http, lake, responses
 from quotelake.tables import API_RESPONSES, RATE_FEEDS, RESPONSE_SCHEMA, read_table
 
 LANDED = responses.LANDED_COLUMNS
@@ -141,6 +141,17 @@ def payload_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return responses.field_inventory(_responses(spark, folder))
 
 
+def land_every_field(spark: SparkSession, folder: str, landings: int = 3, target: str | None = None) -> DataFrame:
+    """Every field of every quote object, landed in several runs in one lake whose recorded schema widens."""
+    fetched = _responses(spark, folder)
+    borders = fetched.approxQuantile("response_id", [i / landings for i in range(1, landings)], 0.01)
+    run = sum((F.when(F.col("response_id") > b, 1).otherwise(0) for b in borders), F.lit(0))
+    field_lake = fields.field_lake(spark, workspace(spark, "fields", target))
+    for i in range(landings):
+        fields.land_fields(field_lake, fetched.where(run == i))
+    return fields.read_fields(field_lake)
+
+
 def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Daily per-feed fetches, failures, valid and quarantined quotes."""
     counts = responses.health_counts(_responses(spark, folder), utc_date("fetched_at"))

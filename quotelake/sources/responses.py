@@ -204,7 +204,7 @@ def time_parts(responses: DataFrame) -> DataFrame:
                       ["response_id", F.col("pos").cast("int").alias("pos"), "ts", "fecha", "hora"])
 
 
-def _json_type(kind: Column) -> Column:
+def json_type(kind: Column) -> Column:
     return (F.when(kind == "STRING", F.lit("string"))
             .when(is_number_kind(kind), F.lit("number"))
             .when(kind == "BOOLEAN", F.lit("boolean"))
@@ -214,33 +214,48 @@ def _json_type(kind: Column) -> Column:
             .otherwise(F.lower(kind)))
 
 
-def field_inventory(responses: DataFrame) -> DataFrame:
-    """Count, per dotted field path and JSON type, the quote objects holding it.
+def walk_fields(objects: DataFrame, ids: list[str]) -> DataFrame:
+    """Every field in the quote objects ``elem``, at any depth: ``ids``, dotted ``path``, ``kind`` and ``value`` (variant).
 
-    Nested objects are walked level by level (their fields get dotted
-    paths); array contents are not walked.  Walking stops when a level has
-    no nested object left.
+    Nested objects are walked level by level; array contents are not walked.
+    Walking stops when a level has no nested object left.
     """
-    elements = response_elements(classify_responses(responses))
-    # Parsed once: every level of the walk reads the stored objects instead of re-parsing bodies.
-    objects = materialize(elements.where(json_kind(F.col("elem")) == "OBJECT").select("elem"))
-    frontier = objects.select(F.lit("").alias("_prefix"), F.col("elem").alias("_obj"))
+    frontier = objects.select(*ids, F.lit("").alias("_prefix"), F.col("elem").alias("_obj"))
     levels = []
     while True:
         fields = frontier.select(
-            "_prefix", F.explode(F.try_variant_get(F.col("_obj"), "$", "map<string,variant>")).alias("_name", "_value"))
-        fields = fields.select(F.concat("_prefix", "_name").alias("path"), json_kind(F.col("_value")).alias("_kind"),
-                               "_value")
-        levels.append(fields.select("path", _json_type(F.col("_kind")).alias("json_type")))
+            *ids, "_prefix", F.explode(F.try_variant_get(F.col("_obj"), "$", "map<string,variant>")).alias("_name", "value"))
+        fields = fields.select(*ids, F.concat("_prefix", "_name").alias("path"), json_kind(F.col("value")).alias("kind"), "value")
+        levels.append(fields)
         # Written out, so that a level is not derived again from all levels above it.
-        frontier = materialize(fields.where(F.col("_kind") == "OBJECT").select(
-            F.concat("path", F.lit(".")).alias("_prefix"), F.col("_value").alias("_obj")))
+        frontier = materialize(fields.where(F.col("kind") == "OBJECT").select(
+            *ids, F.concat("path", F.lit(".")).alias("_prefix"), F.col("value").alias("_obj")))
         if frontier.isEmpty():
             break
     found = levels[0]
     for level in levels[1:]:
         found = found.unionByName(level)
-    return found.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("quotes"))
+    return found
+
+
+def field_inventory(responses: DataFrame) -> DataFrame:
+    """Count, per dotted field path and JSON type, the quote objects holding it."""
+    elements = response_elements(classify_responses(responses))
+    # Parsed once: every level of the walk reads the stored objects instead of re-parsing bodies.
+    objects = materialize(elements.where(json_kind(F.col("elem")) == "OBJECT").select("elem"))
+    fields = walk_fields(objects, []).select("path", json_type(F.col("kind")).alias("json_type"))
+    return fields.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("quotes"))
+
+
+def object_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quote objects, quarantine rows) of a batch, whatever fields the objects have; parsed once."""
+    classified = classify_responses(responses).withColumnRenamed("reason", "_failure")
+    exploded = classified.select("response_id", "good", "_failure", F.posexplode_outer(_elements()).alias("pos", "elem"))
+    rows = materialize(exploded.where(~F.col("good") | F.col("pos").isNotNull()))
+    is_object = F.coalesce(json_kind(F.col("elem")) == "OBJECT", F.lit(False))
+    return (rows.where(F.col("good") & is_object).select("response_id", "pos", "elem"),
+            rows.where(~(F.col("good") & is_object)).select(
+                "response_id", "pos", F.coalesce("_failure", F.lit(BAD_JSON)).alias("reason")))
 
 
 def duplicate_bodies(responses: DataFrame) -> DataFrame:

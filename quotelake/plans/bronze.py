@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import bronze as ops
-from quotelake.operators import market, rates, targets
+from quotelake.operators import bitemporal, market, rates, targets
 from quotelake.plans.workspace import workspace
 from quotelake.sources import lake
 from quotelake.tables import BRONZE_QUOTES, RATE_FEEDS, read_table
@@ -270,6 +270,27 @@ FROM q GROUP BY casa, moneda, fecha HAVING published_venta IS DISTINCT FROM fina
 """
 
 
+def bitemporal_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sell price was valid at any time, as known at any other time."""
+    return bitemporal.bitemporal_rates(_bronze(spark, folder))
+
+
+BITEMPORAL_RATES_SQL = """
+WITH q AS (SELECT DISTINCT ON (seq) casa, moneda, seq, venta, fechaActualizacion AS t, landed_at AS k
+           FROM bronze_quotes WHERE venta IS NOT NULL AND NOT isnan(venta) ORDER BY seq),
+ends AS (SELECT casa, moneda, seq, venta, t, k, NULL AS e FROM q
+         UNION ALL
+         SELECT a.casa, a.moneda, a.seq, a.venta, a.t, greatest(a.k, b.k), b.t
+         FROM q a JOIN q b ON a.casa IS NOT DISTINCT FROM b.casa AND a.moneda IS NOT DISTINCT FROM b.moneda
+              AND (b.t > a.t OR (b.t = a.t AND b.seq > a.seq))),
+known AS (SELECT casa, moneda, seq, venta, t, k, min(e) OVER (PARTITION BY seq ORDER BY k) AS e FROM ends),
+spans AS (SELECT casa, moneda, seq, venta, t, e, min(k) AS k FROM known GROUP BY ALL),
+closed AS (SELECT *, lead(k) OVER (PARTITION BY seq ORDER BY k) AS until FROM spans)
+SELECT casa, moneda, seq, venta, t AS valid_from, e AS valid_to, k AS known_from, until AS known_to
+FROM closed WHERE e IS NULL OR e > t
+"""
+
+
 def feed_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """How long and by how much the sell prices of two feeds differed for the same quote type and currency."""
     return rates.feed_disagreement(_bronze(spark, folder))

@@ -62,9 +62,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     # The JSON parser ignores what follows the first value. The end mark is read as the second element of a list only
     # if the body is exactly one value. Of repeated keys in an object the last one counts, as in most parsers.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]')))
-    doc = F.when(F.try_variant_get(marked, "$[1]", "string") == END_MARK, F.variant_get(marked, "$[0]", "variant"))
-    parsed = responses.withColumn("doc", F.when(is_2xx(F.col("status")), doc))
+    body = F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]'))
+    marked = F.when(is_2xx(F.col("status")), F.try_parse_json(body))
+    # Through a generator, so that what reads the document later doesn't parse the body again (see rows_where).
+    once = responses.select("*", F.inline(F.array(F.struct(marked.alias("_marked")))))
+    ends = F.try_variant_get("_marked", "$[1]", "string") == END_MARK
+    parsed = once.withColumn("doc", F.when(ends, F.variant_get("_marked", "$[0]", "variant"))).drop("_marked")
     kind = json_kind(F.col("doc"))
     shaped = F.coalesce(kind.isin("OBJECT", "ARRAY"), F.lit(False))
     reason = (F.when(F.col("status").isNull(), F.lit(NO_RESPONSE))

@@ -50,3 +50,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert set(re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)) == {"struct<seq:bigint,feed:string>", "struct<feed:string>"}
     plan = _plan(dimensions.key_violations(spark, sf001))
     assert "ReadSchema: struct<run_id:bigint,id:bigint>" in plan
+
+
+@pytest.mark.parametrize("job", [ingest.json_flatten, ingest.update_time_parts, ingest.feed_health], ids=lambda j: j.__name__)
+def test_bodies_are_parsed_once(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1

@@ -7,9 +7,11 @@ with more than ``target_rows`` rows is first cut into *splits*: contiguous
 ranges of its ordering value that hold about equally many rows.  Only the
 list of these keys meets the rows, as a broadcast, so no row is shuffled by
 its key alone.  Windows run per (key, split); the few rows that need a
-neighbour from another split get it from a per-split summary table (one row
-per split), which is small and joined on (key, split).  All other keys get a
-single split and behave exactly like a plain window.
+neighbour from another split get it from a summary of the cut keys (one row
+per split).  It is small, so it is broadcast and meets the rows after the
+window: rows are sorted once, and the sort holds nothing but their own
+columns.  All other keys stay in one piece and behave exactly like a plain
+window.
 """
 
 from __future__ import annotations
@@ -18,7 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_TARGET_ROWS = 2_000_000
+from quotelake.session import shuffle_partitions
+
+# A task holds a split twice, to sort it and to scan it: about 150 MB with ten short columns.
+DEFAULT_TARGET_ROWS = 500_000
 # Most splits of one key (a power of two); a key with more rows than this many targets gets larger splits.
 MOST_SPLITS = 2048
 
@@ -70,7 +75,7 @@ def _borders_below(x: Column) -> Column:
 
 
 def add_splits(df: DataFrame, keys: list[str], split_on: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Add ``_key`` (struct of ``keys``, null-safe) and ``_split``.
+    """Add ``_key`` (struct of ``keys``, null-safe) and ``_split``: from 1 in keys that are cut, 0 in all others.
 
     ``split_on`` must name the leading ordering column (timestamp, date or
     integral), so splits follow the order: equal values share a split, and
@@ -78,10 +83,33 @@ def add_splits(df: DataFrame, keys: list[str], split_on: str, target_rows: int =
     """
     keyed = df.withColumns({KEY: key_struct(keys), "_x": _as_long(df, split_on)})
     joined = keyed.join(F.broadcast(_split_borders(keyed, target_rows)), KEY, "left")
-    split = F.when(F.col("_borders").isNull(), F.lit(0)).otherwise(_borders_below(F.col("_x")))
+    split = F.when(F.col("_borders").isNull(), F.lit(0)).otherwise(_borders_below(F.col("_x")) + 1)
     return joined.withColumn(SPLIT, split).drop("_x", "_borders")
 
 
+def per_split(split_df: DataFrame, **values: Column) -> DataFrame:
+    """Aggregates of every split of the keys that are cut; keys in one piece need none."""
+    return split_df.where(F.col(SPLIT) > 0).groupBy(KEY, SPLIT).agg(*[v.alias(name) for name, v in values.items()])
+
+
+def dealt_by_split(split_df: DataFrame) -> DataFrame:
+    """Shuffle rows for windows over key and split, into as many partitions as the session names.
+
+    Left to itself, adaptive execution merges partitions by their compressed size.  Sorted
+    rows take many times that in memory, so a task would hold millions of them.
+    """
+    return split_df.repartition(shuffle_partitions(split_df.sparkSession), KEY, SPLIT)
+
+
+def beside_splits(scanned: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join what a row's split needs to know of the key's other splits; null in keys that are in one piece.
+
+    The key columns are read from ``_key`` from here on, so that a sort below doesn't hold them twice.
+    """
+    keys = {k: F.col(KEY)[k] for k in scanned.schema[KEY].dataType.names if k in scanned.columns}
+    return scanned.withColumns(keys).join(F.broadcast(summary), [KEY, SPLIT], "left")
+
+
 def with_neighbours(split_df: DataFrame, order: list[str], values: list[str],
                     prev: bool = True, nxt: bool = False) -> DataFrame:
     """Add ``_prev`` / ``_next``: struct(order..., values...) of the adjacent row of the same key.
@@ -89,21 +117,23 @@ def with_neighbours(split_df: DataFrame, order: list[str], values: list[str],
     ``split_df`` comes from :func:`add_splits`.  Rows tied on the full order
     are adjacent in an unspecified order.
     """
-    fields = [F.col(c) for c in order + values]
-    summary = split_df.groupBy(KEY, SPLIT).agg(F.min(F.struct(*fields)).alias("_first"),
-                                               F.max(F.struct(*fields)).alias("_last"))
-    by_split = Window.partitionBy(KEY).orderBy(SPLIT)
-    summary = summary.select(KEY, SPLIT,
-                             F.lag("_last").over(by_split).alias("_prev_split_last"),
-                             F.lead("_first").over(by_split).alias("_next_split_first"))
-    joined = split_df.join(summary, [KEY, SPLIT])
-    w = Window.partitionBy(KEY, SPLIT).orderBy(*[F.col(c) for c in order])
+    fields = order + values
     row = F.struct(*fields)
-    if prev:
-        joined = joined.withColumn("_prev", F.coalesce(F.lag(row).over(w), F.col("_prev_split_last")))
+    by_split = Window.partitionBy(KEY).orderBy(SPLIT)
+    summary = per_split(split_df, _first=F.min(row), _last=F.max(row)).select(
+        KEY, SPLIT, F.lag("_last").over(by_split).alias("_prev_split"), F.lead("_first").over(by_split).alias("_next_split"))
+    w = Window.partitionBy(KEY, SPLIT).orderBy(*order)
+
+    def adjacent(step) -> Column:
+        # Field by field: a struct would be sorted along with every row.
+        return F.when(step(F.lit(1)).over(w).isNotNull(), F.struct(*[step(c).over(w).alias(c) for c in fields]))
+
+    wanted = {"_prev": F.lag} if prev else {}
     if nxt:
-        joined = joined.withColumn("_next", F.coalesce(F.lead(row).over(w), F.col("_next_split_first")))
-    return joined.drop("_prev_split_last", "_next_split_first")
+        wanted["_next"] = F.lead
+    joined = beside_splits(dealt_by_split(split_df).withColumns({name: adjacent(step) for name, step in wanted.items()}), summary)
+    return (joined.withColumns({name: F.coalesce(name, f"{name}_split") for name in wanted})
+            .drop("_prev_split", "_next_split"))
 
 
 def with_running_max(split_df: DataFrame, order: list[str], value: str, out: str = "_prior_max") -> DataFrame:

@@ -76,3 +76,23 @@ def test_rows_are_not_shuffled_by_their_key_alone(spark, bronze):
     for line, below in zip(plan, plan[1:]):
         if re.search(r"Exchange hashpartitioning\(_key#\d+, \d+\)", line):
             assert "Aggregate" in below or "Window" in below or "Project" in below and "_last" in below, below
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", [market.price_history])
+def test_rows_are_not_sorted_for_a_join_as_well(large_tables, bronze, job):
+    """A task that sorts its rows for a join and again for the window needs twice the memory."""
+    assert "SortMergeJoin" not in job(bronze)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [market.price_history])
+def test_tasks_are_not_merged_by_compressed_size(spark, bronze, job):
+    assert job(bronze).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

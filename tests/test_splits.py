@@ -87,12 +87,12 @@ def large_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("job", [market.price_history])
+@pytest.mark.parametrize("job", [market.price_history, market.quote_changes])
 def test_rows_are_not_sorted_for_a_join_as_well(large_tables, bronze, job):
     """A task that sorts its rows for a join and again for the window needs twice the memory."""
     assert "SortMergeJoin" not in job(bronze)._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [market.price_history])
+@pytest.mark.parametrize("job", [market.price_history, market.quote_changes])
 def test_tasks_are_not_merged_by_compressed_size(spark, bronze, job):
     assert job(bronze).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

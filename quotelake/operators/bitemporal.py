@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import is_missing_price
-from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, KEY, SPLIT, add_splits, with_running_max
+from quotelake.operators.ordered import DEFAULT_TARGET_ROWS, KEY, SPLIT, add_splits, beside_splits, dealt_by_split, per_split, with_running_max
 from quotelake.session import materialize
 
 # A quote as placed in its list: update time in microseconds, landing order, sell price.
@@ -47,13 +47,16 @@ def _smaller_gaps(placed: DataFrame, target_rows: int) -> DataFrame:
     split = add_splits(placed.withColumn("_at", F.col("_quote.at")), GAP, "_at", target_rows)
     mark = F.when(F.col("_last"), F.col("_quote"))
     by_split = Window.partitionBy(KEY)
-    ends = split.groupBy(KEY, SPLIT).agg(F.min(mark).alias("_lowest"), F.max(mark).alias("_highest")).select(
+    ends = per_split(split, _lowest=F.min(mark), _highest=F.max(mark)).select(
         KEY, SPLIT, F.max("_highest").over(by_split.orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)).alias("_lower_split"),
         F.min("_lowest").over(by_split.orderBy(F.desc(SPLIT)).rowsBetween(Window.unboundedPreceding, -1)).alias("_upper_split"))
     inside = Window.partitionBy(KEY, SPLIT)
     upwards, downwards = (inside.orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in (F.asc("_quote"), F.desc("_quote")))
-    near = split.withColumns({"_lower": F.max(mark).over(upwards), "_upper": F.min(mark).over(downwards)}).where(~F.col("_last"))
-    return near.join(ends, [KEY, SPLIT]).select(
+    # Of the placed quotes only those right beside a row that isn't placed can be the nearest to one.
+    among = F.min("_last").over(inside.orderBy("_quote").rowsBetween(-1, 1))
+    lower = dealt_by_split(split).withColumns({"_lower": F.max(mark).over(upwards), "_among_placed": among}).where(~F.col("_among_placed"))
+    near = lower.withColumn("_upper", F.min(mark).over(downwards)).where(~F.col("_last"))
+    return beside_splits(near, ends).select(
         "casa", "moneda", "_landed", "_quote", F.coalesce("_lower", "_lower_split", "_below").alias("_below"),
         F.coalesce("_upper", "_upper_split", "_above").alias("_above"))
 

@@ -142,13 +142,11 @@ def with_running_max(split_df: DataFrame, order: list[str], value: str, out: str
     Ties on the full order count as before or after in an unspecified way;
     callers order on a unique column set.
     """
-    summary = split_df.groupBy(KEY, SPLIT).agg(F.max(value).alias("_split_max"))
     earlier_splits = Window.partitionBy(KEY).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(KEY, SPLIT, F.max("_split_max").over(earlier_splits).alias("_before_split"))
-    joined = split_df.join(summary, [KEY, SPLIT])
-    w = (Window.partitionBy(KEY, SPLIT).orderBy(*[F.col(c) for c in order])
-         .rowsBetween(Window.unboundedPreceding, -1))
-    local = F.max(value).over(w)
-    best = F.when(local.isNull(), F.col("_before_split")).when(
-        F.col("_before_split").isNull(), local).otherwise(F.greatest(local, F.col("_before_split")))
+    summary = per_split(split_df, _split_max=F.max(value)).select(
+        KEY, SPLIT, F.max("_split_max").over(earlier_splits).alias("_before_split"))
+    w = Window.partitionBy(KEY, SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = beside_splits(dealt_by_split(split_df).withColumn(out, F.max(value).over(w)), summary)
+    best = F.when(F.col(out).isNull(), F.col("_before_split")).when(
+        F.col("_before_split").isNull(), F.col(out)).otherwise(F.greatest(out, "_before_split"))
     return joined.withColumn(out, best).drop("_before_split")

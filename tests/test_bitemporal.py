@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from quotelake.operators import bitemporal
 from quotelake.operators.bitemporal import bitemporal_rates
 from quotelake.plans import bronze as jobs
 from tests.compare import assert_matches_sql
@@ -55,3 +56,17 @@ def test_one_row_for_any_two_times(spark, order):
 
 def test_empty_table(spark):
     assert bitemporal_rates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_pass_sorts_its_rows_for_a_join(spark, monkeypatch):
+    """Joins are planned as for large tables; the made-up quotes land out of order, so there are several passes."""
+    plans, write = [], bitemporal.materialize
+    monkeypatch.setattr(bitemporal, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quotes = [("a", "USD", i, float(i), _hour(at), _hour(i)) for i, at in enumerate([5, 1, 3])]
+        assert bitemporal_rates(spark.createDataFrame(quotes, SCHEMA)).count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) > 1 and not any("SortMergeJoin" in plan for plan in plans)

@@ -87,7 +87,7 @@ def large_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("job", [market.price_history, market.quote_changes])
+@pytest.mark.parametrize("job", [market.price_history, market.quote_changes, market.late_quotes])
 def test_rows_are_not_sorted_for_a_join_as_well(large_tables, bronze, job):
     """A task that sorts its rows for a join and again for the window needs twice the memory."""
     assert "SortMergeJoin" not in job(bronze)._jdf.queryExecution().executedPlan().toString()

@@ -99,9 +99,9 @@ def bitemporal_rates(bronze: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS)
         spans = spans.unionByName(found) if spans is not None else found
         if placed.where(~F.col("_last")).isEmpty():
             break
-        rows = _smaller_gaps(placed, target_rows).select(
+        rows = materialize(_smaller_gaps(placed, target_rows).select(
             "casa", "moneda", "_landed", _reversed(F.col("_quote")).alias("_quote"),
-            _reversed(F.col("_above")).alias("_below"), _reversed(F.col("_below")).alias("_above"))
+            _reversed(F.col("_above")).alias("_below"), _reversed(F.col("_below")).alias("_above")))
         backwards = not backwards
     known = spans.groupBy("casa", "moneda", "q", "until").agg(F.min("begun").alias("begun"), F.min("ended").alias("ended"))
     return known.where("ended is null or begun < ended").select(

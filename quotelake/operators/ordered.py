@@ -12,10 +12,15 @@ per split).  It is small, so it is broadcast and meets the rows after the
 window: rows are sorted once, and the sort holds nothing but their own
 columns.  All other keys stay in one piece and behave exactly like a plain
 window.
+
+Rows are counted as soon as the splits are asked for.  The count says into how
+many tasks they are dealt, so that more rows make more tasks, not larger ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,11 +29,15 @@ from quotelake.session import shuffle_partitions
 
 # A task holds a split twice, to sort it and to scan it: about 150 MB with ten short columns.
 DEFAULT_TARGET_ROWS = 500_000
+# Mean rows of a task at most.  Less than a split, since some tasks get two or three of these.
+TASK_ROWS = 250_000
 # Most splits of one key (a power of two); a key with more rows than this many targets gets larger splits.
 MOST_SPLITS = 2048
 
 KEY = "_key"
 SPLIT = "_split"
+# Metadata of the split column: how many tasks the rows need.
+TASKS = "tasks"
 
 
 def _as_long(df: DataFrame, name: str) -> Column:
@@ -79,12 +88,13 @@ def add_splits(df: DataFrame, keys: list[str], split_on: str, target_rows: int =
 
     ``split_on`` must name the leading ordering column (timestamp, date or
     integral), so splits follow the order: equal values share a split, and
-    nulls lie in the first one.
+    nulls lie in the first one.  The rows are counted at once, so ``df`` should be cheap to read again.
     """
     keyed = df.withColumns({KEY: key_struct(keys), "_x": _as_long(df, split_on)})
     joined = keyed.join(F.broadcast(_split_borders(keyed, target_rows)), KEY, "left")
     split = F.when(F.col("_borders").isNull(), F.lit(0)).otherwise(_borders_below(F.col("_x")) + 1)
-    return joined.withColumn(SPLIT, split).drop("_x", "_borders")
+    tasks = math.ceil(df.count() / TASK_ROWS)
+    return joined.withColumn(SPLIT, split).withMetadata(SPLIT, {TASKS: tasks}).drop("_x", "_borders")
 
 
 def per_split(split_df: DataFrame, **values: Column) -> DataFrame:
@@ -93,12 +103,13 @@ def per_split(split_df: DataFrame, **values: Column) -> DataFrame:
 
 
 def dealt_by_split(split_df: DataFrame) -> DataFrame:
-    """Shuffle rows for windows over key and split, into as many partitions as the session names.
+    """Shuffle rows for windows over key and split, into as many partitions as the session names, or more if the rows need them.
 
     Left to itself, adaptive execution merges partitions by their compressed size.  Sorted
     rows take many times that in memory, so a task would hold millions of them.
     """
-    return split_df.repartition(shuffle_partitions(split_df.sparkSession), KEY, SPLIT)
+    tasks = max(shuffle_partitions(split_df.sparkSession), split_df.schema[SPLIT].metadata[TASKS])
+    return split_df.repartition(tasks, KEY, SPLIT)
 
 
 def beside_splits(scanned: DataFrame, summary: DataFrame) -> DataFrame:

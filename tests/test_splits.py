@@ -96,3 +96,13 @@ def test_rows_are_not_sorted_for_a_join_as_well(large_tables, bronze, job):
 @pytest.mark.parametrize("job", [market.price_history, market.quote_changes])
 def test_tasks_are_not_merged_by_compressed_size(spark, bronze, job):
     assert job(bronze).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("job", [market.quote_changes])
+def test_more_quotes_make_more_tasks_not_larger_ones(spark, job):
+    quotes = spark.range(5_000_000).selectExpr(
+        "id AS seq", "'feed' AS feed", "string(id % 1000) AS casa", "'USD' AS moneda", "1.0D AS venta",
+        "timestamp_seconds(id) AS fechaActualizacion", "timestamp_seconds(id) AS landed_at")
+    plan = job(quotes)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(_key#\d+, _split#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt == ["20"]

@@ -98,7 +98,7 @@ def test_tasks_are_not_merged_by_compressed_size(spark, bronze, job):
     assert job(bronze).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job", [market.quote_changes])
+@pytest.mark.parametrize("job", [market.quote_changes, market.late_quotes])
 def test_more_quotes_make_more_tasks_not_larger_ones(spark, job):
     quotes = spark.range(5_000_000).selectExpr(
         "id AS seq", "'feed' AS feed", "string(id % 1000) AS casa", "'USD' AS moneda", "1.0D AS venta",

@@ -48,10 +48,9 @@ def late_quotes(bronze: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> Da
     """Quotes landed after a newer quote of the same key had already landed."""
     rows = bronze.select("seq", "feed", *QUOTE_KEY, "fechaActualizacion", "landed_at")
     split = add_splits(rows, QUOTE_KEY, "seq", target_rows)
-    scanned = with_running_max(split, ["seq"], "fechaActualizacion", out="newest_before")
-    late = scanned.where(F.col("newest_before") > F.col("fechaActualizacion"))
-    return (late.select("seq", "feed", *QUOTE_KEY, "fechaActualizacion", "landed_at", "newest_before")
-            .dropDuplicates(["seq"]))
+    scanned = with_running_max(split, ["seq"], "fechaActualizacion", out="newest_before", copy="_copy")
+    late = scanned.where((F.col("newest_before") > F.col("fechaActualizacion")) & ~F.col("_copy"))
+    return late.select("seq", "feed", *QUOTE_KEY, "fechaActualizacion", "landed_at", "newest_before")
 
 
 def busiest_keys(bronze: DataFrame, top: int = 20) -> DataFrame:

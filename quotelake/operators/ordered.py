@@ -147,17 +147,22 @@ def with_neighbours(split_df: DataFrame, order: list[str], values: list[str],
             .drop("_prev_split", "_next_split"))
 
 
-def with_running_max(split_df: DataFrame, order: list[str], value: str, out: str = "_prior_max") -> DataFrame:
+def with_running_max(split_df: DataFrame, order: list[str], value: str, out: str = "_prior_max",
+                     copy: str | None = None) -> DataFrame:
     """Add ``out`` = max of ``value`` over the key's rows strictly before each row in ``order``.
 
     Ties on the full order count as before or after in an unspecified way;
-    callers order on a unique column set.
+    callers order on a unique column set, or on one that only copies share.
+    ``copy`` names a column to add for those: whether a row before it is equal in ``order``.
     """
     earlier_splits = Window.partitionBy(KEY).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     summary = per_split(split_df, _split_max=F.max(value)).select(
         KEY, SPLIT, F.max("_split_max").over(earlier_splits).alias("_before_split"))
-    w = Window.partitionBy(KEY, SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = beside_splits(dealt_by_split(split_df).withColumn(out, F.max(value).over(w)), summary)
+    w = Window.partitionBy(KEY, SPLIT).orderBy(*order)
+    added = {out: F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1))}
+    if copy:
+        added[copy] = F.row_number().over(w) > F.rank().over(w)
+    joined = beside_splits(dealt_by_split(split_df).withColumns(added), summary)
     best = F.when(F.col(out).isNull(), F.col("_before_split")).when(
         F.col("_before_split").isNull(), F.col(out)).otherwise(F.greatest(out, "_before_split"))
     return joined.withColumn(out, best).drop("_before_split")

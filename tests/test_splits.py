@@ -93,11 +93,21 @@ def test_rows_are_not_sorted_for_a_join_as_well(large_tables, bronze, job):
     assert "SortMergeJoin" not in job(bronze)._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [market.price_history, market.quote_changes])
+@pytest.mark.parametrize("job", [market.price_history, market.quote_changes, market.late_quotes])
 def test_tasks_are_not_merged_by_compressed_size(spark, bronze, job):
     assert job(bronze).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_copies_of_a_late_quote_are_dropped_without_another_shuffle(spark):
+    quotes = spark.range(1000).selectExpr(
+        "id AS seq", "'feed' AS feed", "if(id % 2 = 0, 'blue', NULL) AS casa", "'USD' AS moneda",
+        "timestamp_seconds(if(id % 10 < 2, 0, id)) AS fechaActualizacion", "timestamp_seconds(id) AS landed_at")
+    late = market.late_quotes(quotes.union(quotes).union(quotes), target_rows=TINY)
+    assert sorted(r.seq for r in late.collect()) == [i for i in range(10, 1000) if i % 10 < 2]
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(seq" not in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize("job", [market.quote_changes, market.late_quotes])
 def test_more_quotes_make_more_tasks_not_larger_ones(spark, job):
     quotes = spark.range(5_000_000).selectExpr(
